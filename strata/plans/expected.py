@@ -19,7 +19,17 @@ NEEDS: dict[str, list[str]] = {
     "dim_product": ["silver_products", "silver_categories"],
     "dim_date": ["silver_sales"],
     "fact_sales": ["silver_sales", "dim_customer", "dim_product", "dim_date"],
-    "star": ["fact_sales", "dim_customer", "dim_product", "dim_date"],
+    "customer_fanout_audit": ["dim_customer"],
+    "orphan_sales_lines": ["silver_sales", "silver_customers", "silver_products"],
+    "uncategorized_products": ["silver_products", "silver_categories"],
+    "product_dates_inverted": ["silver_products"],
+    "collapsed_sales_lines": ["sales_lines"],
+    "referential_integrity": ["silver_sales", "silver_customers", "silver_products",
+                              "silver_categories", "silver_demographics", "silver_locations"],
+    "gender_source_conflicts": ["silver_customers", "silver_demographics"],
+    "price_consistency_audit": ["silver_sales"],
+    "customers_without_sales": ["dim_customer", "fact_sales"],
+    "products_without_sales": ["dim_product", "fact_sales"],
 }
 
 

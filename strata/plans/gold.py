@@ -121,10 +121,10 @@ class Star:
     fact_sales: DataFrame
 
 
-def silver_tables(spark: SparkSession, folder: str,
-                  as_of: dt.datetime = DEFAULT_AS_OF) -> dict[str, DataFrame]:
+def silver_tables(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                  check_widths: bool = True) -> dict[str, DataFrame]:
     """The six Silver results, keyed by Silver table name."""
-    return {name: clean(read_raw(spark, folder, raw), as_of)
+    return {name: clean(read_raw(spark, folder, raw), as_of, check_widths)
             for name, (raw, clean) in silver.CLEANSERS.items()}
 
 

@@ -53,9 +53,14 @@ def latest_customers(raw: DataFrame) -> DataFrame:
     return keep_latest(customer_key_filter(raw), fold("cst_key"), ["cst_create_date", "cst_id"])
 
 
-def clean_customers(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def _fit(df: DataFrame, table: str, check_widths: bool) -> DataFrame:
+    return enforce_widths(df, WIDTHS[table], f"silver.{table}") if check_widths else df
+
+
+def clean_customers(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
+                    check_widths: bool = True) -> DataFrame:
     out = _stamp(clean_customer_columns(latest_customers(raw)), as_of)
-    return enforce_widths(out, WIDTHS["crm_cust_info"], "silver.crm_cust_info")
+    return _fit(out, "crm_cust_info", check_widths)
 
 
 def product_columns(df: DataFrame) -> dict:
@@ -72,14 +77,15 @@ def product_columns(df: DataFrame) -> dict:
     }
 
 
-def clean_products(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def clean_products(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
+                   check_widths: bool = True) -> DataFrame:
     """Newest version per full product key, then the key split in two.
 
     The split reads the raw, untrimmed key of the surviving row."""
     keyed = raw.filter(F.col("prd_key").isNotNull())
     latest = keep_latest(keyed, key_fold("prd_key"), ["prd_start_dt", "prd_id"])
     out = _stamp(latest.select(*[c.alias(n) for n, c in product_columns(latest).items()]), as_of)
-    return enforce_widths(out, WIDTHS["crm_prd_info"], "silver.crm_prd_info")
+    return _fit(out, "crm_prd_info", check_widths)
 
 
 def sales_key_filter(raw: DataFrame) -> DataFrame:
@@ -103,10 +109,10 @@ def cleanse_sales_lines(raw: DataFrame, strict_dates: bool = True) -> DataFrame:
         derive_unit_price("sls_sales", "sls_quantity", "sls_price").cast(MONEY).alias("sls_price"))
 
 
-def clean_sales(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def clean_sales(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
+                check_widths: bool = True) -> DataFrame:
     lines = distinct_rows(cleanse_sales_lines(raw), folded=SALES_STRINGS)
-    return enforce_widths(_stamp(lines, as_of), WIDTHS["crm_sales_details"],
-                          "silver.crm_sales_details")
+    return _fit(_stamp(lines, as_of), "crm_sales_details", check_widths)
 
 
 def map_country(c) -> F.Column:
@@ -114,27 +120,30 @@ def map_country(c) -> F.Column:
     return normalize_aliases(c, COUNTRY_ALIASES)
 
 
-def clean_locations(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def clean_locations(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
+                    check_widths: bool = True) -> DataFrame:
     rows = raw.filter(F.col("cid").isNotNull()).select(
         strip_separator("cid").alias("cid"), map_country("cntry").alias("cntry"))
     out = _stamp(distinct_rows(rows, folded=["cid", "cntry"]), as_of)
-    return enforce_widths(out, WIDTHS["erp_loc_a101"], "silver.erp_loc_a101")
+    return _fit(out, "erp_loc_a101", check_widths)
 
 
-def clean_demographics(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def clean_demographics(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
+                       check_widths: bool = True) -> DataFrame:
     rows = raw.filter(F.col("cid").isNotNull()).select(
         strip_prefix("cid", "NAS").alias("cid"),
         null_after("bdate", as_of).alias("bdate"),
         decode_codes("gen", ERP_GENDER).alias("gen"))
     out = _stamp(distinct_rows(rows, folded=["cid", "gen"]), as_of)
-    return enforce_widths(out, WIDTHS["erp_cust_az12"], "silver.erp_cust_az12")
+    return _fit(out, "erp_cust_az12", check_widths)
 
 
-def clean_categories(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def clean_categories(raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
+                     check_widths: bool = True) -> DataFrame:
     cols = ["id", "cat", "subcat", "maintenance"]
     rows = raw.filter(F.col("id").isNotNull()).select(*[trim_spaces(c).alias(c) for c in cols])
     out = _stamp(distinct_rows(rows, folded=cols), as_of)
-    return enforce_widths(out, WIDTHS["erp_px_cat_g1v2"], "silver.erp_px_cat_g1v2")
+    return _fit(out, "erp_px_cat_g1v2", check_widths)
 
 
 # Silver table name -> (raw table, cleansing function).
