@@ -30,6 +30,25 @@ NEEDS: dict[str, list[str]] = {
     "price_consistency_audit": ["silver_sales"],
     "customers_without_sales": ["dim_customer", "fact_sales"],
     "products_without_sales": ["dim_product", "fact_sales"],
+    "star_wide": ["fact_sales", "dim_customer", "dim_product", "dim_date"],
+    "monthly_sales": ["star_wide"],
+    "sales_by_country_category": ["star_wide"],
+    "top_products_per_category": ["star_wide"],
+    "customer_lifetime_value": ["star_wide"],
+    "order_totals": ["silver_sales"],
+    "order_fulfilment_times": ["silver_sales"],
+    "late_shipments": ["fact_sales"],
+    "revenue_running_total": ["monthly_sales"],
+    "month_over_month_growth": ["monthly_sales"],
+    "new_vs_returning_customers": ["star_wide"],
+    "cohort_retention": ["star_wide"],
+    "product_pairs_in_orders": ["silver_sales"],
+    "sales_rollup_year_country_category": ["star_wide"],
+    "yearly_category_pivot": ["star_wide"],
+    "sales_by_product_line": ["star_wide"],
+    "weekday_sales_pattern": ["star_wide"],
+    "product_sales_summary": ["fact_sales"],
+    "customer_age_sales": ["star_wide"],
 }
 
 
@@ -58,4 +77,10 @@ def expected_sql(name: str) -> str:
     if not deps:
         return body
     ctes = ",\n".join(f"{d} AS (\n{statement(d)}\n)" for d in deps)
+    lines = body.splitlines()
+    while lines and lines[0].lstrip().startswith("--"):
+        lines.pop(0)
+    rest = "\n".join(lines)
+    if rest.upper().startswith("WITH "):
+        return f"WITH {ctes},\n{rest[5:]}"
     return f"WITH {ctes}\n{body}"

@@ -91,11 +91,21 @@ def date_dimension(sales: DataFrame) -> DataFrame:
                         *[c.alias(n) for n, c in attrs.items()])
 
 
-def sales_fact(sales: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Sales lines with surrogate keys; lines without a customer or product are
-    dropped, and a natural key with several dimension rows repeats the line."""
-    dc = dim_customer.select("customer_key", F.col("source_customer_id").alias("__cid"))
-    dp = dim_product.select("product_key", fold("prd_key").alias("__pk"))
+# Dimension attributes carried by the wide fact used for reporting.
+WIDE_CUSTOMER = ["customer_number", "country", "birthdate"]
+WIDE_PRODUCT = ["prd_key", "cat", "product_name", "prd_line"]
+
+
+def wide_sales_fact(sales: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Fact rows plus the order date and a few dimension attributes.
+
+    Joining here once gives the same rows as joining the fact back to its
+    dimensions on the surrogate keys (they are unique), without a second pass.
+    """
+    dc = dim_customer.select("customer_key", F.col("source_customer_id").alias("__cid"),
+                             *WIDE_CUSTOMER)
+    dp = dim_product.select("product_key", fold("prd_key").alias("__pk"),
+                            *[F.col(c).alias(f"__p_{c}") for c in WIDE_PRODUCT])
     sd = sales.withColumn("__sk", fold("sls_prd_key"))
     joined = (sd.join(dc, sd["sls_cust_id"] == dc["__cid"])
                 .join(dp, sd["__sk"] == dp["__pk"]))
@@ -103,7 +113,15 @@ def sales_fact(sales: DataFrame, dim_customer: DataFrame, dim_product: DataFrame
         F.col("sls_ord_num").alias("order_number"), "customer_key", "product_key",
         date_key("sls_order_dt").alias("order_date_key"),
         F.col("sls_ship_dt").alias("ship_date"), F.col("sls_due_dt").alias("due_date"),
-        "sls_quantity", "sls_price", "sls_sales")
+        "sls_quantity", "sls_price", "sls_sales",
+        F.col("sls_order_dt").alias("order_date"), *WIDE_CUSTOMER,
+        *[F.col(f"__p_{c}").alias(c) for c in WIDE_PRODUCT])
+
+
+def sales_fact(sales: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Sales lines with surrogate keys; lines without a customer or product are
+    dropped, and a natural key with several dimension rows repeats the line."""
+    return wide_sales_fact(sales, dim_customer, dim_product).select(*FACT_COLUMNS)
 
 
 @dataclass
@@ -119,6 +137,7 @@ class Star:
     dim_product: DataFrame
     dim_date: DataFrame
     fact_sales: DataFrame
+    wide: DataFrame
 
 
 def silver_tables(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF,
@@ -135,7 +154,8 @@ def star_from_silver(s: dict[str, DataFrame]) -> Star:
                 sales=s["crm_sales_details"], locations=s["erp_loc_a101"],
                 demographics=s["erp_cust_az12"], categories=s["erp_px_cat_g1v2"],
                 dim_customer=dc, dim_product=dp, dim_date=date_dimension(s["crm_sales_details"]),
-                fact_sales=sales_fact(s["crm_sales_details"], dc, dp))
+                fact_sales=sales_fact(s["crm_sales_details"], dc, dp),
+                wide=wide_sales_fact(s["crm_sales_details"], dc, dp))
 
 
 def build_star(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> Star:
