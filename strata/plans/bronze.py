@@ -6,26 +6,31 @@ be repaired and resent; a run may be told to fail when a file has too many.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.schemas import BRONZE
-from strata.sources.feeds import all_rejects, file_stats, loaded_rows, parse_table_lines
+from strata.sources.feeds import all_rejects, loaded_rows, parse_lines, rejected_lines, stats_of
 from strata.sources.sinks import Warehouse
 from strata.sources.tables import read_raw
 
 
 def land_feeds(lines: DataFrame, warehouse: Warehouse, max_errors: int | None = None) -> DataFrame:
-    """Writes the six Bronze tables and the rejected lines from feed lines and
-    returns the per-file statistics (read from the written quarantine, so the
-    statistics describe exactly what was stored)."""
+    """Writes the six Bronze tables, the rejected lines and a per-file load
+    log from feed lines, and returns the load log.
+
+    Lines are parsed once and kept for the seven writes that read them."""
     warehouse.ensure_layer("bronze")
-    stats = file_stats(lines, max_errors)
+    parsed = parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     if max_errors is not None:
-        stats.collect()  # fails here, before anything is replaced, when a file has too many rejects
+        # Fails here, before any table is replaced, when a file has too many rejects.
+        stats_of(parsed, max_errors).write.format("noop").mode("overwrite").save()
     for table in BRONZE:
-        warehouse.full_refresh(loaded_rows(parse_table_lines(lines, table), table), "bronze", table)
-    warehouse.full_refresh(all_rejects(lines), "bronze", "feed_rejects")
-    return stats
+        warehouse.full_refresh(loaded_rows(parsed, table), "bronze", table)
+    warehouse.full_refresh(rejected_lines(parsed), "bronze", "feed_rejects")
+    warehouse.full_refresh(stats_of(parsed), "bronze", "feed_load_log")
+    parsed.unpersist()
+    return warehouse.scan("bronze", "feed_load_log")
 
 
 def bronze_ingest(spark: SparkSession, folder: str, max_errors: int | None = None) -> DataFrame:

@@ -60,52 +60,57 @@ def feed_table(file_name: Column) -> Column:
 
 
 def _convert(raw: Column, dtype: T.DataType) -> Column:
+    """A non-empty field converted to ``dtype``; NULL when it does not convert."""
     if isinstance(dtype, (T.IntegerType, T.LongType)):
-        ok = raw.rlike(r"^[+-]?[0-9]+$")
-        return F.when(ok, raw.try_cast(dtype))
-    if isinstance(dtype, T.DateType):
-        return F.when(raw.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(raw, "yyyy-MM-dd"))
-    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
+        return F.when(raw.rlike(r"^[+-]?[0-9]+$"), raw.try_cast(dtype))
+    if isinstance(dtype, (T.DateType, T.TimestampNTZType, T.TimestampType)):
         day = F.when(raw.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(raw, "yyyy-MM-dd"))
-        return day.cast(dtype)
+        return day if isinstance(dtype, T.DateType) else day.cast(dtype)
     return raw
 
 
-def parse_table_lines(lines: DataFrame, table: str) -> DataFrame:
-    """Data lines of one table's deliveries with typed columns and a reason
-    (NULL for lines that load)."""
+def _field(i: int) -> Column:
+    raw = F.get(F.col("fields"), i)
+    return F.when(raw != "", raw)
+
+
+def _reason(table: str) -> Column:
+    """Why a data line of ``table`` does not load, or NULL."""
     schema = BRONZE[table]
-    text = F.regexp_replace(F.col("line"), "\r$", "")
-    parts = F.split(text, ",", -1)
-    mine = (lines.filter(feed_table(F.col("file_name")) == table)
-            .filter(F.col("line_no") > 1)
-            .select("file_name", "line_no", text.alias("line"), parts.alias("__f")))
-    n = len(schema.fields)
-    count_ok = F.size("__f") == n
-    typed, bad, long_ = [], [], []
+    bad, too_long = F.lit(False), F.lit(False)
     for i, field in enumerate(schema.fields):
-        raw = F.when(count_ok, F.get(F.col("__f"), i))
-        value = F.when(raw != "", raw)
-        conv = _convert(value, field.dataType)
-        typed.append(conv.alias(field.name))
-        bad.append(value.isNotNull() & conv.isNull())
+        value = _field(i)
         if isinstance(field.dataType, T.StringType):
-            long_.append(F.coalesce(F.length(value) > BRONZE_WIDTH, F.lit(False)))
-    any_bad = F.lit(False)
-    for b in bad:
-        any_bad = any_bad | b
-    any_long = F.lit(False)
-    for b in long_:
-        any_long = any_long | b
-    reason = (F.when(~count_ok, "field_count").when(any_bad, "bad_value")
-              .when(any_long, "too_long"))
-    return mine.select("file_name", "line_no", "line", F.lit(table).alias("table_name"),
-                       *typed, reason.alias("reason"))
+            too_long = too_long | F.coalesce(F.length(value) > BRONZE_WIDTH, F.lit(False))
+        else:
+            bad = bad | (value.isNotNull() & _convert(value, field.dataType).isNull())
+    return (F.when(F.size("fields") != len(schema.fields), "field_count")
+            .when(bad, "bad_value").when(too_long, "too_long"))
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Every line of a known feed with its target table, its fields and, for
+    data lines that do not load, the reason; one projection for all tables."""
+    text = F.regexp_replace(F.col("line"), "\r$", "")
+    tagged = (lines.select("file_name", "line_no", text.alias("line"),
+                           feed_table(F.col("file_name")).alias("table_name"))
+              .filter(F.col("table_name").isNotNull())
+              .withColumn("fields", F.split("line", ",", -1)))
+    reason = None
+    for table in BRONZE:
+        cond = F.col("table_name") == table
+        reason = F.when(cond, _reason(table)) if reason is None else reason.when(cond, _reason(table))
+    reason = F.when(F.col("line_no") > 1, reason)
+    return tagged.withColumn("reason", reason)
 
 
 def loaded_rows(parsed: DataFrame, table: str) -> DataFrame:
-    """Lines that load, as Bronze rows."""
-    return parsed.filter(F.col("reason").isNull()).select(*BRONZE[table].fieldNames())
+    """Data lines of ``table`` that load, as typed Bronze rows."""
+    schema = BRONZE[table]
+    mine = parsed.filter((F.col("table_name") == table) & (F.col("line_no") > 1)
+                         & F.col("reason").isNull())
+    return mine.select(*[_convert(_field(i), f.dataType).alias(f.name)
+                         for i, f in enumerate(schema.fields)])
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
@@ -113,36 +118,26 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 
 def all_rejects(lines: DataFrame) -> DataFrame:
-    out = None
-    for table in BRONZE:
-        r = rejected_lines(parse_table_lines(lines, table))
-        out = r if out is None else out.unionByName(r)
-    return out
+    return rejected_lines(parse_lines(lines))
 
 
-def file_stats(lines: DataFrame, max_errors: int | None = None) -> DataFrame:
+def stats_of(parsed: DataFrame, max_errors: int | None = None) -> DataFrame:
     """One row per delivered file: data lines, loaded rows, rejected lines.
 
     With ``max_errors``, reading the result fails when a file has more
     rejected lines than that."""
-    out = None
-    for table in BRONZE:
-        p = parse_table_lines(lines, table)
-        s = p.groupBy("file_name", "table_name").agg(
-            F.count(F.lit(1)).alias("data_lines"),
-            F.count(F.when(F.col("reason").isNull(), 1)).alias("rows_loaded"),
-            F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rows_rejected"))
-        out = s if out is None else out.unionByName(s)
-    # Files with a header only still get a row.
-    files = (lines.select("file_name", feed_table(F.col("file_name")).alias("table_name"))
-             .filter(F.col("table_name").isNotNull()).distinct())
-    stats = files.join(out, ["file_name", "table_name"], "left").select(
-        "file_name", "table_name",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-          for c in ["data_lines", "rows_loaded", "rows_rejected"]])
+    data = F.col("line_no") > 1
+    stats = parsed.groupBy("file_name", "table_name").agg(
+        F.count(F.when(data, 1)).alias("data_lines"),
+        F.count(F.when(data & F.col("reason").isNull(), 1)).alias("rows_loaded"),
+        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rows_rejected"))
     if max_errors is not None:
         too_many = F.col("rows_rejected") > max_errors
         msg = F.concat(F.lit("too many rejected lines in "), F.col("file_name"))
         stats = stats.withColumn("rows_rejected", F.when(too_many, F.raise_error(msg).cast("long"))
                                  .otherwise(F.col("rows_rejected")))
     return stats
+
+
+def file_stats(lines: DataFrame, max_errors: int | None = None) -> DataFrame:
+    return stats_of(parse_lines(lines), max_errors)

@@ -1,0 +1,63 @@
+"""Partition-wise merges into Parquet tables for micro-batch sinks."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from strata.session import materialize
+
+PART = "part"
+
+
+def bucket_of(key: Column, buckets: int) -> Column:
+    """Stable partition number of a merge key."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+class PartitionedTable:
+    """A Parquet table partitioned by ``part`` that micro-batches merge into."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: list[str]):
+        self.spark = spark
+        self.path = path
+        self.columns = columns
+
+    def _stored(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.path)
+        except Exception:
+            return None
+
+    def read(self) -> DataFrame:
+        stored = self._stored()
+        if stored is None:
+            raise FileNotFoundError(self.path)
+        return stored.select(*self.columns)
+
+    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Replaces every partition the batch touches with ``combine`` applied to
+        its stored rows plus the batch rows; other partitions are not read.
+
+        ``batch`` must carry the ``part`` column; ``combine`` must keep it and
+        must give the same result when applied again to its own output plus the
+        same batch (so replays are harmless)."""
+        batch = materialize(batch)
+        touched = batch.select(PART).distinct()
+        stored = self._stored()
+        if stored is not None:
+            old = stored.join(F.broadcast(touched), PART, "left_semi")
+            rows = old.select(*self.columns, PART).unionByName(batch.select(*self.columns, PART))
+        else:
+            rows = batch.select(*self.columns, PART)
+        # Materialized first: the write below replaces files the merge reads.
+        merged = materialize(combine(rows))
+        (merged.select(*self.columns, PART).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(self.path))
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Overwrites the partitions present in ``rows`` with exactly ``rows``."""
+        (rows.select(*self.columns, PART).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(self.path))
