@@ -1,4 +1,4 @@
-"""Partition-wise merges into Parquet tables for micro-batch sinks."""
+"""Partition-wise merges into Parquet tables (micro-batch and delivery sinks)."""
 
 from __future__ import annotations
 

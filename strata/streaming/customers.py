@@ -1,9 +1,9 @@
 """The newest record per customer number, kept current as records arrive.
 
-Each micro-batch is reduced to its newest record per customer number and
-merged with the stored records of the same customers; a record older than the
-stored one never replaces it.  The table is partitioned by a hash of the folded
-customer number, so a merge reads only the partitions of arriving customers.
+Each micro-batch is merged into a ``CustomerStore``: reduced to its newest
+record per customer number and combined with the stored records of the same
+customers, so an older record arriving later never replaces a newer one, and
+only the partitions of arriving customers are rewritten.
 """
 
 from __future__ import annotations
@@ -11,39 +11,24 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.functions import fold, timestamp_literal
-from strata.operators.dedup import keep_latest
-from strata.plans.silver import clean_customer_columns, customer_key_filter
+from strata.plans.history import CustomerStore
 from strata.schemas import BRONZE
 from strata.session import DEFAULT_AS_OF
-from strata.streaming.merge import PART, PartitionedTable, bucket_of
-
-RAW_COLUMNS = BRONZE["crm_cust_info"].fieldNames()
 
 
 class CustomerStream:
-    """Sink of a customer record stream: newest raw record per customer,
-    published cleansed as the Silver customer table."""
+    """Sink of a customer record stream into a customer store."""
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 64,
                  as_of: dt.datetime = DEFAULT_AS_OF):
-        # Raw records are stored so later arrivals compare on raw values, as
-        # the batch job does.
-        self.table = PartitionedTable(spark, path, RAW_COLUMNS)
-        self.buckets = buckets
-        self.as_of = as_of
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        latest = keep_latest(rows, [fold("cst_key"), F.col(PART)], ["cst_create_date", "cst_id"])
-        return latest
+        self.store = CustomerStore(spark, path, buckets, as_of)
 
     def apply(self, raw_batch: DataFrame, batch_id: int) -> None:
-        rows = customer_key_filter(raw_batch).select(*RAW_COLUMNS).withColumn(
-            PART, bucket_of(fold("cst_key"), self.buckets))
-        self.table.merge(rows, self._newest)
+        """Merges one micro-batch (a ``foreachBatch`` function); replaying a
+        batch leaves the store unchanged."""
+        self.store.merge(raw_batch)
 
     def start(self, raw_stream: DataFrame, checkpoint: str, **trigger) -> StreamingQuery:
         return (raw_stream.writeStream.foreachBatch(self.apply)
@@ -51,11 +36,10 @@ class CustomerStream:
                 .trigger(**(trigger or {"availableNow": True})).start())
 
     def current(self) -> DataFrame:
-        """The Silver customer table as it stands."""
-        return clean_customer_columns(self.table.read()).withColumn(
-            "dwh_create_date", timestamp_literal(self.as_of))
+        return self.store.current()
 
 
 def read_customer_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+    """Raw customer records arriving as Parquet files in ``landing``."""
     return (spark.readStream.schema(BRONZE["crm_cust_info"])
             .option("maxFilesPerTrigger", files_per_batch).parquet(landing))

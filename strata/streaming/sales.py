@@ -20,7 +20,7 @@ from strata.operators.dedup import distinct_rows
 from strata.plans.silver import SALES_COLUMNS, SALES_STRINGS, cleanse_sales_lines
 from strata.schemas import TOTAL
 from strata.session import DEFAULT_AS_OF
-from strata.streaming.merge import PART, PartitionedTable
+from strata.sources.partitioned import PART, PartitionedTable
 
 SILVER_COLUMNS = SALES_COLUMNS + ["dwh_create_date"]
 DAILY_COLUMNS = ["order_date", "lines", "units", "revenue"]
