@@ -19,3 +19,47 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFram
     """
     rows = df.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
+
+
+def hot_keys(df: DataFrame, keys: dict, share: float, min_rows: int = 0,
+             tracked: int = 16_384) -> dict[str, list]:
+    """For each named key column, the values holding at least about ``share``
+    of its non-NULL values and at least ``min_rows`` rows.
+
+    One pass with a frequent-items sketch per column and task (fixed memory),
+    merged after the shuffle; only the few heavy values come back to the
+    driver (at most ``1 / share`` per column)."""
+    k = max(1, int(1 / share))
+    aggs = []
+    for name, key in keys.items():
+        col = F.col(key) if isinstance(key, str) else key
+        aggs.append(F.count(col).alias(f"{name}__n"))
+        aggs.append(F.call_function("approx_top_k", col, F.lit(k), F.lit(max(tracked, 4 * k)))
+                    .alias(f"{name}__top"))
+    row = df.agg(*aggs).first()
+    out = {}
+    for name in keys:
+        n, top = row[f"{name}__n"], row[f"{name}__top"] or []
+        out[name] = [t["item"] for t in top if n and t["item"] is not None
+                     and t["count"] >= max(share * n, min_rows)]
+    return out
+
+
+def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str, hot: list,
+                salts: int = 16, how: str = "inner") -> DataFrame:
+    """Equi-join that spreads the rows of known hot keys over ``salts`` tasks.
+
+    Rows of ``big`` with a hot key get a salt from a hash of the row; the
+    ``small`` rows of hot keys are repeated once per salt; every other row has
+    salt 0.  The join is then on (key, salt), so no task receives all rows of a
+    hot key, and only the hot keys' small-side rows are copied."""
+    if not hot:
+        return big.join(small, big[big_key] == small[small_key], how)
+    is_hot = F.col(big_key).isin(hot)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))
+    b = big.withColumn("__salt", F.when(is_hot, salt).otherwise(F.lit(0)).cast("int"))
+    copies = F.when(F.col(small_key).isin(hot), F.sequence(F.lit(0), F.lit(salts - 1))) \
+        .otherwise(F.array(F.lit(0)))
+    s = small.withColumn("__s", F.explode(copies))
+    joined = b.join(s, (b[big_key] == s[small_key]) & (b["__salt"] == s["__s"]), how)
+    return joined.drop("__salt", "__s")

@@ -49,6 +49,7 @@ NEEDS: dict[str, list[str]] = {
     "weekday_sales_pattern": ["star_wide"],
     "product_sales_summary": ["fact_sales"],
     "customer_age_sales": ["star_wide"],
+    "product_margins": ["star_wide"],
 }
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import calendar_attributes, date_key, fold, prefer_known
-from strata.operators.joins import bounded_broadcast
+from strata.operators.joins import bounded_broadcast, hot_keys, salted_join
 from strata.operators.ranking import number_rows
 from strata.plans import silver
 from strata.session import DEFAULT_AS_OF
@@ -25,6 +25,12 @@ from strata.sources.tables import read_raw
 
 # Lookups up to this many rows are broadcast to the joins that use them.
 LOOKUP_ROWS = 200_000
+# A key holding at least this share of the sales lines, and at least
+# HOT_MIN_ROWS of them (more than one task should join), is joined salted ...
+HOT_SHARE = 0.01
+HOT_MIN_ROWS = 250_000
+# ... over this many tasks.
+SALTS = 16
 
 CUSTOMER_COLUMNS = ["source_customer_id", "customer_number", "first_name", "last_name",
                     "marital_status", "gender", "birthdate", "country", "create_date"]
@@ -93,22 +99,47 @@ def date_dimension(sales: DataFrame) -> DataFrame:
 
 # Dimension attributes carried by the wide fact used for reporting.
 WIDE_CUSTOMER = ["customer_number", "country", "birthdate"]
-WIDE_PRODUCT = ["prd_key", "cat", "product_name", "prd_line"]
+WIDE_PRODUCT = ["prd_key", "cat", "product_name", "prd_line", "prd_cost"]
 
 
-def wide_sales_fact(sales: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
+@dataclass
+class HotKeys:
+    """Customer ids and folded product keys that hold a large share of the
+    sales lines; their join rows are spread over several tasks."""
+    customers: list
+    products: list
+
+    @staticmethod
+    def none() -> "HotKeys":
+        return HotKeys([], [])
+
+
+def find_hot_keys(raw_sales: DataFrame, share: float = HOT_SHARE,
+                  min_rows: int = HOT_MIN_ROWS) -> HotKeys:
+    """Heavy customers and products of a sales table, from sketches over its
+    two key columns (a columnar pass that reads nothing else)."""
+    found = hot_keys(raw_sales, {"customers": "sls_cust_id", "products": fold("sls_prd_key")},
+                     share, min_rows)
+    return HotKeys(found["customers"], found["products"])
+
+
+def wide_sales_fact(sales: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
+                    hot: HotKeys | None = None) -> DataFrame:
     """Fact rows plus the order date and a few dimension attributes.
 
     Joining here once gives the same rows as joining the fact back to its
     dimensions on the surrogate keys (they are unique), without a second pass.
+    Lines of hot customers and products are salted so that no single task
+    joins all of them.
     """
+    hot = hot or HotKeys.none()
     dc = dim_customer.select("customer_key", F.col("source_customer_id").alias("__cid"),
                              *WIDE_CUSTOMER)
     dp = dim_product.select("product_key", fold("prd_key").alias("__pk"),
                             *[F.col(c).alias(f"__p_{c}") for c in WIDE_PRODUCT])
     sd = sales.withColumn("__sk", fold("sls_prd_key"))
-    joined = (sd.join(dc, sd["sls_cust_id"] == dc["__cid"])
-                .join(dp, sd["__sk"] == dp["__pk"]))
+    joined = salted_join(sd, dc, "sls_cust_id", "__cid", hot.customers, SALTS)
+    joined = salted_join(joined, dp, "__sk", "__pk", hot.products, SALTS)
     return joined.select(
         F.col("sls_ord_num").alias("order_number"), "customer_key", "product_key",
         date_key("sls_order_dt").alias("order_date_key"),
@@ -118,10 +149,11 @@ def wide_sales_fact(sales: DataFrame, dim_customer: DataFrame, dim_product: Data
         *[F.col(f"__p_{c}").alias(c) for c in WIDE_PRODUCT])
 
 
-def sales_fact(sales: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
+def sales_fact(sales: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
+               hot: HotKeys | None = None) -> DataFrame:
     """Sales lines with surrogate keys; lines without a customer or product are
     dropped, and a natural key with several dimension rows repeats the line."""
-    return wide_sales_fact(sales, dim_customer, dim_product).select(*FACT_COLUMNS)
+    return wide_sales_fact(sales, dim_customer, dim_product, hot).select(*FACT_COLUMNS)
 
 
 @dataclass
@@ -147,21 +179,23 @@ def silver_tables(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT
             for name, (raw, clean) in silver.CLEANSERS.items()}
 
 
-def star_from_silver(s: dict[str, DataFrame]) -> Star:
+def star_from_silver(s: dict[str, DataFrame], hot: HotKeys | None = None) -> Star:
     dc = customer_dimension(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
     dp = product_dimension(s["crm_prd_info"], s["erp_px_cat_g1v2"])
     return Star(customers=s["crm_cust_info"], products=s["crm_prd_info"],
                 sales=s["crm_sales_details"], locations=s["erp_loc_a101"],
                 demographics=s["erp_cust_az12"], categories=s["erp_px_cat_g1v2"],
                 dim_customer=dc, dim_product=dp, dim_date=date_dimension(s["crm_sales_details"]),
-                fact_sales=sales_fact(s["crm_sales_details"], dc, dp),
-                wide=wide_sales_fact(s["crm_sales_details"], dc, dp))
+                fact_sales=sales_fact(s["crm_sales_details"], dc, dp, hot),
+                wide=wide_sales_fact(s["crm_sales_details"], dc, dp, hot))
 
 
 def build_star(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF) -> Star:
     """Silver and Gold from the raw tables in ``folder`` (dimensions are
-    numbered, and so checkpointed, here; everything else stays lazy)."""
-    return star_from_silver(silver_tables(spark, folder, as_of))
+    numbered, and so checkpointed, here; everything else stays lazy).  Hot
+    customers and products are found on the raw sales key columns."""
+    hot = find_hot_keys(read_raw(spark, folder, "crm_sales_details"))
+    return star_from_silver(silver_tables(spark, folder, as_of), hot)
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:

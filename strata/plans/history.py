@@ -19,10 +19,11 @@ from strata.functions import (
 )
 from strata.operators.dedup import distinct_rows, keep_latest
 from strata.operators.ranking import number_rows
+from strata.operators.versions import validity_ranges
 from strata.plans import gold
 from strata.plans.silver import (
-    SALES_COLUMNS, SALES_STRINGS, clean_customer_columns, customer_key_filter,
-    cleanse_sales_lines,
+    SALES_COLUMNS, SALES_STRINGS, clean_customer_columns, cleanse_sales_lines, customer_columns,
+    customer_key_filter,
 )
 from strata.schemas import BRONZE
 from strata.session import DEFAULT_AS_OF, materialize
@@ -77,25 +78,16 @@ def product_history(raw: DataFrame) -> DataFrame:
     """Every product version with its validity range.
 
     A product is its trimmed, folded full key; versions starting on the same
-    date keep the larger id.  A version is valid until the next version of the
-    same product starts.  Versions are numbered per product with
-    ``number_rows`` (which splits a product with very many versions over
-    several tasks) and paired with the next number by an equi-join."""
-    rows = raw.filter(F.col("prd_key").isNotNull() & F.col("prd_start_dt").isNotNull())
-    rows = rows.withColumn("__p", key_fold("prd_key"))
-    versions = keep_latest(rows, [F.col("__p"), F.col("prd_start_dt")], ["prd_id"])
-    numbered = number_rows(versions, [F.col("prd_start_dt").asc()], "__v", group=["__p"])
-    nxt = numbered.select(F.col("__p").alias("__np"), (F.col("__v") - 1).alias("__nv"),
-                          F.col("prd_start_dt").alias("valid_to"))
-    joined = numbered.join(nxt, (numbered["__p"] == nxt["__np"]) & (numbered["__v"] == nxt["__nv"]),
-                           "left")
-    return joined.select(
+    date keep the larger id; a version is valid until the next version of the
+    same product starts (source end dates are not used)."""
+    ranges = validity_ranges(raw.filter(F.col("prd_key").isNotNull()), key_fold("prd_key"),
+                             "prd_start_dt", ["prd_id"])
+    return ranges.select(
         "prd_id", split_product_key("prd_key").alias("prd_key"),
         split_category("prd_key").alias("cat_id"),
         F.coalesce(F.col("prd_cost"), F.lit(0)).cast("int").alias("prd_cost"),
         decode_codes("prd_line", PRODUCT_LINE).alias("prd_line"),
-        F.col("prd_start_dt").alias("valid_from"), "valid_to",
-        F.col("valid_to").isNull().alias("is_current"))
+        "valid_from", "valid_to", "is_current")
 
 
 def product_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,6 +98,25 @@ def product_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
     return wh.scan("silver", "crm_prd_history")
 
 
+def customer_history(raw: DataFrame) -> DataFrame:
+    """Every dated version of each customer (folded customer number), cleansed,
+    with its validity range; versions created on the same date keep the
+    larger id."""
+    ranges = validity_ranges(customer_key_filter(raw), fold("cst_key"), "cst_create_date",
+                             ["cst_id"])
+    cols = {n: c for n, c in customer_columns().items() if n != "cst_create_date"}
+    return ranges.select(*[c.alias(n) for n, c in cols.items()], "valid_from", "valid_to",
+                         "is_current")
+
+
+def customer_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the dated version history of every customer and returns it."""
+    wh = Warehouse(spark)
+    wh.full_refresh(customer_history(read_raw(spark, folder, "crm_cust_info")), "silver",
+                    "crm_cust_history")
+    return wh.scan("silver", "crm_cust_history")
+
+
 def assign_stable_keys(members: DataFrame, natural: list[str], key: str,
                        existing: DataFrame | None = None) -> DataFrame:
     """A key map that never renumbers: members already in ``existing`` keep

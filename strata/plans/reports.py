@@ -302,3 +302,19 @@ def age_bands(wide: DataFrame, as_of: dt.date) -> DataFrame:
 def customer_age_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and buyers by customer age at the run date."""
     return age_bands(_wide(spark, folder), DEFAULT_AS_OF.date())
+
+
+def margins(wide: DataFrame) -> DataFrame:
+    """Revenue against cost (units times the product's current unit cost)."""
+    cost = (F.col("sls_quantity").cast("long") * F.col("prd_cost").cast("long")).cast(TOTAL)
+    out = wide.groupBy("product_key", "prd_key", "cat", "product_name").agg(
+        _units(), _revenue(), F.sum(cost).cast(TOTAL).alias("cost"))
+    margin = (F.col("revenue") - F.col("cost")).cast(TOTAL)
+    share = F.when(F.col("revenue").isNull() | (F.col("revenue") == 0), F.lit(None)).otherwise(
+        (F.col("revenue") - F.col("cost")).cast("double") / F.col("revenue").cast("double"))
+    return out.withColumn("margin", margin).withColumn("margin_share", share)
+
+
+def product_margins(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product: units, revenue, cost at current unit cost, margin and margin share."""
+    return margins(_wide(spark, folder))

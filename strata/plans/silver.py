@@ -36,15 +36,22 @@ def customer_key_filter(raw: DataFrame) -> DataFrame:
     return raw.filter(F.col("cst_key").isNotNull())
 
 
+def customer_columns() -> dict:
+    """Cleansed customer columns computed from one raw customer row: names and
+    marital status trimmed (status renamed, not decoded), gender decoded."""
+    return {
+        "cst_id": F.col("cst_id"),
+        "cst_key": F.col("cst_key"),
+        "cst_firstname": trim_spaces("cst_firstname"),
+        "cst_lastname": trim_spaces("cst_lastname"),
+        "cst_marital_status": trim_spaces("cst_martial_status"),
+        "cst_gndr": decode_codes("cst_gndr", CRM_GENDER),
+        "cst_create_date": F.col("cst_create_date"),
+    }
+
+
 def clean_customer_columns(df: DataFrame) -> DataFrame:
-    """Trims names and marital status (renamed, not decoded); decodes gender."""
-    return df.select(
-        "cst_id", "cst_key",
-        trim_spaces("cst_firstname").alias("cst_firstname"),
-        trim_spaces("cst_lastname").alias("cst_lastname"),
-        trim_spaces("cst_martial_status").alias("cst_marital_status"),
-        decode_codes("cst_gndr", CRM_GENDER).alias("cst_gndr"),
-        "cst_create_date")
+    return df.select(*[c.alias(n) for n, c in customer_columns().items()])
 
 
 def latest_customers(raw: DataFrame) -> DataFrame:

@@ -52,9 +52,13 @@ def _steps(spark: SparkSession, raw: dict[str, DataFrame], wh: Warehouse, as_of:
     steps.append(("gold", "dim_customer+dim_product", dims_and_fact))
     steps.append(("gold", "dim_date", lambda: wh.full_refresh(
         gold.date_dimension(stored("crm_sales_details")), "gold", "dim_date")))
-    steps.append(("gold", "fact_sales", lambda: wh.full_refresh(
-        gold.sales_fact(stored("crm_sales_details"), wh.scan("gold", "dim_customer"),
-                        wh.scan("gold", "dim_product")), "gold", "fact_sales")))
+    def fact():
+        sales = stored("crm_sales_details")
+        wh.full_refresh(gold.sales_fact(sales, wh.scan("gold", "dim_customer"),
+                                        wh.scan("gold", "dim_product"), gold.find_hot_keys(sales)),
+                        "gold", "fact_sales")
+
+    steps.append(("gold", "fact_sales", fact))
     return steps
 
 

@@ -89,3 +89,34 @@ def test_stable_keys_extend_without_renumbering(spark):
     second = spark.createDataFrame([("c",), ("a",), ("0",)], "k string")
     keys2 = {r.k: r.key for r in history.assign_stable_keys(second, ["k"], "key", existing).collect()}
     assert keys2 == {None: 1, "a": 2, "b": 3, "0": 4, "c": 5}
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_customer_history_ranges(spark, tables):
+    folder = data_dir(tables)
+    path = os.path.join(folder, "crm_cust_info.parquet")
+    rows = duckdb.connect().execute(
+        f"SELECT cst_id, cst_key, cst_create_date FROM '{path}'").fetchall()
+    best = {}
+    for cid, key, day in rows:
+        if key is None or day is None:
+            continue
+        k = (key.rstrip(" ").upper(), day)
+        best.setdefault(k, set()).add(cid)
+    by_entity = {}
+    for (entity, day) in best:
+        by_entity.setdefault(entity, []).append(day)
+    want = Counter()
+    ids = {}
+    for entity, days in by_entity.items():
+        days.sort()
+        for i, day in enumerate(days):
+            nxt = days[i + 1] if i + 1 < len(days) else None
+            want[(entity, day, nxt, nxt is None)] += 1
+            known = [c for c in best[(entity, day)] if c is not None]
+            ids[(entity, day)] = max(known) if known else None
+    got = history.customer_history(spark.read.parquet(path)).collect()
+    have = Counter((r.cst_key.rstrip(" ").upper(), r.valid_from, r.valid_to, r.is_current) for r in got)
+    assert have == want
+    for r in got:
+        assert r.cst_id == ids[(r.cst_key.rstrip(" ").upper(), r.valid_from)]

@@ -13,7 +13,7 @@ REPORTS = ["monthly_sales", "sales_by_country_category", "top_products_per_categ
            "revenue_running_total", "month_over_month_growth", "new_vs_returning_customers",
            "cohort_retention", "product_pairs_in_orders", "sales_rollup_year_country_category",
            "yearly_category_pivot", "sales_by_product_line", "weekday_sales_pattern",
-           "product_sales_summary", "customer_age_sales"]
+           "product_sales_summary", "customer_age_sales", "product_margins"]
 
 
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
