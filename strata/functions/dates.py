@@ -10,21 +10,36 @@ from pyspark.sql import functions as F
 from strata.functions.text import col_of
 
 
+def _div(a: Column, b: int) -> Column:
+    return F.call_function("div", a, F.lit(b))
+
+
+def days_in_month(year: Column, month: Column) -> Column:
+    """Length of a month (1..12) of a proleptic Gregorian year."""
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    return (F.when(month == 2, F.when(leap, 29).otherwise(28))
+            .when(month.isin(4, 6, 9, 11), 30).otherwise(31))
+
+
 def parse_int_date(c: str | Column, strict: bool = True) -> Column:
     """``yyyyMMdd`` integer to DATE.
 
     NULL when the value is NULL, 0, or its decimal text (minus sign included) is
     not eight characters long.  An eight-character value that is no real date
-    fails the query when ``strict``, else gives NULL.
+    (a negative number, month 13, 30 February...) fails the query when
+    ``strict``, else gives NULL.  Computed with integer arithmetic, which is
+    much cheaper per row than parsing text with a date pattern.
     """
-    c = col_of(c)
-    text = c.cast("string")
-    parsed = F.try_to_date(text, "yyyyMMdd")
+    x = col_of(c).cast("long")
+    eight_digits = (x >= 10_000_000) & (x <= 99_999_999)
+    eight_chars = eight_digits | ((x >= -9_999_999) & (x <= -1_000_000))
+    y, m, d = _div(x, 10_000), _div(x, 100) % 100, x % 100
+    real = eight_digits & (m >= 1) & (m <= 12) & (d >= 1) & (d <= days_in_month(y, m))
+    out = F.when(real, F.make_date(y.cast("int"), m.cast("int"), d.cast("int")))
     if strict:
-        parsed = F.coalesce(parsed, F.raise_error(
-            F.concat(F.lit("not a yyyyMMdd date: "), text)).cast("date"))
-    return F.when(c.isNull() | (c == 0) | (F.length(text) != 8), F.lit(None).cast("date")) \
-        .otherwise(parsed)
+        msg = F.concat(F.lit("not a yyyyMMdd date: "), x.cast("string"))
+        out = out.when(eight_chars, F.raise_error(msg).cast("date"))
+    return out
 
 
 def timestamp_literal(value: dt.datetime | dt.date) -> Column:

@@ -30,8 +30,13 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str,
     group values form one group.  The result is checkpointed."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort = [F.col(g).asc_nulls_first() for g in group] + list(order)
-    ranged = (df.repartitionByRange(n, *sort)
+    # The row's position in its input split ends the ordering, so the range
+    # bounds can fall inside a run of rows equal in every sort column (they are
+    # interchangeable, so which of them gets which number does not matter).
+    tie = "__tie"
+    sort = [F.col(g).asc_nulls_first() for g in group] + list(order) + [F.col(tie)]
+    ranged = (df.withColumn(tie, F.monotonically_increasing_id())
+              .repartitionByRange(n, *sort)
               .sortWithinPartitions(*sort)
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_POS, F.monotonically_increasing_id()))

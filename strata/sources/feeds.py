@@ -13,7 +13,7 @@ so it runs in parallel over any number and size of deliveries.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,13 +41,14 @@ def read_feed_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return stays on its line, as in stored feed lines.
     """
     text = spark.read.text(paths, wholetext=True)
+    parts = F.split(F.col("value"), "\n", -1)
     lines = text.select(
         F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("file_name"),
-        F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line"))
-    last = F.max("pos").over(Window.partitionBy("file_name"))
-    return (lines.withColumn("__last", last)
-            .filter(~((F.col("pos") == F.col("__last")) & (F.col("line") == "")))
-            .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line"))
+        F.size(parts).alias("__n"), F.posexplode(parts).alias("pos", "line"))
+    # A final line end leaves one empty element after it, which is no line.
+    last_empty = (F.col("pos") == F.col("__n") - 1) & (F.col("line") == "")
+    return lines.filter(~last_empty).select(
+        "file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
 
 
 def feed_table(file_name: Column) -> Column:

@@ -1,25 +1,64 @@
-"""Sales reports against independent SQL over the same raw tables."""
+"""Sales reports against independent SQL over the same raw tables.
+
+The star schema is built once per table set; each report transform runs on it.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
-from strata.plans import reports
+from strata.plans import gold, reports
 from strata.plans.expected import expected_sql
 from tests.conftest import assert_same_rows, data_dir, duck_for, duck_rows, rows_of
 
-REPORTS = ["monthly_sales", "sales_by_country_category", "top_products_per_category",
-           "customer_lifetime_value", "order_totals", "order_fulfilment_times", "late_shipments",
-           "revenue_running_total", "month_over_month_growth", "new_vs_returning_customers",
-           "cohort_retention", "product_pairs_in_orders", "sales_rollup_year_country_category",
-           "yearly_category_pivot", "sales_by_product_line", "weekday_sales_pattern",
-           "product_sales_summary", "customer_age_sales", "product_margins"]
+AS_OF = dt.date(2025, 1, 1)
+
+
+def _months(star):
+    return reports.monthly_totals(star.wide).filter("year IS NOT NULL")
+
+
+REPORTS = {
+    "monthly_sales": lambda s: reports.monthly_totals(s.wide),
+    "sales_by_country_category": lambda s: reports.country_category_totals(s.wide),
+    "top_products_per_category": lambda s: reports.top_products(s.wide),
+    "customer_lifetime_value": lambda s: reports.lifetime_values(s.wide),
+    "order_totals": lambda s: reports.orders_of(s.sales),
+    "order_fulfilment_times": lambda s: reports.fulfilment(s.sales),
+    "late_shipments": lambda s: reports.late_lines(s.wide),
+    "revenue_running_total": lambda s: reports.running_totals(_months(s)),
+    "month_over_month_growth": lambda s: reports.growth(_months(s)),
+    "new_vs_returning_customers": lambda s: reports.new_and_returning(s.wide),
+    "cohort_retention": lambda s: reports.cohorts(s.wide),
+    "product_pairs_in_orders": lambda s: reports.pair_counts(s.sales),
+    "sales_rollup_year_country_category": lambda s: reports.rollup_year_country_category(s.wide),
+    "yearly_category_pivot": lambda s: reports.category_years(s.wide),
+    "sales_by_product_line": lambda s: reports.product_line_years(s.wide),
+    "weekday_sales_pattern": lambda s: reports.weekday_pattern(s.wide),
+    "product_sales_summary": lambda s: reports.product_summary(s.wide),
+    "customer_age_sales": lambda s: reports.age_bands(s.wide, AS_OF),
+    "product_margins": lambda s: reports.margins(s.wide),
+}
+
+_STARS = {}
+
+
+def _star(spark, tables):
+    if tables not in _STARS:
+        _STARS[tables] = gold.build_star(spark, data_dir(tables))
+    return _STARS[tables]
 
 
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", REPORTS)
+@pytest.mark.parametrize("name", list(REPORTS))
 def test_matches_sql(spark, tables, name):
-    folder = data_dir(tables)
-    got = rows_of(getattr(reports, name)(spark, folder))
-    want = duck_rows(duck_for(folder), expected_sql(name))
+    got = rows_of(REPORTS[name](_star(spark, tables)))
+    want = duck_rows(duck_for(data_dir(tables)), expected_sql(name))
     assert_same_rows(got, want, f"{name} on {tables}")
+
+
+def test_registered_report_runs(spark):
+    got = rows_of(reports.monthly_sales(spark, data_dir("sf0.001")))
+    assert_same_rows(got, rows_of(REPORTS["monthly_sales"](_star(spark, "sf0.001"))), "monthly")

@@ -158,3 +158,26 @@ def test_table_wrappers_compose(spark):
              .transform(lambda d: columns.repair_sales_money(d, "a", "q", "p"))
              .transform(lambda d: columns.require_keys(d, ["s"]))).first()
     assert (out.s, out.c, out.cat_id, out.prd_key, out.a, out.p) == ("a", 0, "AA_BB", "X", 20, 25)
+
+
+def _python_int_date(v):
+    if v is None or v == 0 or len(str(v)) != 8:
+        return None
+    try:
+        return dt.datetime.strptime(str(v), "%Y%m%d").date()
+    except ValueError:
+        return "bad"
+
+
+def test_int_dates_match_calendar(spark):
+    import random
+    rng = random.Random(5)
+    values = [y * 10000 + m * 100 + d for y in (1600, 1900, 2000, 2023, 2024, 2100, 9999)
+              for m in range(0, 14) for d in range(0, 33)]
+    values += [rng.randint(-99_999_999, 199_999_999) for _ in range(20_000)]
+    values += [-9_999_999, -1_000_000, -999_999, 9_999_999, 10_000_000, 99_999_999, 100_000_000]
+    df = spark.createDataFrame([(v,) for v in values], "x int")
+    got = {r.x: r.d for r in df.select("x", parse_int_date("x", strict=False).alias("d")).collect()}
+    for v in values:
+        want = _python_int_date(v)
+        assert got[v] == (None if want == "bad" else want), v
