@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,12 +36,15 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str,
     # interchangeable, so which of them gets which number does not matter).
     tie = "__tie"
     sort = [F.col(g).asc_nulls_first() for g in group] + list(order) + [F.col(tie)]
-    ranged = (df.withColumn(tie, F.monotonically_increasing_id())
-              .repartitionByRange(n, *sort)
+    # Kept while it is read twice: once to sample the range bounds, once to
+    # shuffle; released as soon as the ranged rows are checkpointed.
+    source = df.withColumn(tie, F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = (source.repartitionByRange(n, *sort)
               .sortWithinPartitions(*sort)
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_POS, F.monotonically_increasing_id()))
     ranged = materialize(ranged)
+    source.unpersist()
     runs = ranged.groupBy(_PART, *group).agg(F.count(F.lit(1)).alias(_N), F.min(_POS).alias(_FIRST))
     before = Window.partitionBy(*group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.withColumn(_OFF, F.coalesce(F.sum(_N).over(before), F.lit(0)))

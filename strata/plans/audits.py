@@ -20,7 +20,6 @@ from strata.operators.ranking import number_rows
 from strata.plans import gold, silver
 from strata.plans.silver import SALES_COLUMNS, SALES_STRINGS
 from strata.functions.dates import parse_int_date
-from strata.functions.money import repair_amount
 from strata.schemas import BRONZE, WIDTHS
 from strata.sources.tables import read_raw
 

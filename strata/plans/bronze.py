@@ -10,7 +10,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.schemas import BRONZE
-from strata.sources.feeds import all_rejects, loaded_rows, parse_lines, rejected_lines, stats_of
+from strata.sources.feeds import (
+    all_rejects, loaded_rows, parse_lines, read_feed_files, rejected_lines, stats_of,
+)
 from strata.sources.sinks import Warehouse
 from strata.sources.tables import read_raw
 
@@ -42,3 +44,10 @@ def bronze_ingest(spark: SparkSession, folder: str, max_errors: int | None = Non
 def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered feed lines the Bronze load rejects, with the reason."""
     return all_rejects(read_raw(spark, folder, "feed_lines"))
+
+
+def ingest_files(spark: SparkSession, paths: str | list[str], root: str | None = None,
+                 max_errors: int | None = None) -> DataFrame:
+    """Lands delivered feed files from storage (a path, glob or list of them);
+    each file's name prefix picks its Bronze table.  Returns the load log."""
+    return land_feeds(read_feed_files(spark, paths), Warehouse(spark, root), max_errors)

@@ -127,23 +127,34 @@ def fingerprint(wh: Warehouse) -> dict[str, tuple]:
     return out
 
 
+class _DyingWarehouse(Warehouse):
+    """A warehouse whose writes die part-way: one task of the write finishes,
+    the next one fails, so the job never commits and the table is left as an
+    interrupted overwrite leaves it."""
+
+    def full_refresh(self, df: DataFrame, layer: str, table: str) -> None:
+        dies = F.when(F.spark_partition_id() == 1, F.raise_error(F.lit("run stopped")))
+        (df.repartition(2).filter(dies.otherwise(F.lit(True)))
+         .write.mode("overwrite").parquet(self.path(layer, table)))
+
+
 def rerun_after_stop(spark: SparkSession, folder: str, root: str | None = None,
                      as_of: dt.datetime = DEFAULT_AS_OF, stop_after: int = 3) -> DataFrame:
-    """Restart drill: a run stopped after ``stop_after`` steps, with the next
-    table left half written, is followed by a full run and then a third run,
-    which must change nothing.  Returns the counts of the completed run."""
+    """Restart drill: a run stops after ``stop_after`` steps while writing the
+    next table, then a full run follows, then a third run, which must change
+    nothing.  Returns the counts of the completed run."""
     wh = Warehouse(spark, root)
     raw = raw_tables(spark, folder)
     try:
         refresh_warehouse(spark, raw, wh, as_of, stop_after=stop_after)
     except RunStopped:
         pass
-    # What a crash during the next write leaves behind: some of its rows stored.
-    layer, name, _ = _steps(spark, raw, wh, as_of)[stop_after]
-    if layer == "silver":
-        source, clean = silver.CLEANSERS[name]
-        part = clean(raw[source], as_of).sample(fraction=0.5, seed=7)
-        wh.append_rows(part, "silver", name)
+    _, _, dying_step = _steps(spark, raw, _DyingWarehouse(spark, wh.root), as_of)[stop_after]
+    try:
+        dying_step()
+    except Exception as stopped:
+        if "run stopped" not in str(stopped):
+            raise
     refresh_warehouse(spark, raw, wh, as_of)
     first = fingerprint(wh)
     refresh_warehouse(spark, raw, wh, as_of)

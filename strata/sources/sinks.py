@@ -8,8 +8,6 @@ rather than adding to it.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,13 +56,6 @@ class Warehouse:
     def scan(self, layer: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, table))
 
-    def exists(self, layer: str, table: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(layer, table)).schema
-            return True
-        except Exception:
-            return False
-
     def publish_view(self, df: DataFrame, layer: str, name: str) -> str:
         """Publishes a lazy result as the temporary view ``<layer>_<name>``."""
         view = f"{layer}_{name}"
@@ -76,11 +67,3 @@ class Warehouse:
             F.lit(layer).alias("layer"), F.lit(table).alias("table_name"),
             F.col("row_count").cast("long"))
 
-
-def local_path(path: str) -> str:
-    """Path without a ``file:`` scheme, for local file checks."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def folder_exists(path: str) -> bool:
-    return os.path.isdir(local_path(path))

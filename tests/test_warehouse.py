@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from strata.plans import gold, warehouse
-from strata.plans.warehouse import Warehouse, fingerprint, refresh_warehouse
+from strata.plans.warehouse import Warehouse, fingerprint
 from tests.conftest import data_dir, rows_of
 
 
@@ -48,3 +48,12 @@ def test_layer_row_counts_has_six_rows(spark):
         (layer, t) for layer in ("bronze", "silver") for t in warehouse.RECONCILED}
     got = {(r.layer, r.table_name): r.row_count for r in rows}
     assert got[("bronze", "crm_cust_info")] >= got[("silver", "crm_cust_info")] > 0
+
+
+def test_build_from_landed_feeds(spark, scratch_dir):
+    counts = warehouse.build_warehouse(spark, data_dir("sf0.001"), root=scratch_dir,
+                                       land_bronze=True).collect()
+    assert len(counts) == 10
+    landed = Warehouse(spark, scratch_dir).scan("bronze", "crm_sales_details").count()
+    got = {(r.layer, r.table_name): r.row_count for r in counts}
+    assert 0 < got[("silver", "crm_sales_details")] <= landed
