@@ -50,9 +50,12 @@ NEEDS: dict[str, list[str]] = {
     "product_sales_summary": ["fact_sales"],
     "customer_age_sales": ["star_wide"],
     "product_margins": ["star_wide"],
+    "feed_rejects": ["feed_lines_parsed"],
+    "bronze_ingest": ["feed_lines_parsed"],
 }
 
 
+
 def statement(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text().strip().rstrip(";")
 

@@ -125,3 +125,13 @@ def test_files_on_storage_read_like_stored_lines(spark, scratch_dir):
     assert rows[1].cst_key == '"CU2'
     reasons = sorted(r.reason for r in wh.scan("bronze", "feed_rejects").collect())
     assert reasons == ["bad_value", "bad_value", "field_count"]
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", ["feed_rejects", "bronze_ingest"])
+def test_feed_results_match_sql(spark, tables, name):
+    from strata.plans.expected import expected_sql
+    from tests.conftest import assert_same_rows, duck_for, duck_rows, rows_of
+    folder = data_dir(tables)
+    got = rows_of(getattr(bronze, name)(spark, folder))
+    assert_same_rows(got, duck_rows(duck_for(folder), expected_sql(name)), name)
