@@ -51,6 +51,8 @@ NEEDS: dict[str, list[str]] = {
     "customer_age_sales": ["star_wide"],
     "product_margins": ["star_wide"],
     "feed_rejects": ["feed_lines_parsed"],
+    "silver_width_check": ["silver_customers", "silver_products", "silver_sales",
+                           "silver_locations", "silver_demographics", "silver_categories"],
     "bronze_ingest": ["feed_lines_parsed"],
 }
 

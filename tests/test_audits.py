@@ -13,7 +13,8 @@ AUDITS = ["duplicate_customer_ids", "missing_gender_rows", "missing_customer_id_
           "orphan_sales_lines", "uncategorized_products", "product_dates_inverted",
           "collapsed_sales_lines", "sales_repair_summary", "referential_integrity",
           "country_value_map", "gender_source_conflicts", "price_consistency_audit",
-          "customers_without_sales", "products_without_sales"]
+          "customers_without_sales", "products_without_sales", "column_profile",
+          "silver_width_check"]
 
 
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
