@@ -318,3 +318,50 @@ def margins(wide: DataFrame) -> DataFrame:
 def product_margins(spark: SparkSession, folder: str) -> DataFrame:
     """Per product: units, revenue, cost at current unit cost, margin and margin share."""
     return margins(_wide(spark, folder))
+
+
+# Quantiles that cut each measure into five score bands.
+RFM_CUTS = [0.2, 0.4, 0.6, 0.8]
+
+
+def _score(value: F.Column, cuts: list, higher_is_better: bool) -> F.Column:
+    """1..5: one plus the number of cut points the value exceeds (reversed
+    when smaller values are better)."""
+    above = sum((F.when(value > F.lit(c), 1).otherwise(0) for c in cuts), F.lit(0))
+    score = (F.lit(1) + above) if higher_is_better else (F.lit(5) - above)
+    return score.cast("int")
+
+
+def rfm_segments(wide: DataFrame, as_of: dt.date, accuracy: int = 10_000) -> DataFrame:
+    """Recency, frequency and monetary scores (1..5) per buying customer, and
+    the segment they put the customer in.
+
+    Cut points are approximate quintiles of each measure over all customers,
+    computed in one aggregation with mergeable quantile summaries; only those
+    twelve numbers reach the driver, and scoring is a plain projection."""
+    dated = wide.filter(F.col("order_date").isNotNull())
+    per = dated.groupBy("customer_key").agg(
+        F.datediff(F.lit(as_of.isoformat()).cast("date"), F.max("order_date")).alias("recency_days"),
+        F.count_distinct("order_number").alias("orders"),
+        F.coalesce(F.sum("sls_sales"), F.lit(0)).cast(TOTAL).alias("revenue"))
+    cuts = per.agg(*[F.percentile_approx(c, RFM_CUTS, accuracy).alias(c)
+                     for c in ("recency_days", "orders", "revenue")]).first()
+    if cuts is None or cuts["orders"] is None:
+        cuts = {"recency_days": [], "orders": [], "revenue": []}
+    r = _score(F.col("recency_days"), list(cuts["recency_days"]), higher_is_better=False)
+    f = _score(F.col("orders"), list(cuts["orders"]), higher_is_better=True)
+    m = _score(F.col("revenue"), [float(x) for x in cuts["revenue"]], higher_is_better=True)
+    scored = per.withColumn("r_score", r).withColumn("f_score", f).withColumn("m_score", m)
+    R, Fq, M = F.col("r_score"), F.col("f_score"), F.col("m_score")
+    segment = (F.when((R >= 4) & (Fq >= 4) & (M >= 4), "champions")
+               .when((R <= 2) & (Fq >= 3), "at_risk")
+               .when((R <= 2), "hibernating")
+               .when(Fq >= 4, "loyal")
+               .when((R >= 4) & (Fq <= 2), "new")
+               .otherwise("regular"))
+    return scored.withColumn("segment", segment)
+
+
+def customer_rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency, frequency and monetary scores and segment of every buying customer."""
+    return rfm_segments(_wide(spark, folder), DEFAULT_AS_OF.date())

@@ -62,3 +62,26 @@ def test_matches_sql(spark, tables, name):
 def test_registered_report_runs(spark):
     got = rows_of(reports.monthly_sales(spark, data_dir("sf0.001")))
     assert_same_rows(got, rows_of(REPORTS["monthly_sales"](_star(spark, "sf0.001"))), "monthly")
+
+
+def test_rfm_scores_follow_exact_quintiles(spark):
+    import math
+    star = _star(spark, "sf0.001")
+    got = reports.rfm_segments(star.wide, AS_OF).collect()
+    per = {r.customer_key: r for r in got}
+
+    def cuts(values):
+        v = sorted(values)
+        return [v[max(0, math.ceil(q * len(v)) - 1)] for q in reports.RFM_CUTS]
+
+    rc = cuts([r.recency_days for r in got])
+    fc = cuts([r.orders for r in got])
+    mc = cuts([r.revenue for r in got])
+    for r in got:
+        assert r.r_score == 5 - sum(r.recency_days > c for c in rc)
+        assert r.f_score == 1 + sum(r.orders > c for c in fc)
+        assert r.m_score == 1 + sum(r.revenue > c for c in mc)
+    assert {r.segment for r in got} <= {"champions", "at_risk", "hibernating", "loyal", "new",
+                                        "regular"}
+    buyers = star.wide.filter("order_date IS NOT NULL").select("customer_key").distinct().count()
+    assert len(per) == buyers
