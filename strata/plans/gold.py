@@ -20,7 +20,7 @@ from strata.functions import calendar_attributes, date_key, fold, prefer_known
 from strata.operators.joins import bounded_broadcast, hot_keys, salted_join
 from strata.operators.ranking import number_rows
 from strata.plans import silver
-from strata.session import DEFAULT_AS_OF
+from strata.session import DEFAULT_AS_OF, run_together
 from strata.sources.tables import read_raw
 
 # Lookups up to this many rows are broadcast to the joins that use them.
@@ -179,9 +179,16 @@ def silver_tables(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT
             for name, (raw, clean) in silver.CLEANSERS.items()}
 
 
-def star_from_silver(s: dict[str, DataFrame], hot: HotKeys | None = None) -> Star:
-    dc = customer_dimension(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
-    dp = product_dimension(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+def star_from_silver(s: dict[str, DataFrame], hot: HotKeys | None = None,
+                     raw_sales: DataFrame | None = None) -> Star:
+    """The Gold outputs over Silver results.  The two dimensions are numbered
+    (and the hot keys of ``raw_sales`` sketched) concurrently: they are
+    independent jobs."""
+    dc, dp, found = run_together(
+        lambda: customer_dimension(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]),
+        lambda: product_dimension(s["crm_prd_info"], s["erp_px_cat_g1v2"]),
+        lambda: find_hot_keys(raw_sales) if raw_sales is not None else hot)
+    hot = found
     return Star(customers=s["crm_cust_info"], products=s["crm_prd_info"],
                 sales=s["crm_sales_details"], locations=s["erp_loc_a101"],
                 demographics=s["erp_cust_az12"], categories=s["erp_px_cat_g1v2"],
@@ -194,8 +201,8 @@ def build_star(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS
     """Silver and Gold from the raw tables in ``folder`` (dimensions are
     numbered, and so checkpointed, here; everything else stays lazy).  Hot
     customers and products are found on the raw sales key columns."""
-    hot = find_hot_keys(read_raw(spark, folder, "crm_sales_details"))
-    return star_from_silver(silver_tables(spark, folder, as_of), hot)
+    raw_sales = read_raw(spark, folder, "crm_sales_details")
+    return star_from_silver(silver_tables(spark, folder, as_of), raw_sales=raw_sales)
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:

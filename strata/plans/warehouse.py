@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from strata.operators.quality import row_count, union_all
 from strata.plans import gold, silver
 from strata.plans.bronze import land_feeds
-from strata.session import DEFAULT_AS_OF
+from strata.session import DEFAULT_AS_OF, run_together
 from strata.sources.sinks import Warehouse
 from strata.sources.tables import read_raw
 
@@ -42,14 +42,15 @@ def _steps(spark: SparkSession, raw: dict[str, DataFrame], wh: Warehouse, as_of:
     def stored(name: str) -> DataFrame:
         return wh.scan("silver", name)
 
-    def dims_and_fact():
+    def dims():
         s = {name: stored(name) for name in SILVER_TABLES}
-        dc = gold.customer_dimension(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
-        wh.full_refresh(dc, "gold", "dim_customer")
-        dp = gold.product_dimension(s["crm_prd_info"], s["erp_px_cat_g1v2"])
-        wh.full_refresh(dp, "gold", "dim_product")
+        run_together(
+            lambda: wh.full_refresh(gold.customer_dimension(
+                s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]), "gold", "dim_customer"),
+            lambda: wh.full_refresh(gold.product_dimension(
+                s["crm_prd_info"], s["erp_px_cat_g1v2"]), "gold", "dim_product"))
 
-    steps.append(("gold", "dim_customer+dim_product", dims_and_fact))
+    steps.append(("gold", "dim_customer+dim_product", dims))
     steps.append(("gold", "dim_date", lambda: wh.full_refresh(
         gold.date_dimension(stored("crm_sales_details")), "gold", "dim_date")))
     def fact():
@@ -68,10 +69,18 @@ def refresh_warehouse(spark: SparkSession, raw: dict[str, DataFrame], wh: Wareho
     outputs as stored.  ``stop_after`` ends the run after that many steps."""
     wh.ensure_layer("silver")
     wh.ensure_layer("gold")
-    for i, (_, _, action) in enumerate(_steps(spark, raw, wh, as_of)):
-        if stop_after is not None and i >= stop_after:
-            raise RunStopped(f"stopped after {stop_after} steps")
-        action()
+    steps = _steps(spark, raw, wh, as_of)
+    if stop_after is None:
+        # The Silver refreshes are independent: run them as concurrent jobs.
+        run_together(*[a for layer, _, a in steps if layer == "silver"])
+        for layer, _, action in steps:
+            if layer != "silver":
+                action()
+    else:
+        for i, (_, _, action) in enumerate(steps):
+            if i >= stop_after:
+                raise RunStopped(f"stopped after {stop_after} steps")
+            action()
     for name in GOLD_TABLES:
         wh.publish_view(wh.scan("gold", name), "gold", name)
     return stored_counts(wh)

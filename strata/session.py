@@ -66,3 +66,16 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def run_together(*steps, workers: int | None = None) -> list:
+    """Runs independent steps (callables that submit Spark jobs) from several
+    threads, so their jobs share the cluster instead of queueing; returns their
+    results in order and re-raises the first failure."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(steps) <= 1:
+        return [s() for s in steps]
+    with ThreadPoolExecutor(max_workers=workers or len(steps)) as pool:
+        futures = [pool.submit(s) for s in steps]
+        return [f.result() for f in futures]
