@@ -48,12 +48,15 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str,
     runs = ranged.groupBy(_PART, *group).agg(F.count(F.lit(1)).alias(_N), F.min(_POS).alias(_FIRST))
     before = Window.partitionBy(*group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.withColumn(_OFF, F.coalesce(F.sum(_N).over(before), F.lit(0)))
-    if group:
-        r = runs.select(_PART, *[F.col(g).alias(f"__g_{g}") for g in group], _FIRST, _OFF)
-        cond = [ranged[_PART] == r[_PART]] + [ranged[g].eqNullSafe(r[f"__g_{g}"]) for g in group]
-        joined = ranged.join(r, cond).drop(r[_PART])
-    else:
+    # The runs table comes from ``ranged`` itself, so its columns are renamed
+    # before the join to keep the two sides apart.
+    r = runs.select(F.col(_PART).alias("__r_part"), *[F.col(g).alias(f"__g_{g}") for g in group],
+                    _FIRST, _OFF)
+    cond = [F.col(_PART) == F.col("__r_part")] + [
+        F.col(g).eqNullSafe(F.col(f"__g_{g}")) for g in group]
+    if not group:
         # One row per partition: a bounded table, broadcast to every task.
-        joined = ranged.join(F.broadcast(runs.select(_PART, _FIRST, _OFF)), _PART)
+        r = F.broadcast(r)
+    joined = ranged.join(r, cond)
     numbered = joined.withColumn(name, (F.col(_POS) - F.col(_FIRST) + F.col(_OFF) + 1).cast("long"))
     return numbered.select(*df.columns, name)

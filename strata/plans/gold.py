@@ -184,11 +184,10 @@ def star_from_silver(s: dict[str, DataFrame], hot: HotKeys | None = None,
     """The Gold outputs over Silver results.  The two dimensions are numbered
     (and the hot keys of ``raw_sales`` sketched) concurrently: they are
     independent jobs."""
-    dc, dp, found = run_together(
+    dc, dp, hot = run_together(
         lambda: customer_dimension(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]),
         lambda: product_dimension(s["crm_prd_info"], s["erp_px_cat_g1v2"]),
         lambda: find_hot_keys(raw_sales) if raw_sales is not None else hot)
-    hot = found
     return Star(customers=s["crm_cust_info"], products=s["crm_prd_info"],
                 sales=s["crm_sales_details"], locations=s["erp_loc_a101"],
                 demographics=s["erp_cust_az12"], categories=s["erp_px_cat_g1v2"],
