@@ -229,3 +229,17 @@ def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
 def gold_preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """A quick look at a few rows of the sales fact (any rows, no order)."""
     return fact_sales(spark, folder).limit(n)
+
+
+def stored_wide_fact(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """The wide fact rebuilt from stored Gold tables: the fact joined back to
+    its dimensions on the surrogate keys, the order date recovered from its
+    key.  Reports run on it exactly as on the wide fact of a fresh build."""
+    dc = dim_customer.select("customer_key", *WIDE_CUSTOMER)
+    dp = dim_product.select("product_key", *WIDE_PRODUCT)
+    k = F.col("order_date_key")
+    order_date = F.make_date(F.call_function("div", k, F.lit(10000)),
+                             F.call_function("div", k, F.lit(100)) % 100, k % 100)
+    return (fact.join(dc, "customer_key").join(dp, "product_key")
+            .withColumn("order_date", order_date)
+            .select(*FACT_COLUMNS, "order_date", *WIDE_CUSTOMER, *WIDE_PRODUCT))

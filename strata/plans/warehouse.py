@@ -175,3 +175,9 @@ def rerun_after_stop(spark: SparkSession, folder: str, root: str | None = None,
 def warehouse_rerun_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Restarts a stopped warehouse run and checks it ends as a clean run does."""
     return rerun_after_stop(spark, folder)
+
+
+def stored_wide(wh: Warehouse) -> DataFrame:
+    """The reporting fact of the last completed run, read from storage."""
+    return gold.stored_wide_fact(wh.scan("gold", "fact_sales"), wh.scan("gold", "dim_customer"),
+                                 wh.scan("gold", "dim_product"))

@@ -57,3 +57,14 @@ def test_build_from_landed_feeds(spark, scratch_dir):
     landed = Warehouse(spark, scratch_dir).scan("bronze", "crm_sales_details").count()
     got = {(r.layer, r.table_name): r.row_count for r in counts}
     assert 0 < got[("silver", "crm_sales_details")] <= landed
+
+
+def test_reports_over_stored_gold_equal_fresh_reports(spark, scratch_dir):
+    from strata.plans import reports
+    folder = data_dir("sf0.001")
+    warehouse.build_warehouse(spark, folder, root=scratch_dir)
+    stored = warehouse.stored_wide(Warehouse(spark, scratch_dir, register=False))
+    fresh = gold.build_star(spark, folder).wide
+    assert rows_of(reports.monthly_totals(stored)) == rows_of(reports.monthly_totals(fresh))
+    assert rows_of(reports.country_category_totals(stored)) == rows_of(
+        reports.country_category_totals(fresh))
