@@ -25,7 +25,8 @@ def main(argv: list[str] | None = None) -> None:
                         help="land the delivered feed lines into Bronze first")
     parser.add_argument("--as-of", default="2025-01-01", help="run date stamped on Silver rows")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("strata").getOrCreate()
+    spark = (SparkSession.builder.appName("strata")
+             .config("spark.ui.enabled", "false").getOrCreate())
     as_of = dt.datetime.fromisoformat(args.as_of)
     counts = build_warehouse(spark, args.raw, root=args.root, as_of=as_of,
                              land_bronze=args.land_feeds)

@@ -21,3 +21,13 @@ def enforce_widths(df: DataFrame, widths: Mapping[str, int], table: str = "") ->
         out.append(F.when(F.length(c) > w, F.raise_error(msg).cast("string"))
                    .otherwise(F.col(c)).alias(c))
     return df.select(*out)
+
+
+def conform_schema(df: DataFrame, schema, widths: Mapping[str, int] | None = None,
+                   table: str = "") -> DataFrame:
+    """Columns of ``schema`` in its order and types (a missing column is
+    NULL), with string widths enforced when given."""
+    cols = [(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schema.fields]
+    out = df.select(*cols)
+    return enforce_widths(out, widths, table) if widths else out

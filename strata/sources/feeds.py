@@ -77,12 +77,17 @@ def _field(i: int) -> Column:
 
 def _reason(table: str) -> Column:
     """Why a data line of ``table`` does not load, or NULL."""
-    schema = BRONZE[table]
+    return reject_reason(BRONZE[table])
+
+
+def reject_reason(schema: T.StructType, width: int = BRONZE_WIDTH) -> Column:
+    """Why a line split into ``fields`` does not fit ``schema``, or NULL:
+    'field_count', then 'bad_value', then 'too_long'."""
     bad, too_long = F.lit(False), F.lit(False)
     for i, field in enumerate(schema.fields):
         value = _field(i)
         if isinstance(field.dataType, T.StringType):
-            too_long = too_long | F.coalesce(F.length(value) > BRONZE_WIDTH, F.lit(False))
+            too_long = too_long | F.coalesce(F.length(value) > width, F.lit(False))
         else:
             bad = bad | (value.isNotNull() & _convert(value, field.dataType).isNull())
     return (F.when(F.size("fields") != len(schema.fields), "field_count")
@@ -105,6 +110,40 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return tagged.withColumn("reason", reason)
 
 
+def typed_rows(parsed: DataFrame, schema: T.StructType) -> DataFrame:
+    """Fields of accepted lines converted to ``schema``'s columns."""
+    return parsed.select(*[_convert(_field(i), f.dataType).alias(f.name)
+                           for i, f in enumerate(schema.fields)])
+
+
+def load_delimited(spark: SparkSession, paths: str | list[str], schema: T.StructType,
+                   first_row: int = 2, sep: str = ",", width: int = BRONZE_WIDTH,
+                   max_errors: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Delimited files read under an explicit schema: returns (rows, rejects).
+
+    Lines before ``first_row`` are skipped in every file; fields bind by
+    position; quotes are ordinary characters and spaces are kept; an empty
+    field is NULL.  Rejected lines come back with file, line number, text and
+    reason.  With ``max_errors``, reading the rows fails when a file has more
+    rejected lines than that."""
+    lines = read_feed_files(spark, paths)
+    text = F.regexp_replace(F.col("line"), "\r$", "")
+    parsed = (lines.filter(F.col("line_no") >= first_row)
+              .select("file_name", "line_no", text.alias("line"))
+              .withColumn("fields", F.split("line", "\\Q" + sep + "\\E", -1))
+              .withColumn("reason", reject_reason(schema, width)))
+    rejects = parsed.filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+    accepted = parsed.filter(F.col("reason").isNull())
+    if max_errors is not None:
+        counts = parsed.groupBy("file_name").agg(F.count("reason").alias("__bad"))
+        over = counts.filter(F.col("__bad") > max_errors)
+        guard = F.when(F.col("__bad") > max_errors, F.raise_error(F.concat(
+            F.lit("too many rejected lines in "), F.col("file_name"))))
+        accepted = accepted.join(over.select("file_name", "__bad"), "file_name", "left") \
+            .filter(guard.isNull())
+    return typed_rows(accepted, schema), rejects
+
+
 def loaded_rows(parsed: DataFrame, table: str) -> DataFrame:
     """Data lines of ``table`` that load, as typed Bronze rows."""
     schema = BRONZE[table]

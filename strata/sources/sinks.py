@@ -67,3 +67,8 @@ class Warehouse:
             F.lit(layer).alias("layer"), F.lit(table).alias("table_name"),
             F.col("row_count").cast("long"))
 
+
+
+def scan_table(spark: SparkSession, layer: str, name: str) -> DataFrame:
+    """A registered layer table by its qualified name, e.g. ``silver.crm_cust_info``."""
+    return spark.table(f"`{layer}`.`{name}`")

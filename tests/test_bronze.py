@@ -135,3 +135,33 @@ def test_feed_results_match_sql(spark, tables, name):
     folder = data_dir(tables)
     got = rows_of(getattr(bronze, name)(spark, folder))
     assert_same_rows(got, duck_rows(duck_for(folder), expected_sql(name)), name)
+
+
+def test_load_delimited_with_explicit_schema(spark, scratch_dir):
+    from pyspark.sql import types as T
+    from strata.sources.feeds import load_delimited
+    # A made-up pipe-separated file with two header lines, a bad number and a long name.
+    path = os.path.join(scratch_dir, "items.txt")
+    with open(path, "w", newline="") as fh:
+        fh.write("title line\r\nid|name|day\r\n1|  a|2024-01-02\r\nx|b|2024-01-03\r\n3|" + "n" * 21
+                 + "|\r\n4||2024-02-30\r\n5|e|\r\n")
+    schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("name", T.StringType()),
+                           T.StructField("day", T.DateType())])
+    rows, rejects = load_delimited(spark, path, schema, first_row=3, sep="|", width=20)
+    assert sorted(map(tuple, rows.collect())) == [(1, "  a", dt.date(2024, 1, 2)), (5, "e", None)]
+    assert sorted((r.line_no, r.reason) for r in rejects.collect()) == [
+        (4, "bad_value"), (5, "too_long"), (6, "bad_value")]
+    rows, _ = load_delimited(spark, path, schema, first_row=3, sep="|", width=20, max_errors=2)
+    with pytest.raises(Exception, match="too many rejected lines"):
+        rows.collect()
+
+
+def test_conform_schema_orders_casts_and_checks(spark):
+    from pyspark.sql import types as T
+    from strata.operators.checks import conform_schema
+    df = spark.createDataFrame([("7", "abc")], "b string, a string")
+    schema = T.StructType([T.StructField("a", T.StringType()), T.StructField("b", T.IntegerType()),
+                           T.StructField("c", T.DateType())])
+    assert conform_schema(df, schema).collect()[0] == (("abc", 7, None))
+    with pytest.raises(Exception, match="too long"):
+        conform_schema(df, schema, {"a": 2}, "t").collect()
