@@ -204,20 +204,55 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts(_wide(spark, folder))
 
 
-def pair_counts(sales: DataFrame, min_orders: int = 20) -> DataFrame:
+def _order_pairs(items: DataFrame) -> DataFrame:
+    a = items.select("sls_ord_num", F.col("product").alias("product_a"))
+    b = items.select("sls_ord_num", F.col("product").alias("product_b"))
+    return a.join(b, "sls_ord_num").filter(F.col("product_a") < F.col("product_b")).select(
+        "product_a", "product_b")
+
+
+def _big_order_pairs(items: DataFrame, chunks: int) -> DataFrame:
+    """Pairs inside large orders, spread over many tasks: each product falls in
+    one of ``chunks`` chunks by hash, every (order, chunk, chunk) block of pairs
+    is its own join key, and each product row is copied to the ``chunks`` blocks
+    it belongs to; a pair is kept only in the block of its own two chunks."""
+    c = items.withColumn("__c", F.pmod(F.xxhash64("product"), F.lit(chunks)).cast("int"))
+    other = F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)))
+
+    def side(name: str) -> DataFrame:
+        s = c.select("sls_ord_num", F.col("product").alias(name), F.col("__c").alias(f"{name}_c"),
+                     other.alias("__k"))
+        return s.select("sls_ord_num", name, f"{name}_c",
+                        F.least(f"{name}_c", "__k").alias("__lo"),
+                        F.greatest(f"{name}_c", "__k").alias("__hi"))
+
+    a, b = side("product_a"), side("product_b")
+    joined = a.join(b, ["sls_ord_num", "__lo", "__hi"])
+    own_block = ((F.least("product_a_c", "product_b_c") == F.col("__lo"))
+                 & (F.greatest("product_a_c", "product_b_c") == F.col("__hi")))
+    return joined.filter(own_block & (F.col("product_a") < F.col("product_b"))).select(
+        "product_a", "product_b")
+
+
+def pair_counts(sales: DataFrame, min_orders: int = 20, big_order: int = 2_000,
+                chunks: int = 16) -> DataFrame:
     """Unordered product pairs bought in at least ``min_orders`` orders.
 
     A pair can only reach ``min_orders`` if both products do, so products
-    below it are removed before the self-join on the order (frequent-itemset
-    pruning); adaptive execution splits an order that holds many lines."""
+    below it are removed first (frequent-itemset pruning).  Orders with more
+    than ``big_order`` distinct remaining products have their pairs built in
+    (chunk, chunk) blocks over many tasks; the others by a self-join on the
+    order.  Pair counts are then one aggregation with map-side combining."""
     items = (sales.select("sls_ord_num", fold("sls_prd_key").alias("product"))
              .filter(F.col("sls_ord_num").isNotNull() & F.col("product").isNotNull()).distinct())
     frequent = (items.groupBy("product").agg(F.count(F.lit(1)).alias("__n"))
                 .filter(F.col("__n") >= min_orders).select("product"))
     kept = items.join(frequent, "product", "left_semi")
-    a = kept.select("sls_ord_num", F.col("product").alias("product_a"))
-    b = kept.select("sls_ord_num", F.col("product").alias("product_b"))
-    pairs = a.join(b, "sls_ord_num").filter(F.col("product_a") < F.col("product_b"))
+    sizes = kept.groupBy("sls_ord_num").agg(F.count(F.lit(1)).alias("__size"))
+    sized = kept.join(sizes, "sls_ord_num")
+    small = sized.filter(F.col("__size") <= big_order).drop("__size")
+    big = sized.filter(F.col("__size") > big_order).drop("__size")
+    pairs = _order_pairs(small).unionByName(_big_order_pairs(big, chunks))
     return (pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
             .filter(F.col("orders") >= min_orders))
 

@@ -85,3 +85,11 @@ def test_rfm_scores_follow_exact_quintiles(spark):
                                         "regular"}
     buyers = star.wide.filter("order_date IS NOT NULL").select("customer_key").distinct().count()
     assert len(per) == buyers
+
+
+def test_pairs_of_big_orders_built_in_blocks_match(spark):
+    sales = _star(spark, "sf0.001").sales
+    plain = rows_of(reports.pair_counts(sales, min_orders=2))
+    # Every order counts as big here, so all pairs come from the block path.
+    blocks = rows_of(reports.pair_counts(sales, min_orders=2, big_order=0, chunks=3))
+    assert plain == blocks and sum(plain.values()) > 0
