@@ -36,11 +36,18 @@ class Warehouse:
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{layer}`")
 
     def _register(self, layer: str, table: str) -> None:
+        """Points the catalog table at the stored folder.  Only an external
+        table is replaced (dropping one removes metadata, never data); a
+        managed table of the same name is left alone and reported."""
         if not self.register:
             return
         self.ensure_layer(layer)
         name = f"`{layer}`.`{table}`"
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        if self.spark.catalog.tableExists(f"{layer}.{table}"):
+            kind = self.spark.catalog.getTable(f"{layer}.{table}").tableType
+            if kind != "EXTERNAL":
+                raise RuntimeError(f"{layer}.{table} exists as a {kind} table; not replacing it")
+            self.spark.sql(f"DROP TABLE {name}")
         self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{self.path(layer, table)}'")
 
     def full_refresh(self, df: DataFrame, layer: str, table: str) -> None:

@@ -68,3 +68,15 @@ def test_reports_over_stored_gold_equal_fresh_reports(spark, scratch_dir):
     assert rows_of(reports.monthly_totals(stored)) == rows_of(reports.monthly_totals(fresh))
     assert rows_of(reports.country_category_totals(stored)) == rows_of(
         reports.country_category_totals(fresh))
+
+
+def test_managed_tables_are_never_replaced(spark, scratch_dir):
+    import pytest
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS guarded")
+    spark.sql("CREATE TABLE IF NOT EXISTS guarded.kept (x INT) USING parquet")
+    wh = Warehouse(spark, scratch_dir)
+    with pytest.raises(RuntimeError, match="not replacing"):
+        wh.full_refresh(spark.range(3), "guarded", "kept")
+    wh.full_refresh(spark.range(3), "guarded", "mine")
+    wh.full_refresh(spark.range(4), "guarded", "mine")
+    assert spark.table("guarded.mine").count() == 4
