@@ -45,10 +45,10 @@ class PartitionedTable:
         must give the same result when applied again to its own output plus the
         same batch (so replays are harmless)."""
         batch = materialize(batch)
-        touched = batch.select(PART).distinct()
+        touched = self.touched(batch)
         stored = self._stored()
         if stored is not None:
-            old = stored.join(F.broadcast(touched), PART, "left_semi")
+            old = stored.filter(F.col(PART).isin(touched))
             rows = old.select(*self.columns, PART).unionByName(batch.select(*self.columns, PART))
         else:
             rows = batch.select(*self.columns, PART)
@@ -57,6 +57,13 @@ class PartitionedTable:
         (merged.select(*self.columns, PART).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(self.path))
 
+    @staticmethod
+    def touched(rows: DataFrame) -> list:
+        """Partition numbers present in ``rows``.  There are at most as many as
+        the table has partitions, so they are collected and used as a literal
+        filter, which prunes the stored table when its files are listed."""
+        return [r[0] for r in rows.select(PART).distinct().collect()]
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Overwrites the partitions present in ``rows`` with exactly ``rows``."""
         (rows.select(*self.columns, PART).write.mode("overwrite")

@@ -59,9 +59,9 @@ class SalesStream:
         lines = lines.withColumn("dwh_create_date", timestamp_literal(self.as_of))
         self.silver.merge(lines, self._collapse)
         if self.daily is not None:
-            months = lines.select(PART).distinct()
+            months = PartitionedTable.touched(lines)
             stored = self.silver.spark.read.parquet(self.silver.path)
-            fresh = daily_totals(stored.join(F.broadcast(months), PART, "left_semi"))
+            fresh = daily_totals(stored.filter(F.col(PART).isin(months)))
             # Whole months recomputed from Silver simply replace the stored ones.
             self.daily.replace_partitions(fresh.withColumn(PART, _month_part("order_date")))
 

@@ -48,3 +48,14 @@ def test_top_k_is_limited_before_the_shuffle(spark):
     text = df._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     assert text.count("WindowGroupLimit") >= 2
+
+
+def test_merges_read_only_touched_partitions(spark, scratch_dir):
+    from pyspark.sql import functions as F
+    from strata.sources.partitioned import PART, PartitionedTable
+    table = PartitionedTable(spark, scratch_dir + "/t", ["id"])
+    table.replace_partitions(spark.range(100).withColumn(PART, (F.col("id") % 10).cast("int")))
+    batch = spark.range(3).withColumn(PART, F.lit(4))
+    touched = PartitionedTable.touched(batch)
+    plan = plan_of(spark.read.parquet(scratch_dir + "/t").filter(F.col(PART).isin(touched)))
+    assert "PartitionFilters: [part#" in plan and "IN (4)" in plan
