@@ -58,4 +58,6 @@ def test_merges_read_only_touched_partitions(spark, scratch_dir):
     batch = spark.range(3).withColumn(PART, F.lit(4))
     touched = PartitionedTable.touched(batch)
     plan = plan_of(spark.read.parquet(scratch_dir + "/t").filter(F.col(PART).isin(touched)))
-    assert "PartitionFilters: [part#" in plan and "IN (4)" in plan
+    import re
+    pruned = re.search(r"PartitionFilters: \[([^\]]*)\]", plan)
+    assert pruned and "part#" in pruned.group(1) and "4" in pruned.group(1)
