@@ -120,3 +120,13 @@ def test_customer_history_ranges(spark, tables):
     assert have == want
     for r in got:
         assert r.cst_id == ids[(r.cst_key.rstrip(" ").upper(), r.valid_from)]
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", ["product_history_scd2", "customer_history_scd2"])
+def test_histories_match_sql(spark, tables, name):
+    from strata.plans.expected import expected_sql
+    from tests.conftest import duck_for, duck_rows
+    folder = data_dir(tables)
+    got = rows_of(getattr(history, name)(spark, folder))
+    assert_same_rows(got, duck_rows(duck_for(folder), expected_sql(name)), name)
