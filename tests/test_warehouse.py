@@ -80,3 +80,10 @@ def test_managed_tables_are_never_replaced(spark, scratch_dir):
     wh.full_refresh(spark.range(3), "guarded", "mine")
     wh.full_refresh(spark.range(4), "guarded", "mine")
     assert spark.table("guarded.mine").count() == 4
+
+
+def test_command_line_refresh(spark, scratch_dir, capsys):
+    from strata.__main__ import main
+    main(["--raw", data_dir("sf0.001"), "--root", scratch_dir, "--as-of", "2025-01-01"])
+    lines = capsys.readouterr().out.strip().splitlines()
+    assert len(lines) == 10 and lines[0].startswith("gold.dim_customer\t")
