@@ -63,3 +63,22 @@ def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
     s = small.withColumn("__s", F.explode(copies))
     joined = b.join(s, (b[big_key] == s[small_key]) & (b["__salt"] == s["__s"]), how)
     return joined.drop("__salt", "__s")
+
+
+def enrich_left(df: DataFrame, lookups: list, fold_keys: bool = True) -> DataFrame:
+    """Chained LEFT JOINs: ``lookups`` holds (lookup, left_key, right_key,
+    columns) tuples; each lookup's ``columns`` are added, NULL where nothing
+    matches, and a key matching several lookup rows repeats the row.  With
+    ``fold_keys`` string keys compare ignoring case and trailing spaces; NULL
+    keys never match."""
+    from strata.functions.text import fold
+
+    out = df
+    for i, (lookup, left_key, right_key, columns) in enumerate(lookups):
+        lk = fold(left_key) if fold_keys else F.col(left_key)
+        rk = fold(right_key) if fold_keys else F.col(right_key)
+        right = lookup.select(rk.alias(f"__rk{i}"), *columns)
+        out = out.withColumn(f"__lk{i}", lk)
+        out = out.join(right, out[f"__lk{i}"] == right[f"__rk{i}"], "left").drop(
+            f"__lk{i}", f"__rk{i}")
+    return out

@@ -181,3 +181,12 @@ def test_int_dates_match_calendar(spark):
     for v in values:
         want = _python_int_date(v)
         assert got[v] == (None if want == "bad" else want), v
+
+
+def test_enrich_left_fans_out_and_keeps_unmatched(spark):
+    from strata.operators.joins import enrich_left
+    base = spark.createDataFrame([("K1",), ("k1 ",), ("K2",), (None,)], "key string")
+    extra = spark.createDataFrame([("K1", "a"), ("K1", "b"), (None, "z")], "k string, v string")
+    out = sorted(map(tuple, enrich_left(base, [(extra, "key", "k", ["v"])]).collect()), key=repr)
+    assert out == sorted([("K1", "a"), ("K1", "b"), ("k1 ", "a"), ("k1 ", "b"), ("K2", None),
+                          (None, None)], key=repr)
