@@ -1,4 +1,4 @@
-"""Join helpers: broadcasting only sides whose size has been checked."""
+"""Join helpers: size-checked broadcasts, hot-key detection and salting, chained lookups."""
 
 from __future__ import annotations
 
