@@ -74,7 +74,8 @@ def fit_centroids(docs: DataFrame, fit_rows: int = FIT_ROWS, k: int = CENTROIDS)
     usable = docs.select("doc_id", "text", "lang").filter("text is not null and lang is not null")
     idf = inverse_document_frequency(usable)
     sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-    sample = usable.join(sizes, "lang").filter(draw(fit_rows, F.col("n"), "doc_id", "text"))
+    # One row for each language goes to the texts, so the texts stay where they are.
+    sample = usable.join(F.broadcast(sizes), "lang").filter(draw(fit_rows, F.col("n"), "doc_id", "text"))
 
     def centres(rows: pd.DataFrame) -> pd.DataFrame:
         points = tfidf(rows.sort_values(["doc_id", "text"])["text"].tolist(), idf)

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.text import draw, read_documents, remainder
+from strata.session import materialize
 
 #: The lexicon and the model are learned from about so many labelled documents.
 FIT_ROWS = 20_000
@@ -54,10 +55,20 @@ class Lexicon:
                 node = node.setdefault(c, {})
             node["stem" if term.endswith("*") else "word"] = term
         self.known: dict[str, tuple[str, int] | None] = {}
+        # One edit leaves the first or the last half of a term as it is.
+        self.starts = {t.rstrip("*") if t.endswith("*") or not self.allowed(t) else t[:len(t) // 2] for t in terms}
+        self.ends = {t[len(t) // 2:] for t in terms if self.allowed(t)}
+        self.start_lengths = sorted({*map(len, self.starts)})
+        self.end_lengths = sorted({*map(len, self.ends)})
+
+    def possible(self, word: str) -> bool:
+        """False for words that no term can match; spares nearly all of them the walk."""
+        return (any(word[:n] in self.starts for n in self.start_lengths)
+                or any(word[-n:] in self.ends for n in self.end_lengths))
 
     def allowed(self, term: str) -> int:
         """Edits: none for stems, short words and those named ``exact``."""
-        return 0 if term.endswith("*") or len(term) < 5 or term in self.exact else 1 if len(term) < 9 else 2
+        return 0 if term.endswith("*") or len(term) < 5 or term in self.exact else 1
 
     def find(self, word: str) -> tuple[str, int] | None:
         """The term closest to ``word``, and how many edits away it is.
@@ -66,12 +77,17 @@ class Lexicon:
         ``i`` letters of the word with ``e`` edits."""
         if word in self.known:
             return self.known[word]
+        if len(self.known) >= CACHED_WORDS:
+            self.known.clear()
+        if not self.possible(word):
+            self.known[word] = None
+            return None
         letters: dict[str, int] = {}
         for i, c in enumerate(word):
             letters[c] = letters.get(c, 0) | 2 << i
         every, end = (2 << len(word)) - 1, 1 << len(word)
         best: tuple[int, str] | None = None
-        todo = [(self.root, (1, 3 & every, 7 & every))]
+        todo = [(self.root, (1, 3 & every))]
         while todo:
             node, state = todo.pop()
             for c, below in node.items():
@@ -90,8 +106,6 @@ class Lexicon:
                 if any(after):
                     todo.append((below, tuple(after)))
         found = best and (best[1], best[0])
-        if len(self.known) >= CACHED_WORDS:
-            self.known.clear()
         self.known[word] = found
         return found
 
@@ -188,10 +202,14 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, rounds: int =
     return w
 
 
-def fit_toxicity(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> tuple[dict[str, float], frozenset[str], np.ndarray]:
-    """The lexicon, its exact terms and the weights of the hits, from ``doc_id``, ``text`` and ``toxic``."""
-    usable = labelled.filter("text is not null and toxic in (0, 1)").select("doc_id", "text", "toxic")
-    sample = usable.filter(draw(fit_rows, F.lit(usable.count()), "doc_id", "text"))
+def fit_toxicity(docs: DataFrame, labels: DataFrame,
+                 fit_rows: int = FIT_ROWS) -> tuple[dict[str, float], frozenset[str], np.ndarray]:
+    """The lexicon, its exact terms and the weights of the hits, from the texts
+    of ``docs`` that ``labels`` marks; of several labels the worst counts."""
+    marks = labels.filter("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    picked = marks.filter(draw(fit_rows, F.lit(marks.count()), "doc_id"))
+    # About ``fit_rows`` pairs of numbers are broadcast.
+    sample = materialize(docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(picked), "doc_id"))
     terms, exact = learn_lexicon(sample)
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -220,17 +238,10 @@ def score_toxicity(docs: DataFrame, model: tuple[dict[str, float], frozenset[str
     return docs.select("doc_id", "text").mapInPandas(score, f"doc_id {kind}, score double")
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The training folds of ``docs`` with their label; of several labels the worst counts."""
-    marks = labels.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    train = docs.select("doc_id", "text").filter(remainder(F.col("doc_id"), 4) != 2)
-    return train.join(marks, "doc_id")
-
-
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Learns from three folds in four of the labelled documents and scores all documents."""
     docs = read_documents(spark, folder)
-    model = fit_toxicity(labelled_documents(docs, spark.read.parquet(f"{folder}/labels.parquet")))
+    model = fit_toxicity(docs.filter(remainder(F.col("doc_id"), 4) != 2), spark.read.parquet(f"{folder}/labels.parquet"))
     return score_toxicity(docs, model).select(
         "doc_id", (remainder(F.col("doc_id"), 4) == 2).alias("held_out"), "score",
         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))

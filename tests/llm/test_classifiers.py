@@ -47,7 +47,7 @@ def test_toxic_texts_are_found_even_misspelled_and_quotes_count_less(spark):
             words.insert(draw.randrange(50), draw.choice(insults))
         texts.append(" ".join(words))
     labels = spark.createDataFrame([(i, m) for i, m in enumerate(marks)], "doc_id long, toxic int")
-    model = toxicity.fit_toxicity(documents(spark, texts).join(labels, "doc_id").filter("doc_id < 300"))
+    model = toxicity.fit_toxicity(documents(spark, texts).filter("doc_id < 300"), labels)
     clean = prose(draw, SOUNDS["aa"], 20)
     extra = [clean, clean + " you blokhead " + clean, clean + " numbskul", clean + " you blockhead " + clean,
              clean + ' they said "blockhead" ' + clean, *ODD]
@@ -77,7 +77,7 @@ def test_automaton_finds_what_edit_distance_allows():
 
 
 def test_no_labels_means_nothing_is_toxic(spark):
-    model = toxicity.fit_toxicity(spark.createDataFrame([], "doc_id long, text string, toxic int"))
+    model = toxicity.fit_toxicity(documents(spark, ["text"]), spark.createDataFrame([], "doc_id long, toxic int"))
     assert toxicity.score_toxicity(documents(spark, ["text", None]), model).filter("score > 0.5001").count() == 0
 
 
