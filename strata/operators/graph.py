@@ -1,13 +1,12 @@
-"""Connected components of a bipartite graph, as iterated DataFrame joins.
-
-Left nodes carry orderable labels (their own value to begin with).  Each round
-sends every left node's label to its right neighbours (minimum per right node),
-brings the minimum back to the left nodes, then lets every label jump to its
-own label's label, which halves the remaining distance along long chains.
-Every round is checkpointed, so lineage stays short and a lost executor
-recomputes one round, not all of them.  All steps are aggregations or
-equi-joins, so a node with very many edges is combined map-side and its join
-partition can be split by adaptive execution.
+"""Connected components as iterated DataFrame joins.
+
+Every round first points each node's larger neighbours at the smallest node it
+knows, then does the same with its smaller neighbours.  Edges never become more,
+and paths shorten at both ends, so even a long chain in an unlucky order settles
+in a few rounds.  Rounds go on until nothing changes.  Every round is
+checkpointed, so a lost executor recomputes one round only.  All steps are
+aggregations or equi-joins: a node with very many edges is combined map-side and
+its join partition can be split by adaptive execution.
 """
 
 from __future__ import annotations
@@ -18,31 +17,41 @@ from pyspark.sql import functions as F
 from strata.session import materialize
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str, nodes: DataFrame | None = None,
-                         max_rounds: int = 100) -> tuple[DataFrame, DataFrame]:
+def components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """(``node``, ``label``) for every node of ``edges`` but the smallest of each
+    component, which is the label of the others.  NULL ends are left out."""
+    def state(e: DataFrame) -> tuple:
+        return tuple(e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+    links = edges.filter(F.col(a) != F.col(b)).select(
+        F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct()
+    links = materialize(links)
+    before = state(links)
+    while True:
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = materialize(large)
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = (large.join(least, "u").filter("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .unionByName(least.withColumnRenamed("m", "v")).distinct())
+        links = materialize(small)
+        after = state(links)
+        if after == before:
+            return links.select(F.col("u").alias("node"), F.col("v").alias("label"))
+        before = after
+
+
+def bipartite_components(edges: DataFrame, left: str, right: str,
+                         nodes: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Component label (the smallest left node) of every left and right node.
 
     ``edges`` holds (left, right) pairs without NULLs; ``nodes`` may add left
     nodes without edges.  Returns (left, label) and (right, label)."""
     e = materialize(edges.select(left, right).distinct())
+    hubs = e.groupBy(right).agg(F.min(left).alias("hub"))
+    found = components(e.join(hubs, right), left, "hub").withColumnRenamed("node", left)
     lefts = e.select(left) if nodes is None else e.select(left).unionByName(nodes.select(left))
-    labels = materialize(lefts.distinct().withColumn("label", F.col(left)))
-    for _ in range(max_rounds):
-        right_labels = e.join(labels, left).groupBy(right).agg(F.min("label").alias("rl"))
-        back = e.join(right_labels, right).groupBy(left).agg(F.min("rl").alias("nl"))
-        step = labels.join(back, left, "left").select(
-            left, F.least("label", F.coalesce("nl", "label")).alias("label"))
-        step = materialize(step)
-        via = step.select(F.col(left).alias("__via"), F.col("label").alias("__via_label"))
-        jump = step.join(via, step["label"] == via["__via"]).select(
-            left, F.least("label", "__via_label").alias("label"))
-        jump = materialize(jump)
-        changed = (jump.join(labels.withColumnRenamed("label", "old"), left)
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = jump
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    right_labels = e.join(labels, left).groupBy(right).agg(F.min("label").alias("label"))
-    return labels, right_labels
+    labels = lefts.distinct().join(found, left, "left").withColumn("label", F.coalesce("label", F.col(left)))
+    labels = materialize(labels.select(left, "label"))
+    return labels, hubs.join(labels.withColumnRenamed(left, "hub"), "hub").select(right, "label")
