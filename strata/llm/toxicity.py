@@ -192,13 +192,14 @@ def learn_lexicon(labelled: DataFrame, least: int = LEAST_CONTEXTS) -> tuple[dic
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, rounds: int = 30) -> np.ndarray:
-    """Newton's method; the last weight is the intercept."""
+    """Newton's method; the last weight is the intercept.  Without evidence a text is unlikely to be positive."""
     x = np.column_stack([x, np.ones(len(x))])
-    w = np.zeros(x.shape[1])
+    start = np.append(np.zeros(x.shape[1] - 1), -3.0)
+    w = start
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         curve = (x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(w))
-        w -= np.linalg.solve(curve, x.T @ (p - y) + ridge * w)
+        w = w - np.linalg.solve(curve, x.T @ (p - y) + ridge * (w - start))
     return w
 
 
