@@ -114,9 +114,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             yield from _frames(rows, ["row", "size", "first", "same"])
 
     ranges = doubtful.groupBy("row", "size").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
-    # Rows that repeat an earlier one whole share its key; one of them is enough here.
     single = long.select("row", "size", "data").join(ranges, ["row", "size"])
-    windows = materialize(single.mapInPandas(compare, "row long, size long, first long, same long").distinct())
+    windows = materialize(single.mapInPandas(compare, "row long, size long, first long, same long"))
     equal = windows.groupBy("same").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("same")
     one_by_one = windows.join(equal, "same").select("row", "size", "first", F.col("first").alias("last"))
     gone = (whole.unionByName(one_by_one).groupBy("row", "size")
