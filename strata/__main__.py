@@ -23,11 +23,11 @@ def main(argv: list[str] | None = None) -> None:
                         "spark.sql.warehouse.dir)")
     parser.add_argument("--land-feeds", action="store_true",
                         help="land the delivered feed lines into Bronze first")
-    parser.add_argument("--as-of", default="2025-01-01", help="run date stamped on Silver rows")
+    parser.add_argument("--as-of", default=None, help="run time stamped on Silver rows (default: now)")
     args = parser.parse_args(argv)
     spark = (SparkSession.builder.appName("strata")
              .config("spark.ui.enabled", "false").getOrCreate())
-    as_of = dt.datetime.fromisoformat(args.as_of)
+    as_of = dt.datetime.fromisoformat(args.as_of) if args.as_of else dt.datetime.now()
     counts = build_warehouse(spark, args.raw, root=args.root, as_of=as_of,
                              land_bronze=args.land_feeds)
     for row in counts.orderBy("layer", "table_name").collect():

@@ -65,7 +65,7 @@ def whole_word(c: str | Column, word: str) -> Column:
     a character that is not a letter, digit or underscore.
     """
     boundary = r"[\p{L}\p{N}_]"
-    pattern = f"(?i)(?<!{boundary}){re.escape(word)}(?!{boundary})"
+    pattern = f"(?iu)(?<!{boundary}){re.escape(word)}(?!{boundary})"
     return F.coalesce(col_of(c).rlike(pattern), F.lit(False))
 
 

@@ -144,7 +144,7 @@ class _DyingWarehouse(Warehouse):
     def full_refresh(self, df: DataFrame, layer: str, table: str) -> None:
         dies = F.when(F.spark_partition_id() == 1, F.raise_error(F.lit("run stopped")))
         (df.repartition(2).filter(dies.otherwise(F.lit(True)))
-         .write.mode("overwrite").parquet(self.path(layer, table)))
+         .write.parquet(self._new(layer, table)))
 
 
 def rerun_after_stop(spark: SparkSession, folder: str, root: str | None = None,

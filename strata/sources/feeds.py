@@ -52,10 +52,11 @@ def read_feed_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 
 def feed_table(file_name: Column) -> Column:
-    """Target Bronze table of a delivery file, from its name prefix."""
+    """Target Bronze table of a delivery file, from how its name begins in any
+    case (``prd_info.csv``, ``PRD_INFO_001.csv``); NULL for an unknown name."""
     out = None
     for prefix, table in FEED_TABLES.items():
-        cond = file_name.startswith(prefix + "_")
+        cond = F.lower(file_name).rlike(f"^{prefix}[_.]")
         out = F.when(cond, table) if out is None else out.when(cond, table)
     return out
 
@@ -95,18 +96,18 @@ def reject_reason(schema: T.StructType, width: int = BRONZE_WIDTH) -> Column:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every line of a known feed with its target table, its fields and, for
-    data lines that do not load, the reason; one projection for all tables."""
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    """Every line with its target table, its fields and, for data lines that do
+    not load, the reason; one projection for all tables.  All lines of a file of
+    no known feed are rejected as 'unknown_file'."""
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     tagged = (lines.select("file_name", "line_no", text.alias("line"),
                            feed_table(F.col("file_name")).alias("table_name"))
-              .filter(F.col("table_name").isNotNull())
               .withColumn("fields", F.split("line", ",", -1)))
     reason = None
     for table in BRONZE:
         cond = F.col("table_name") == table
         reason = F.when(cond, _reason(table)) if reason is None else reason.when(cond, _reason(table))
-    reason = F.when(F.col("line_no") > 1, reason)
+    reason = F.when(F.col("table_name").isNull(), "unknown_file").when(F.col("line_no") > 1, reason)
     return tagged.withColumn("reason", reason)
 
 
@@ -127,7 +128,7 @@ def load_delimited(spark: SparkSession, paths: str | list[str], schema: T.Struct
     reason.  With ``max_errors``, reading the rows fails when a file has more
     rejected lines than that."""
     lines = read_feed_files(spark, paths)
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     parsed = (lines.filter(F.col("line_no") >= first_row)
               .select("file_name", "line_no", text.alias("line"))
               .withColumn("fields", F.split("line", "\\Q" + sep + "\\E", -1))

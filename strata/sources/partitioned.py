@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +27,13 @@ class PartitionedTable:
         self.columns = columns
 
     def _stored(self) -> DataFrame | None:
+        """The table, or None where nothing was ever written; any other failure to read is raised."""
         try:
             return self.spark.read.parquet(self.path)
-        except Exception:
-            return None
+        except AnalysisException as e:
+            if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
+            raise
 
     def read(self) -> DataFrame:
         stored = self._stored()

@@ -1,13 +1,18 @@
 """Warehouse layers on storage, registered in the session catalog.
 
-Each table of a layer is a Parquet folder ``<root>/<layer>/<table>``, exposed
-as the external catalog table ``<layer>.<table>``.  A refresh overwrites the
-folder, so running a job again replaces what an earlier or interrupted run left
-rather than adding to it.
+Each table of a layer has a folder ``<root>/<layer>/<table>``, in which every
+refresh writes a Parquet folder of its own.  The newest finished one is the table,
+exposed as the external catalog table ``<layer>.<table>``.  So runs at the same
+time do not disturb each other, readers keep the complete old table until the new
+one is finished, and an interrupted run changes nothing.  Earlier folders stay
+until the warehouse's owner removes them.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,21 +52,42 @@ class Warehouse:
             kind = self.spark.catalog.getTable(f"{layer}.{table}").tableType
             if kind != "EXTERNAL":
                 raise RuntimeError(f"{layer}.{table} exists as a {kind} table; not replacing it")
-            self.spark.sql(f"DROP TABLE {name}")
-        self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{self.path(layer, table)}'")
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{self.current(layer, table)}'")
+            self.spark.catalog.refreshTable(f"{layer}.{table}")
+        else:
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{self.current(layer, table)}'")
+
+    def finished(self, layer: str, table: str) -> list[str]:
+        """The table's finished folders, oldest first."""
+        jvm = self.spark._jvm
+        top = jvm.org.apache.hadoop.fs.Path(self.path(layer, table))
+        fs = top.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+        done = jvm.org.apache.hadoop.fs.Path(f"{self.path(layer, table)}/*/_SUCCESS")
+        return sorted(str(f.getPath().getParent().toString()) for f in fs.globStatus(done) or [])
+
+    def current(self, layer: str, table: str) -> str:
+        """The folder that holds the table now."""
+        found = self.finished(layer, table)
+        if not found:
+            raise FileNotFoundError(self.path(layer, table))
+        return found[-1]
+
+    def _new(self, layer: str, table: str) -> str:
+        return f"{self.path(layer, table)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
     def full_refresh(self, df: DataFrame, layer: str, table: str) -> None:
         """Replaces the table's contents with ``df``."""
-        df.write.mode("overwrite").parquet(self.path(layer, table))
+        df.write.parquet(self._new(layer, table))
         self._register(layer, table)
 
     def append_rows(self, df: DataFrame, layer: str, table: str) -> None:
         """Adds ``df``'s rows to the table (creating it when missing)."""
-        df.write.mode("append").parquet(self.path(layer, table))
+        found = self.finished(layer, table)
+        df.write.mode("append").parquet(found[-1] if found else self._new(layer, table))
         self._register(layer, table)
 
     def scan(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, table))
+        return self.spark.read.parquet(self.current(layer, table))
 
     def publish_view(self, df: DataFrame, layer: str, name: str) -> str:
         """Publishes a lazy result as the temporary view ``<layer>_<name>``."""

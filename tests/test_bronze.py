@@ -165,3 +165,13 @@ def test_conform_schema_orders_casts_and_checks(spark):
     assert conform_schema(df, schema).collect()[0] == (("abc", 7, None))
     with pytest.raises(Exception, match="too long"):
         conform_schema(df, schema, {"a": 2}, "t").collect()
+
+
+def test_file_names_in_any_case_unknown_files_and_line_ends(spark):
+    from strata.sources.feeds import parse_lines
+
+    rows = [("prd_info.csv", 1, "h"), ("PX_CAT_G1V2.csv", 2, "A,b,c,Yes\r\r"), ("other.csv", 1, "x")]
+    got = {r.file_name: r for r in parse_lines(spark.createDataFrame(rows, "file_name string, line_no long, line string")).collect()}
+    assert got["prd_info.csv"].table_name == "crm_prd_info"
+    assert got["PX_CAT_G1V2.csv"].table_name == "erp_px_cat_g1v2" and got["PX_CAT_G1V2.csv"].line == "A,b,c,Yes\r"
+    assert got["other.csv"].reason == "unknown_file"

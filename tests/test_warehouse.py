@@ -87,3 +87,37 @@ def test_command_line_refresh(spark, scratch_dir, capsys):
     main(["--raw", data_dir("sf0.001"), "--root", scratch_dir, "--as-of", "2025-01-01"])
     lines = capsys.readouterr().out.strip().splitlines()
     assert len(lines) == 10 and lines[0].startswith("gold.dim_customer\t")
+
+
+def test_runs_at_once_and_readers_do_not_disturb_each_other(spark, scratch_dir):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark.sql import functions as F
+
+    from strata.sources.sinks import Warehouse
+
+    wh = Warehouse(spark, scratch_dir, register=False)
+    wh.full_refresh(spark.range(1000), "silver", "t")
+    old = wh.scan("silver", "t")
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda n: wh.full_refresh(spark.range(n), "silver", "t"), (10, 20, 30, 40)))
+    assert old.count() == 1000 and wh.scan("silver", "t").count() in (10, 20, 30, 40)
+    failing = spark.range(5).select(F.raise_error(F.lit("stop")).cast("long").alias("id"))
+    before = wh.scan("silver", "t").count()
+    try:
+        wh.full_refresh(failing, "silver", "t")
+    except Exception:
+        pass
+    assert wh.scan("silver", "t").count() == before
+
+
+def test_only_a_missing_table_counts_as_empty(spark, scratch_dir):
+    import pytest
+
+    from strata.sources.partitioned import PartitionedTable
+
+    assert PartitionedTable(spark, f"{scratch_dir}/none", ["id"])._stored() is None
+    with open(f"{scratch_dir}/part-0.parquet", "w") as f:
+        f.write("broken on purpose for this test")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        PartitionedTable(spark, scratch_dir, ["id"]).merge(spark.range(3).selectExpr("id", "0 part"), lambda rows: rows)
