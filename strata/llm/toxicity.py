@@ -195,7 +195,7 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, rounds: int =
     """Newton's method; the last weight is the intercept.  Without evidence a text is unlikely to be positive."""
     x = np.column_stack([x, np.ones(len(x))])
     start = np.append(np.zeros(x.shape[1] - 1), -3.0)
-    w = start
+    w = np.zeros(len(start))
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         curve = (x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(w))
