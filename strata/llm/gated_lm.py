@@ -1,6 +1,8 @@
 """A gated recurrent language model that scores whole documents.
 
-The network is a small GRU in numpy.  Its output is factored: it predicts the
+The network is a small gated recurrent one in numpy.  Gates and candidates depend
+on the word alone, so the state is a linear recurrence and many positions are
+worked on at once.  Its output is factored: it predicts the
 class of the next word, and a word's share of its class follows from the counts
 of the whole corpus.  Classes group words that keep the same company; all words
 outside the vocabulary form one more class, whose members are looked up by a join.
@@ -12,7 +14,7 @@ Scoring carries the state from window to window through a whole document.
 
 from __future__ import annotations
 
-import re
+import math
 from collections import Counter
 from collections.abc import Iterator
 
@@ -22,27 +24,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.language_id import cluster
-from strata.llm.text import FOLD_BYTES, WORD, draw, read_documents, remainder
+from strata.llm.text import draw, read_documents, remainder
 from strata.session import materialize
 
 #: Words the network knows one by one, and how many classes they form.
 VOCABULARY, CLASSES = 50_000, 62
-UNITS, WINDOW, STREAMS = 16, 24, 256
+UNITS, WINDOW = 16, 24
+#: Positions that are worked on at once.
+STEP = 8 * 1024
 #: Classes are formed by the company words keep in about so many documents.
 CLASS_ROWS = 5_000
 PASSES = 2
-END = "\n"
-_WORDS = re.compile(WORD)
+END = b"\n"
 
 
-def tokens(text: str | None) -> list[str]:
-    return [*_WORDS.findall((text or "").translate(FOLD_BYTES)), END]
+def tokens(text: str | None) -> list[bytes]:
+    """The words in UTF-8, then an end.  On bytes, ``lower`` changes A-Z alone and
+    ``split`` parts at the space and the ASCII line and tab controls alone."""
+    return [*(text or "").encode().lower().split(), END]
 
 
 def count_words(docs: DataFrame) -> DataFrame:
     """(``word``, ``c``) over all texts of ``docs``."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter[str] = Counter()
+        seen: Counter[bytes] = Counter()
 
         def held() -> Iterator[pd.DataFrame]:
             words = list(seen)
@@ -58,120 +63,127 @@ def count_words(docs: DataFrame) -> DataFrame:
                     yield from held()
         yield from held()
 
-    return docs.select("text").mapInPandas(count, "word string, c long").groupBy("word").agg(F.sum("c").alias("c"))
+    return docs.select("text").mapInPandas(count, "word binary, c long").groupBy("word").agg(F.sum("c").alias("c"))
+
+
+def carry(keep: np.ndarray, new: np.ndarray, h: np.ndarray) -> np.ndarray:
+    """All states of ``h = keep[t] * h + new[t]``.
+
+    Windows are run through side by side, each from nothing; then each gets the
+    share of the state that the one before it ends with."""
+    n = len(new)
+    if n <= WINDOW:
+        states = np.empty_like(new)
+        for t in range(n):
+            states[t] = h = keep[t] * h + new[t]
+        return states
+    keep, new = _windows(keep), _windows(new)
+    for t in range(1, WINDOW):
+        new[t] += keep[t] * new[t - 1]
+        keep[t] *= keep[t - 1]
+    ends = carry(keep[-1], new[-1], h)
+    new += keep * np.concatenate([h[None], ends[:-1]])
+    return _in_order(new, n)
+
+
+def _windows(x: np.ndarray) -> np.ndarray:
+    """(step, window, unit) from (position, unit); the last window is filled up with zeros."""
+    filled = np.zeros((-(-len(x) // WINDOW) * WINDOW, x.shape[1]), x.dtype)
+    filled[:len(x)] = x
+    return np.ascontiguousarray(filled.reshape(-1, WINDOW, x.shape[1]).transpose(1, 0, 2))
+
+
+def _in_order(x: np.ndarray, n: int) -> np.ndarray:
+    return x.transpose(1, 0, 2).reshape(-1, x.shape[2])[:n]
 
 
 class Network:
-    """``w`` holds all weights in one vector: inputs, gates, candidates, outputs."""
+    """``w`` holds all weights in one vector: each input's gates and candidates, then the output.
+
+    The last input is the start of a document, which lets nothing of the state through."""
 
     def __init__(self, inputs: int, classes: int, w: np.ndarray | None = None, prior: np.ndarray | None = None):
-        h = UNITS
-        self.shapes = [(inputs, 3 * h), (h, 2 * h), (h, h), (h, classes), (classes,)]
-        ends = np.cumsum([int(np.prod(s)) for s in self.shapes])
+        self.shapes = [(inputs, 2 * UNITS), (UNITS, classes), (classes,)]
         if w is None:
-            w = np.random.default_rng(11).normal(0, 0.1, ends[-1]).astype(np.float32)
-            w[ends[-2]:] = np.log(prior)
+            w = np.random.default_rng(11).normal(0, 0.1, sum(map(math.prod, self.shapes))).astype(np.float32)
+            x, _, b = self.split(w)
+            # Units start with memories of different lengths.
+            x[:, :UNITS] += np.linspace(-3, 3, UNITS)
+            b[:] = np.log(prior)
         self.w = w
-        self.x, self.u, self.v, self.o, self.b = self.split(w)
+        self.x, self.o, self.b = self.split(w)
 
     def split(self, w: np.ndarray) -> list[np.ndarray]:
-        parts, at = [], 0
-        for s in self.shapes:
-            parts.append(w[at:at + int(np.prod(s))].reshape(s))
-            at += int(np.prod(s))
-        return parts
-
-    def step(self, h: np.ndarray, word: np.ndarray) -> tuple:
-        """The next state after reading ``word``, and what backpropagation needs."""
-        x = self.x[word]
-        gates = 0.5 + 0.5 * np.tanh(0.5 * (x[:, :2 * UNITS] + h @ self.u))
-        z, r = gates[:, :UNITS], gates[:, UNITS:]
-        c = np.tanh(x[:, 2 * UNITS:] + (r * h) @ self.v)
-        return h + z * (c - h), (h, word, z, r, c)
-
-    def classes(self, h: np.ndarray) -> np.ndarray:
-        """Natural log of each class's probability."""
-        s = h @ self.o + self.b
-        s -= s.max(1, keepdims=True)
-        return s - np.log(np.exp(s).sum(1, keepdims=True))
-
-    def gradient(self, h: np.ndarray, read: np.ndarray, want: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Of the loss over one window (rows: steps; -1 in ``want``: nothing to predict), and the last state."""
+        ends = np.cumsum([math.prod(s) for s in self.shapes])
+        return [part.reshape(s) for part, s in zip(np.split(w, ends[:-1]), self.shapes)]
+
+    def read(self, h: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Gates, candidates and the states after each of ``words``."""
+        x = self.x[words]
+        gates, candidates = 0.5 + 0.5 * np.tanh(0.5 * x[:, :UNITS]), x[:, UNITS:]
+        gates[words == len(self.x) - 1] = 1
+        return gates, candidates, carry(1 - gates, gates * candidates, h)
+
+    def classes(self, states: np.ndarray) -> np.ndarray:
+        """(class, position): natural log of each class's probability."""
+        s = self.o.T @ states.T + self.b[:, None]
+        s -= s.max(0)
+        s -= np.log(np.exp(s).sum(0))
+        return s
+
+    def gradient(self, h: np.ndarray, words: np.ndarray, goals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of the mean loss, by backpropagation that ends at the windows' borders; and the last state."""
         g = np.zeros_like(self.w)
-        gx, gu, gv, go, gb = self.split(g)
-        kept = []
-        for word, goal in zip(read, want):
-            log = self.classes(h)
-            err = np.exp(log)
-            err[np.arange(len(goal)), goal] -= 1
-            err[goal < 0] = 0
-            state = h
-            h, more = self.step(h, word)
-            kept.append((state, err, more))
-        back = np.zeros_like(h)
-        for state, err, (before, word, z, r, c) in reversed(kept):
-            dc = back * z * (1 - c * c)
-            drh = dc @ self.v.T
-            dz = back * (c - before) * z * (1 - z)
-            dr = drh * before * r * (1 - r)
-            dg = np.concatenate([dz, dr], 1)
-            gv += (r * before).T @ dc
-            gu += before.T @ dg
-            np.add.at(gx, word, np.concatenate([dg, dc], 1))
-            go += state.T @ err
-            gb += err.sum(0)
-            back = back * (1 - z) + drh * r + dg @ self.u.T + err @ self.o.T
-        return g / max(1, int((want >= 0).sum())), h
-
-
-def train(net: Network, texts: list[tuple[np.ndarray, np.ndarray]], rate: float = 0.01) -> None:
-    """One pass of truncated backpropagation over (inputs, classes) of documents."""
-    first, second, steps = np.zeros_like(net.w), np.zeros_like(net.w), 0
-    texts = sorted(texts, key=lambda t: -len(t[0]))
-    # Few texts make small groups, so that there are enough steps.
-    streams = min(STREAMS, max(8, len(texts) // 16))
-    for at in np.random.default_rng(5).permutation(np.arange(0, len(texts), streams)):
-        group = texts[at:at + streams]
-        lengths = np.array([len(t[0]) for t in group])
-        h = np.zeros((len(group), UNITS), np.float32)
-        for t in range(0, lengths[0], WINDOW):
-            n = int((lengths > t).sum())
-            size = min(WINDOW, lengths[0] - t)
-            read, want = np.zeros((size, n), np.int64), np.full((size, n), -1)
-            for i, (inputs, goals) in enumerate(group[:n]):
-                some = goals[t:t + size]
-                want[:len(some), i], read[:len(some), i] = some, inputs[t:t + size]
-            g, h = net.gradient(h[:n], read, want)
-            steps += 1
-            first += 0.1 * (g - first)
-            second += 0.01 * (g * g - second)
-            net.w -= rate * (first / (1 - 0.9 ** steps)) / (np.sqrt(second / (1 - 0.99 ** steps)) + 1e-6)
-
-
-def score(net: Network, texts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """Natural log probability of the classes of each document."""
-    total = np.zeros(len(texts))
-    order = sorted(range(len(texts)), key=lambda i: -len(texts[i][0]))
-    lengths = np.array([len(texts[i][0]) for i in order])
-    h = np.zeros((len(texts), UNITS), np.float32)
-    for t in range(0, int(lengths[0]) if len(lengths) else 0, WINDOW):
-        n = int((lengths > t).sum())
-        size = min(WINDOW, int(lengths[0]) - t)
-        read, want = np.zeros((size, n), np.int64), np.full((size, n), -1)
-        for i in range(n):
-            inputs, goals = texts[order[i]]
-            some = goals[t:t + size]
-            want[:len(some), i], read[:len(some), i] = some, inputs[t:t + size]
-        h = h[:n]
-        sums = np.zeros(n)
-        for word, goal in zip(read, want):
-            sums += np.where(goal >= 0, net.classes(h)[np.arange(n), goal], 0)
-            h = net.step(h, word)[0]
-        total[order[:n]] += sums
-    return total
-
-
-def _classes(docs: DataFrame, total: int, known: dict[str, int]) -> np.ndarray:
+        gx, go, gb = self.split(g)
+        gates, candidates, states = self.read(h, words)
+        err = np.exp(self.classes(states))
+        err[goals, np.arange(len(goals))] -= 1
+        err /= len(goals)
+        go += (err @ states).T
+        gb += err.sum(1)
+        back, keep = _windows((self.o @ err).T), _windows(1 - gates)
+        for t in range(WINDOW - 2, -1, -1):
+            back[t] += keep[t + 1] * back[t + 1]
+        back = _in_order(back, len(words))
+        before = np.concatenate([h[None], states[:-1]])
+        each = np.concatenate([back * (candidates - before) * gates * (1 - gates), back * gates], 1)
+        order = np.argsort(words, kind="stable")
+        first = np.flatnonzero(np.diff(words[order], prepend=-1))
+        gx[words[order[first]]] = np.add.reduceat(each[order], first)
+        return g, states[-1]
+
+
+class Trainer:
+    """Adam over one stream of documents; the state goes on from step to step."""
+
+    def __init__(self, net: Network, rate: float = 0.01):
+        self.net, self.rate, self.steps = net, rate, 0
+        self.first, self.second = np.zeros_like(net.w), np.zeros_like(net.w)
+        self.h = np.zeros(UNITS, net.w.dtype)
+
+    def learn(self, words: np.ndarray, goals: np.ndarray) -> None:
+        # Little text is cut into shorter pieces, so that there are enough steps.
+        size = min(STEP, max(10 * WINDOW, len(words) // 64))
+        for at in range(0, len(words), size):
+            g, self.h = self.net.gradient(self.h, words[at:at + size], goals[at:at + size])
+            self.steps += 1
+            self.first += 0.1 * (g - self.first)
+            self.second += 0.01 * (g * g - self.second)
+            self.net.w -= self.rate * (self.first / (1 - 0.9 ** self.steps)) / (
+                np.sqrt(self.second / (1 - 0.99 ** self.steps)) + 1e-6)
+
+
+def score(net: Network, words: np.ndarray, goals: np.ndarray) -> np.ndarray:
+    """Natural log probability of each goal; the state is carried through all of them."""
+    h, found = np.zeros(UNITS, net.w.dtype), np.empty(len(words))
+    for at in range(0, len(words), STEP):
+        states = net.read(h, words[at:at + STEP])[2]
+        found[at:at + STEP] = net.classes(states)[goals[at:at + STEP], np.arange(len(states))]
+        h = states[-1]
+    return found
+
+
+def _classes(docs: DataFrame, total: int, known: dict[bytes, int]) -> np.ndarray:
     """The class of each known word, by the frequent words that stand next to it."""
     near = 64
     shared = docs.sparkSession.sparkContext.broadcast(known)
@@ -209,7 +221,7 @@ def score_documents(train_docs: DataFrame, docs: DataFrame) -> DataFrame:
     counts = materialize(count_words(train_docs))
     n_train, n_words = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
     top = counts.orderBy(F.desc("c"), "word").limit(VOCABULARY).collect()
-    known = {r.word: i for i, r in enumerate(top)}
+    known = {bytes(r.word): i for i, r in enumerate(top)}
     c = np.array([r.c for r in top], float)
     total = train_docs.count()
     group = _classes(train_docs, total, known)
@@ -225,27 +237,35 @@ def score_documents(train_docs: DataFrame, docs: DataFrame) -> DataFrame:
     frequent = min(2000, len(known))
     inputs = np.where(np.arange(len(known)) < frequent, np.arange(len(known)), frequent + group)
     inputs, goals = np.append(inputs, frequent + rare), np.append(group, rare)
-    shape = (frequent + rare + 1, rare + 1)
+    start = frequent + rare + 1
+    shape = (start + 1, rare + 1)
     weights = Network(*shape, prior=mass / mass.sum()).w
     shared = spark.sparkContext.broadcast((known, inputs, goals, share, base))
 
-    def indexed(texts: pd.Series) -> list[np.ndarray]:
+    def indexed(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The known words of all texts, one after the other (others: -1), what
+        the network reads before each, and where the texts begin."""
         get = shared.value[0].get
-        return [np.array([get(w, -1) for w in tokens(t)], np.int64) for t in texts]
+        ids = [np.array([get(w, -1) for w in text], np.int64) for text in texts]
+        begin = np.cumsum([0, *map(len, ids)])[:-1]
+        ids = np.concatenate(ids)
+        read = np.roll(shared.value[1][ids], 1)
+        read[begin] = start
+        return ids, read, begin
 
     for turn in range(PASSES):
-        start = spark.sparkContext.broadcast(weights)
+        so_far = spark.sparkContext.broadcast(weights)
 
         def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            _, inputs, goals, _, _ = shared.value
-            net, n = Network(*shape, w=start.value.copy()), 0
+            trainer, n = Trainer(Network(*shape, w=so_far.value.copy())), 0
             for batch in batches:
-                for at in range(0, len(batch), 4096):
-                    ids = indexed(batch["text"].iloc[at:at + 4096])
-                    train(net, [(inputs[i], goals[i]) for i in ids])
-                    n += sum(map(len, ids))
+                for at in range(0, len(batch), 2048):
+                    ids, read, _ = indexed([tokens(t) for t in batch["text"].iloc[at:at + 2048]])
+                    trainer.learn(read, shared.value[2][ids])
+                    n += len(ids)
             if n:
-                yield pd.DataFrame({"at": np.arange(len(net.w)), "w": net.w.astype(float) * n, "n": n})
+                w = trainer.net.w.astype(float)
+                yield pd.DataFrame({"at": np.arange(len(w)), "w": w * n, "n": n})
 
         part = train_docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(PASSES)) == turn).select("text")
         mean = part.mapInPandas(learn, "at int, w double, n long").groupBy("at").agg((F.sum("w") / F.sum("n")).alias("w"))
@@ -255,23 +275,24 @@ def score_documents(train_docs: DataFrame, docs: DataFrame) -> DataFrame:
     final = spark.sparkContext.broadcast(weights)
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, inputs, goals, share, base = shared.value
+        known, _, goals, share, base = shared.value
         net = Network(*shape, w=final.value)
         share, base = np.append(share, 0.0), np.append(base, 0.0)
         for batch in batches:
             for at in range(0, len(batch), 2048):
                 some = batch.iloc[at:at + 2048]
-                ids = indexed(some["text"])
-                found = score(net, [(inputs[i], goals[i]) for i in ids]) / np.log(10)
+                texts = [tokens(t) for t in some["text"]]
+                ids, read, begin = indexed(texts)
+                found = score(net, read, goals[ids]) / np.log(10) + share[ids]
                 yield pd.DataFrame({
-                    "doc_id": some["doc_id"].array, "n_tokens": [len(i) for i in ids],
-                    "in_vocabulary": [int((i >= 0).sum()) for i in ids], "base": [float(base[i].sum()) for i in ids],
-                    "model": found + [float(share[i].sum()) for i in ids],
-                    "others": [[w for w in tokens(t) if w not in known] for t in some["text"]]})
+                    "doc_id": some["doc_id"].array, "n_tokens": np.diff(begin, append=len(ids)),
+                    "in_vocabulary": np.add.reduceat((ids >= 0).astype(np.int64), begin),
+                    "base": np.add.reduceat(base[ids], begin), "model": np.add.reduceat(found, begin),
+                    "others": [[w for w in text if w not in known] for text in texts]})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = docs.select("doc_id", "text").mapInPandas(
-        measure, f"doc_id {kind}, n_tokens long, in_vocabulary long, base double, model double, others array<string>")
+        measure, f"doc_id {kind}, n_tokens long, in_vocabulary long, base double, model double, others array<binary>")
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
     seen = F.coalesce("c", F.lit(0))
     others = (scored.select("row", F.explode("others").alias("word")).join(counts, "word", "left").groupBy("row").agg(

@@ -21,9 +21,6 @@ def fold_case(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-FOLD_BYTES = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-
-
 def remainder(doc_id: Column, parts: int) -> Column:
     """Which of ``parts`` folds a document belongs to, by the CRC-32 of its id as text.
     A NULL id is in fold 0."""

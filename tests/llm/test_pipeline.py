@@ -12,15 +12,12 @@ from tests.llm.rows import SCHEMA, documents
 def test_gradient_matches_differences():
     draw = np.random.default_rng(1)
     net = gated_lm.Network(5, 3, w=draw.normal(0, 0.3, gated_lm.Network(5, 3, prior=np.ones(3) / 3).w.size))
-    read, want = draw.integers(0, 5, (4, 6)), draw.integers(0, 3, (4, 6))
-    h = draw.normal(0, 0.5, (6, gated_lm.UNITS))
+    read, want = draw.integers(0, 5, gated_lm.WINDOW), draw.integers(0, 3, gated_lm.WINDOW)
+    h = draw.normal(0, 0.5, gated_lm.UNITS)
 
     def loss(w):
-        n, state, total = gated_lm.Network(5, 3, w=w), h, 0.0
-        for word, goal in zip(read, want):
-            total -= n.classes(state)[np.arange(6), goal].sum()
-            state = n.step(state, word)[0]
-        return total / 24
+        n = gated_lm.Network(5, 3, w=w)
+        return -n.classes(n.read(h, read)[2])[want, np.arange(len(want))].mean()
 
     g, _ = net.gradient(h, read, want)
     for i in draw.choice(net.w.size, 40):
@@ -29,6 +26,16 @@ def test_gradient_matches_differences():
         assert abs((loss(net.w + d) - loss(net.w - d)) / 2e-5 - g[i]) < 1e-6
 
 
+def test_state_is_carried_from_window_to_window():
+    draw = np.random.default_rng(2)
+    for n in (1, 24, 25, 700, 1500):
+        keep, new, h = draw.random((n, 3)), draw.normal(size=(n, 3)), draw.normal(size=3)
+        states, want = gated_lm.carry(keep, new, h), h
+        for t in range(n):
+            want = keep[t] * want + new[t]
+            assert np.allclose(states[t], want)
+
+
 def test_scores_match_counts_and_beat_them_on_unseen_texts(spark):
     draw = random.Random(1)
     words = [[f"{p}{i}" for i in range(40)] for p in "ab"]  # two made-up languages
