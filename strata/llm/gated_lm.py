@@ -16,10 +16,12 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -147,9 +149,8 @@ class Network:
         back = _in_order(back, len(words))
         before = np.concatenate([h[None], states[:-1]])
         each = np.concatenate([back * (candidates - before) * gates * (1 - gates), back * gates], 1)
-        order = np.argsort(words, kind="stable")
-        first = np.flatnonzero(np.diff(words[order], prepend=-1))
-        gx[words[order[first]]] = np.add.reduceat(each[order], first)
+        for unit, errors in enumerate(np.ascontiguousarray(each.T)):
+            gx[:, unit] = np.bincount(words, errors, len(gx))
         return g, states[-1]
 
 
@@ -210,6 +211,17 @@ def _classes(docs: DataFrame, total: int, known: dict[bytes, int]) -> np.ndarray
     return np.where(seen, (company @ centres.T).argmax(1), len(centres))
 
 
+def _summed(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row with the sums of all weights ``w`` and counts ``n``, or none."""
+    w, n = 0.0, 0
+    for batch in batches:
+        for part in batch["w"]:
+            w = w + np.frombuffer(part)
+        n += int(batch["n"].sum())
+    if n:
+        yield pd.DataFrame({"w": [w.tobytes()], "n": [n]})
+
+
 def score_documents(train_docs: DataFrame, docs: DataFrame) -> DataFrame:
     """Learns from ``train_docs`` and returns for every row of ``docs``:
     ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (those that occur
@@ -242,16 +254,17 @@ def score_documents(train_docs: DataFrame, docs: DataFrame) -> DataFrame:
     weights = Network(*shape, prior=mass / mass.sum()).w
     shared = spark.sparkContext.broadcast((known, inputs, goals, share, base))
 
-    def indexed(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The known words of all texts, one after the other (others: -1), what
-        the network reads before each, and where the texts begin."""
-        get = shared.value[0].get
-        ids = [np.array([get(w, -1) for w in text], np.int64) for text in texts]
-        begin = np.cumsum([0, *map(len, ids)])[:-1]
-        ids = np.concatenate(ids)
+    def indexed(texts: Iterable[str | None]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+        """The words of all texts, one after the other, their numbers (unknown
+        ones: -1), what the network reads before each, and where the texts begin."""
+        words, begin = [], []
+        for text in texts:
+            begin.append(len(words))
+            words += tokens(text)
+        ids = np.fromiter(map(shared.value[0].get, words, repeat(-1)), np.int64, len(words))
         read = np.roll(shared.value[1][ids], 1)
         read[begin] = start
-        return ids, read, begin
+        return words, ids, read, np.array(begin)
 
     for turn in range(PASSES):
         so_far = spark.sparkContext.broadcast(weights)
@@ -260,42 +273,43 @@ def score_documents(train_docs: DataFrame, docs: DataFrame) -> DataFrame:
             trainer, n = Trainer(Network(*shape, w=so_far.value.copy())), 0
             for batch in batches:
                 for at in range(0, len(batch), 2048):
-                    ids, read, _ = indexed([tokens(t) for t in batch["text"].iloc[at:at + 2048]])
+                    _, ids, read, _ = indexed(batch["text"].iloc[at:at + 2048])
                     trainer.learn(read, shared.value[2][ids])
                     n += len(ids)
             if n:
-                w = trainer.net.w.astype(float)
-                yield pd.DataFrame({"at": np.arange(len(w)), "w": w * n, "n": n})
+                yield pd.DataFrame({"w": [(trainer.net.w.astype(float) * n).tobytes()], "n": [n]})
 
         part = train_docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(PASSES)) == turn).select("text")
-        mean = part.mapInPandas(learn, "at int, w double, n long").groupBy("at").agg((F.sum("w") / F.sum("n")).alias("w"))
-        rows = mean.toPandas()
-        if len(rows):
-            weights = rows.sort_values("at")["w"].to_numpy(np.float32)
+        # Summed in a few tasks first, so that the driver gets a few networks however many tasks learn.
+        sums = part.mapInPandas(learn, "w binary, n long").repartition(16).mapInPandas(_summed, "w binary, n long")
+        for mean in _summed([sums.toPandas()]):
+            weights = (np.frombuffer(mean["w"][0]) / mean["n"][0]).astype(np.float32)
     final = spark.sparkContext.broadcast(weights)
 
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, _, goals, share, base = shared.value
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, _, goals, share, base = shared.value
         net = Network(*shape, w=final.value)
         share, base = np.append(share, 0.0), np.append(base, 0.0)
         for batch in batches:
             for at in range(0, len(batch), 2048):
-                some = batch.iloc[at:at + 2048]
-                texts = [tokens(t) for t in some["text"]]
-                ids, read, begin = indexed(texts)
+                some = batch.slice(at, 2048)
+                words, ids, read, begin = indexed(some["text"].to_pylist())
                 found = score(net, read, goals[ids]) / np.log(10) + share[ids]
-                yield pd.DataFrame({
-                    "doc_id": some["doc_id"].array, "n_tokens": np.diff(begin, append=len(ids)),
-                    "in_vocabulary": np.add.reduceat((ids >= 0).astype(np.int64), begin),
+                other = np.flatnonzero(ids < 0)
+                n_tokens = np.diff(begin, append=len(ids))
+                ends = np.searchsorted(other, [*begin, len(ids)])
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": some["doc_id"], "n_tokens": n_tokens, "in_vocabulary": n_tokens - np.diff(ends),
                     "base": np.add.reduceat(base[ids], begin), "model": np.add.reduceat(found, begin),
-                    "others": [[w for w in text if w not in known] for text in texts]})
+                    "others": pa.ListArray.from_arrays(
+                        pa.array(ends, pa.int32()), pa.array([words[i] for i in other.tolist()], pa.binary()))})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.select("doc_id", "text").mapInPandas(
+    scored = docs.select("doc_id", "text").mapInArrow(
         measure, f"doc_id {kind}, n_tokens long, in_vocabulary long, base double, model double, others array<binary>")
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
     seen = F.coalesce("c", F.lit(0))
-    others = (scored.select("row", F.explode("others").alias("word")).join(counts, "word", "left").groupBy("row").agg(
+    others = (scored.select("row", F.explode("others").alias("word")).join(counts.hint("shuffle_hash"), "word", "left").groupBy("row").agg(
         F.sum((seen > 0).cast("long")).alias("known"), F.count(F.lit(1)).alias("n"), F.sum(F.log10(seen + 0.5)).alias("log")))
     def rest(mass: float):
         return F.coalesce(F.col("log") - F.col("n") * float(np.log10(mass)), F.lit(0.0))
