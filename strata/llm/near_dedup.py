@@ -114,7 +114,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: flo
     open_ = materialize(keys.join(shared, "key").select("key", "id", F.col("id").alias("label")))
     sets = materialize(_sets(docs, open_.select(F.col("id").alias("doc_id")).distinct(), words))
     signs = classes.select("id", "n", "bins")
-    tried = links = None
+    tried = labels = None
     rounds = 0
     while not open_.isEmpty():
         rounds += 1
@@ -134,9 +134,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: flo
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = materialize(pairs)
         tried = pairs if tried is None else tried.unionByName(pairs)
-        new = _confirmed(pairs, signs, sets, share, similarity)
-        links = materialize(new if links is None else links.unionByName(new))
-        labels = components(links)
+        labels = _merged(labels, materialize(_confirmed(pairs, signs, sets, share, similarity)))
         open_ = open_.drop("label").join(labels.withColumnRenamed("node", "id"), "id", "left").select(
             "key", "id", F.coalesce("label", "id").alias("label"))
         if rounds > PIVOT_ROUNDS:
@@ -145,8 +143,8 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: flo
         mixed = open_.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y")).filter("x < y").select("key")
         open_ = materialize(open_.join(mixed, "key", "left_semi"))
     named = classes.select("n", "all", "id")
-    if links is not None:
-        named = named.join(components(links).withColumnRenamed("node", "id"), "id", "left").select(
+    if labels is not None:
+        named = named.join(labels.withColumnRenamed("node", "id"), "id", "left").select(
             "n", "all", F.coalesce("label", "id").alias("id"))
     own = F.when(F.col("n") > 0, F.coalesce("id", "doc_id")).otherwise(F.col("doc_id"))
     return found.select("doc_id", "n", "all").join(named, ["n", "all"], "left").select(
@@ -154,6 +152,19 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: flo
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def _merged(labels: DataFrame | None, links: DataFrame) -> DataFrame:
+    """Component labels once ``links`` are added.  Only the components that they join are walked again."""
+    if labels is None:
+        return components(links)
+    for end in ("a", "b"):
+        own = labels.select(F.col("node").alias(end), "label")
+        links = links.join(own, end, "left").withColumn(end, F.coalesce("label", end)).drop("label")
+    joined = components(links)
+    later = joined.select(F.col("node").alias("label"), F.col("label").alias("later"))
+    moved = labels.join(later, "label", "left").select("node", F.coalesce("later", "label").alias("label"))
+    return materialize(moved.unionByName(joined))
+
+
 def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """(``id``, ``items``): the full sets of the documents that share a band with another."""
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
