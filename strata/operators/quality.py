@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,16 +42,21 @@ def profile_columns(df: DataFrame, table: str) -> DataFrame:
 
     Columns are unpivoted into (column, value) pairs and counted per pair, so
     one shuffle of pre-combined pairs serves every column, whatever their
-    number; a value holding most rows is combined before the shuffle.
+    number; a value holding most rows is combined before the shuffle.  The
+    columns of an empty table have zeros.
     """
-    fields = df.schema.fields
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"),
-                 F.lit(isinstance(f.dataType, T.StringType)).alias("is_text"),
-                 F.col(f.name).cast("string").alias("value"))
-        for f in fields])).alias("p")
-    values = df.select(pairs).select("p.*").groupBy("column_name", "is_text", "value").agg(
+    def pairs(value: Callable[[str], Column]) -> Column:
+        return F.explode(F.array(*[
+            F.struct(F.lit(f.name).alias("column_name"),
+                     F.lit(isinstance(f.dataType, T.StringType)).alias("is_text"),
+                     value(f.name).cast("string").alias("value"))
+            for f in df.schema.fields])).alias("p")
+
+    values = df.select(pairs(F.col)).select("p.*").groupBy("column_name", "is_text", "value").agg(
         F.count(F.lit(1)).alias("n"))
+    no_rows = df.sparkSession.range(1).select(pairs(lambda name: F.lit(None))).select(
+        "p.*", F.lit(0).cast("long").alias("n"))
+    values = values.unionByName(no_rows)
     v = F.col("value")
     blank = F.col("is_text") & v.isNotNull() & (F.rtrim(v) == F.lit(""))
     padded = F.col("is_text") & v.isNotNull() & (v.startswith(" ") | v.endswith(" "))

@@ -46,3 +46,9 @@ def test_profile_counts(spark):
     got = {r.column_name: tuple(r)[2:] for r in profile_columns(df, "t").collect()}
     assert got["s"] == (5, 1, 1, 3, 4)
     assert got["n"] == (5, 1, 0, 0, 2)
+
+
+def test_profile_of_an_empty_table_has_zeros(spark):
+    from strata.operators.quality import profile_columns
+    rows = profile_columns(spark.createDataFrame([], "s string, n int"), "t").collect()
+    assert sorted(map(tuple, rows)) == [("t", "n", 0, 0, 0, 0, 0), ("t", "s", 0, 0, 0, 0, 0)]
