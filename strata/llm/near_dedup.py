@@ -114,34 +114,35 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: flo
     open_ = materialize(keys.join(shared, "key").select("key", "id", F.col("id").alias("label")))
     sets = materialize(_sets(docs, open_.select(F.col("id").alias("doc_id")).distinct(), words))
     signs = classes.select("id", "n", "bins")
-    tried = labels = None
-    rounds = 0
-    while not open_.isEmpty():
+    labels, rounds = None, 0
+    while True:
         rounds += 1
+        # The pivot comes from the bucket's smallest component: a stray is done with in one round.
+        sizes = open_.groupBy("key", "label").agg(F.count(F.lit(1)).alias("c"), F.min("id").alias("pivot"))
+        pivots = sizes.groupBy("key").agg(
+            F.min_by(F.struct("pivot", "label"), F.struct("c", "pivot")).alias("p"), F.count(F.lit(1)).alias("labels"))
+        # A bucket within one component is settled and falls out with the join.
+        pivots = materialize(pivots.filter("labels > 1").select("key", "p.pivot", F.col("p.label").alias("pivot_label")))
+        if pivots.isEmpty():
+            break
+        held = open_.join(pivots, "key")
         if rounds <= PIVOT_ROUNDS:
-            # The pivot comes from the bucket's smallest component: a stray is done with in one round.
-            sizes = open_.groupBy("key", "label").agg(F.count(F.lit(1)).alias("c"), F.min("id").alias("pivot"))
-            pivots = sizes.groupBy("key").agg(F.min_by(F.struct("pivot", "label"), F.struct("c", "pivot")).alias("p"))
-            pivots = materialize(pivots.select("key", "p.pivot", F.col("p.label").alias("pivot_label")))
-            pairs = open_.join(pivots, "key").filter("label != pivot_label").select(
+            pairs = held.filter("label != pivot_label").select(
                 F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
         else:
             # What is left are a few strays, each to be held against the other components of its buckets.
             other = open_.select("key", F.col("id").alias("b"), F.col("label").alias("other"))
-            pairs = open_.join(other, "key").filter("id < b and label != other").select(F.col("id").alias("a"), "b")
-        pairs = pairs.distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = materialize(pairs)
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        labels = _merged(labels, materialize(_confirmed(pairs, signs, sets, share, similarity)))
-        open_ = open_.drop("label").join(labels.withColumnRenamed("node", "id"), "id", "left").select(
-            "key", "id", F.coalesce("label", "id").alias("label"))
+            pairs = held.join(other, "key").filter("id < b and label != other").select(F.col("id").alias("a"), "b")
+        links = materialize(_confirmed(pairs.distinct(), signs, sets, share, similarity))
+        if not links.isEmpty():
+            labels = _merged(labels, links)
         if rounds > PIVOT_ROUNDS:
             break
-        open_ = open_.join(pivots.select("key", F.col("pivot").alias("id")), ["key", "id"], "left_anti")
-        mixed = open_.groupBy("key").agg(F.min("label").alias("x"), F.max("label").alias("y")).filter("x < y").select("key")
-        open_ = materialize(open_.join(mixed, "key", "left_semi"))
+        open_ = held.filter("id != pivot").select("key", "id", "label")
+        if labels is not None:
+            open_ = open_.drop("label").join(labels.withColumnRenamed("node", "id"), "id", "left").select(
+                "key", "id", F.coalesce("label", "id").alias("label"))
+        open_ = materialize(open_)
     named = classes.select("n", "all", "id")
     if labels is not None:
         named = named.join(labels.withColumnRenamed("node", "id"), "id", "left").select(
