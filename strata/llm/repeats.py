@@ -85,18 +85,16 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                     rows, held = [], 0
             yield from _frames(rows, columns)
 
-    long = texts.filter(F.col("size") >= window)
-    parts = long.select("row", "size", "data").mapInPandas(
+    parts = texts.filter(F.col("size") >= window).select("row", "size", "data").mapInPandas(
         stretches, "row long, size long, anchor long, stretch long, first long, last long")
+    again = parts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    parts = materialize(parts.join(again, "anchor", "left_semi"))
     # One row for each distinct stretch, with one of its places as the witness.
     place = F.struct("row", "size", "first", "last")
-    kinds = (parts.groupBy("anchor", "stretch")
-             .agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("witness")))
-    again = kinds.groupBy("anchor").agg(F.sum("n").alias("all"), F.count(F.lit(1)).alias("kinds")).filter("all > 1")
-    kinds = materialize(kinds.join(again, "anchor").select("anchor", "stretch", "n", "kinds", "witness"))
-    whole = parts.join(kinds.filter("n > 1").select("anchor", "stretch"), ["anchor", "stretch"]).select(
-        "row", "size", "first", "last")
-    doubtful = kinds.filter("kinds > 1").select("witness.*", F.col("n").alias("times"))
+    kinds = materialize(parts.groupBy("anchor", "stretch").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("witness")))
+    whole = parts.join(kinds.filter("n > 1"), ["anchor", "stretch"], "left_semi").select("row", "size", "first", "last")
+    several = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1")
+    doubtful = kinds.join(several, "anchor", "left_semi").select("witness.*")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -114,8 +112,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             yield from _frames(rows, ["row", "size", "first", "same"])
 
     ranges = doubtful.groupBy("row", "size").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
-    single = long.select("row", "size", "data").join(ranges, ["row", "size"])
-    windows = materialize(single.mapInPandas(compare, "row long, size long, first long, same long"))
+    # With the same columns as in the last join, the texts are shuffled once for all.
+    single = texts.join(ranges, ["row", "size"])
+    windows = single.mapInPandas(compare, "row long, size long, first long, same long")
     equal = windows.groupBy("same").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("same")
     one_by_one = windows.join(equal, "same").select("row", "size", "first", F.col("first").alias("last"))
     gone = (whole.unionByName(one_by_one).groupBy("row", "size")
