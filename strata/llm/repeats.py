@@ -148,7 +148,6 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         return _by_text(batches, find, ["anchor", "first", "last", "skipped", "left", "right"])
 
     ranges = doubtful.groupBy("row", "size").agg(F.collect_list(F.struct("first", "last", "at")).alias("ranges"))
-    # With the same columns as in the last join, the texts are shuffled once for all.
     split_up = texts.join(ranges, ["row", "size"]).mapInPandas(
         split, "row long, size long, anchor long, first long, last long, skipped long, left long, right long")
     split_up = split_up.withColumn("stretch", F.xxhash64("left", "right", "skipped", F.col("last") - F.col("first")))
