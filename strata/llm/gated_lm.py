@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.language_id import cluster
-from strata.llm.text import draw, read_documents, remainder
+from strata.llm.text import read_documents, remainder
 from strata.session import materialize
 
 #: Words the network knows one by one, and how many classes they form.
@@ -34,8 +34,8 @@ VOCABULARY, CLASSES = 50_000, 62
 UNITS, WINDOW = 16, 24
 #: Positions that are worked on at once.
 STEP = 8 * 1024
-#: Classes are formed by the company words keep in about so many documents.
-CLASS_ROWS = 5_000
+#: Kinds of neighbours that tell words apart, and how many of them are a single word.
+KINDS, OWN_KINDS = 128, 64
 PASSES = 2
 END = b"\n"
 
@@ -184,30 +184,50 @@ def score(net: Network, words: np.ndarray, goals: np.ndarray) -> np.ndarray:
     return found
 
 
-def _classes(docs: DataFrame, total: int, known: dict[bytes, int]) -> np.ndarray:
-    """The class of each known word, by the frequent words that stand next to it."""
-    near = 64
+def _company(docs: DataFrame, known: dict[bytes, int]) -> np.ndarray:
+    """How often each known word has each kind of neighbour before and after it, over all of ``docs``.
+
+    The ``OWN_KINDS`` most frequent words are a kind each; all others share the
+    rest, so a word of a small language has its neighbours counted as well."""
     shared = docs.sparkSession.sparkContext.broadcast(known)
+    width = 2 * KINDS
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        get = shared.value.get
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        get, end = shared.value.get, shared.value.get(END, -1)
+        seen = np.zeros(len(shared.value) * width, np.int32)
         for batch in batches:
-            yield pd.DataFrame({"ids": [np.array([get(w, -1) for w in tokens(t)], np.int32).tobytes() for t in batch["text"]]})
-
-    rows = docs.filter(draw(CLASS_ROWS, F.lit(total), "doc_id", "text")).select("text").mapInPandas(read, "ids binary").collect()
-    company = np.zeros((len(known), 2 * near), np.float32)
-    for ids in sorted(bytes(r.ids) for r in rows):
-        ids = np.frombuffer(ids, np.int32)
-        for side, (word, other) in enumerate(((ids[1:], ids[:-1]), (ids[:-1], ids[1:]))):
-            some = (word >= 0) & (other >= 0) & (other < near)
-            np.add.at(company, (word[some], other[some] + side * near), 1)
-    company = np.sqrt(company)
+            for at in range(0, len(batch), 2048):
+                words = [END]
+                for text in batch["text"].iloc[at:at + 2048]:
+                    words += tokens(text)
+                ids = np.fromiter(map(get, words, repeat(-1)), np.int64, len(words))
+                kind = np.where(ids < OWN_KINDS, ids, OWN_KINDS + ids % (KINDS - OWN_KINDS))
+                some = (ids[1:] >= 0) & (ids[:-1] >= 0)
+                np.add.at(seen, ids[1:][some] * width + kind[:-1][some], 1)
+                # What follows an end is another document.
+                some &= ids[:-1] != end
+                np.add.at(seen, ids[:-1][some] * width + KINDS + kind[1:][some], 1)
+        pairs = np.flatnonzero(seen)
+        for at in range(0, len(pairs), 500_000):
+            some = pairs[at:at + 500_000]
+            yield pd.DataFrame({"pair": some.astype(np.int32), "c": seen[some]})
+
+    pairs = (docs.select("text").mapInPandas(count, "pair int, c int").groupBy("pair")
+             .agg(F.sum("c").cast("float").alias("c")).toArrow())
+    company = np.zeros(len(known) * width, np.float32)
+    company[pairs["pair"].to_numpy()] = pairs["c"].to_numpy()
+    return company.reshape(-1, width)
+
+
+def _classes(docs: DataFrame, known: dict[bytes, int]) -> np.ndarray:
+    """The class of each known word, by the words that stand next to it."""
+    company = np.sqrt(_company(docs, known))
     seen = company.any(1)
     company /= np.maximum(np.linalg.norm(company, axis=1, keepdims=True), 1e-9)
     if not seen.any():
         return np.zeros(len(known), np.int64)
-    centres = cluster(company[:10_000][seen[:10_000]], CLASSES - 1)
-    # Words seen next to no frequent word are a class of their own.
+    centres = cluster(company[seen], CLASSES - 1)
+    # Words that only ever stand next to unknown ones are a class of their own.
     return np.where(seen, (company @ centres.T).argmax(1), len(centres))
 
 
@@ -235,8 +255,7 @@ def score_documents(train_docs: DataFrame, docs: DataFrame) -> DataFrame:
     top = counts.orderBy(F.desc("c"), "word").limit(VOCABULARY).collect()
     known = {bytes(r.word): i for i, r in enumerate(top)}
     c = np.array([r.c for r in top], float)
-    total = train_docs.count()
-    group = _classes(train_docs, total, known)
+    group = _classes(train_docs, known)
     rare = int(group.max(initial=-1)) + 1
     # A word's share of its class; the words outside the vocabulary, unseen ones too, share the last.
     mass = np.bincount(group, c + 0.5, rare + 1) if len(c) else np.zeros(1)

@@ -36,6 +36,19 @@ def test_state_is_carried_from_window_to_window():
             assert np.allclose(states[t], want)
 
 
+def test_words_of_small_languages_are_told_apart(spark):
+    draw = random.Random(4)
+    # Made-up languages: a large one, and two whose words are not among the most frequent.
+    texts = [" ".join(draw.choices([f"a{i}" for i in range(100)], k=80)) for _ in range(300)]
+    texts += [" ".join(draw.choices([f"{p}{i}" for i in range(8)], k=80)) for p in "bc" for _ in range(4)]
+    docs = documents(spark, texts)
+    counts = gated_lm.Counter(t for x in texts for t in gated_lm.tokens(x))
+    known = {w: i for i, w in enumerate(sorted(counts, key=lambda w: (-counts[w], w)))}
+    group = gated_lm._classes(docs, known)
+    a, b, c = ({int(group[i]) for w, i in known.items() if w.startswith(p)} for p in (b"a", b"b", b"c"))
+    assert not a & b and not a & c and not b & c
+
+
 def test_scores_match_counts_and_beat_them_on_unseen_texts(spark):
     draw = random.Random(1)
     words = [[f"{p}{i}" for i in range(40)] for p in "ab"]  # two made-up languages
