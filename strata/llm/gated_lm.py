@@ -3,9 +3,10 @@
 The network is a small gated recurrent one in numpy.  Gates and candidates depend
 on the word alone, so the state is a linear recurrence and many positions are
 worked on at once.  Its output is factored: it predicts the
-class of the next word, and a word's share of its class follows from the counts
-of the whole corpus.  Classes group words that keep the same company; all words
-outside the vocabulary form one more class, whose members are looked up by a join.
+class of the next word, and then the word among those of its class.  Classes group
+words that keep the same company and are about as frequent.  All words outside the
+vocabulary form one more class; a word's share of that one follows from the counts
+of the whole corpus, which are looked up by a join.
 
 Training is data-parallel: every task runs truncated backpropagation over its own
 documents from common weights, and the weights are averaged after each pass.
@@ -29,14 +30,19 @@ from strata.llm.language_id import cluster
 from strata.llm.text import read_documents, remainder
 from strata.session import materialize
 
-#: Words the network knows one by one, and how many classes they form.
-VOCABULARY, CLASSES = 50_000, 62
+#: Words the network knows one by one, how many kinds of company they keep, and
+#: how many of one kind form a class.
+VOCABULARY, COMPANIES, CLASS_WORDS = 50_000, 62, 256
 UNITS, WINDOW = 16, 24
 #: Positions that are worked on at once.
 STEP = 8 * 1024
 #: Kinds of neighbours that tell words apart, and how many of them are a single word.
 KINDS, OWN_KINDS = 128, 64
 PASSES = 2
+#: A task learns from about so many words at least, since each one returns a whole network.
+TASK_WORDS = 4_000_000
+#: Networks are summed in so many slices.
+SLICES = 64
 END = b"\n"
 
 
@@ -119,9 +125,10 @@ class Network:
         ends = np.cumsum([math.prod(s) for s in self.shapes])
         return [part.reshape(s) for part, s in zip(np.split(w, ends[:-1]), self.shapes)]
 
-    def read(self, h: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Gates, candidates and the states after each of ``words``."""
-        x = self.x[words]
+    def read(self, h: np.ndarray, words: np.ndarray,
+             own: np.ndarray | float = 0.0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Gates, candidates and the states after each of ``words``; ``own`` is added to their weights."""
+        x = self.x[words] + own
         gates, candidates = 0.5 + 0.5 * np.tanh(0.5 * x[:, :UNITS]), x[:, UNITS:]
         gates[words == len(self.x) - 1] = 1
         return gates, candidates, carry(1 - gates, gates * candidates, h)
@@ -133,17 +140,23 @@ class Network:
         s -= np.log(np.exp(s).sum(0))
         return s
 
-    def gradient(self, h: np.ndarray, words: np.ndarray, goals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Of the mean loss, by backpropagation that ends at the windows' borders; and the last state."""
+    def gradient(self, h: np.ndarray, words: np.ndarray, goals: np.ndarray, members: Members | None = None,
+                 ids: np.ndarray | None = None, after: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Of the mean loss, by backpropagation that ends at the windows' borders; and the last state.
+
+        ``members`` learn at once from the words ``ids`` that are read and those ``after`` them."""
         g = np.zeros_like(self.w)
         gx, go, gb = self.split(g)
-        gates, candidates, states = self.read(h, words)
+        gates, candidates, states = self.read(h, words, members.inputs[ids] if members else 0.0)
         err = np.exp(self.classes(states))
         err[goals, np.arange(len(goals))] -= 1
         err /= len(goals)
         go += (err @ states).T
         gb += err.sum(1)
-        back, keep = _windows((self.o @ err).T), _windows(1 - gates)
+        back = (self.o @ err).T
+        if members:
+            back = back + members.learn_outputs(states, after) / len(goals)
+        back, keep = _windows(back), _windows(1 - gates)
         for t in range(WINDOW - 2, -1, -1):
             back[t] += keep[t + 1] * back[t + 1]
         back = _in_order(back, len(words))
@@ -151,22 +164,92 @@ class Network:
         each = np.concatenate([back * (candidates - before) * gates * (1 - gates), back * gates], 1)
         for unit, errors in enumerate(np.ascontiguousarray(each.T)):
             gx[:, unit] = np.bincount(words, errors, len(gx))
+        if members:
+            members.learn_inputs(ids, each * len(goals))
         return g, states[-1]
 
 
+class Members:
+    """What the network knows of each single word, numbered class by class.
+
+    ``inputs`` are added to the weights of a word's class when it is read; the
+    last two rows are for the start of a document and for unknown words.
+    ``outputs`` predict a word among those of its class; the last column is the
+    bias.  Both learn by Adagrad, which suits words that are seldom seen."""
+
+    def __init__(self, first: np.ndarray, w: np.ndarray, rate: float = 0.1):
+        #: Where each class begins, and the end of the last.
+        self.first, self.w, self.rate = first, w, rate
+        self.seen = np.ones_like(w)
+        self.inputs, self.outputs = self.split(w)
+        self.seen_inputs, self.seen_outputs = self.split(self.seen)
+
+    def split(self, w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        end = (int(self.first[-1]) + 2) * 2 * UNITS
+        return w[:end].reshape(-1, 2 * UNITS), w[end:].reshape(-1, UNITS + 1)
+
+    @staticmethod
+    def untrained(share: np.ndarray) -> np.ndarray:
+        """Weights that give each word its ``share`` (a natural log) of its class."""
+        outputs = np.zeros((len(share), UNITS + 1), np.float32)
+        outputs[:, -1] = share
+        return np.concatenate([np.zeros((len(share) + 2) * 2 * UNITS, np.float32), outputs.ravel()])
+
+    def by_class(self, ids: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """The words of each class of several words, and where ``ids`` has one of them."""
+        order = np.argsort(ids, kind="stable")
+        cuts = np.searchsorted(ids[order], self.first)
+        for i in np.flatnonzero((np.diff(cuts) > 0) & (np.diff(self.first) > 1)):
+            yield slice(self.first[i], self.first[i + 1]), order[cuts[i]:cuts[i + 1]]
+
+    def within(self, states: np.ndarray, words: slice) -> np.ndarray:
+        """(position, word): natural log of the probability of each of ``words`` in their class."""
+        s = states @ self.outputs[words, :-1].T + self.outputs[words, -1]
+        s -= s.max(1, keepdims=True)
+        s -= np.log(np.exp(s).sum(1, keepdims=True))
+        return s
+
+    def score(self, states: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Natural log of each word's probability in its class; 0 for unknown words."""
+        found = np.zeros(len(ids))
+        for words, at in self.by_class(ids):
+            found[at] = self.within(states[at], words)[np.arange(len(at)), ids[at] - words.start]
+        return found
+
+    def learn_outputs(self, states: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Returns the gradient of the summed loss by ``states``."""
+        back = np.zeros_like(states)
+        for words, at in self.by_class(ids):
+            err = np.exp(self.within(states[at], words))
+            err[np.arange(len(at)), ids[at] - words.start] -= 1
+            back[at] = err @ self.outputs[words, :-1]
+            self._step(self.outputs, self.seen_outputs, words, np.column_stack([err.T @ states[at], err.sum(0)]))
+        return back
+
+    def learn_inputs(self, ids: np.ndarray, errors: np.ndarray) -> None:
+        rows, own = np.unique(ids, return_inverse=True)
+        g = np.stack([np.bincount(own, e, len(rows)) for e in np.ascontiguousarray(errors.T)], 1)
+        self._step(self.inputs, self.seen_inputs, rows, g)
+
+    def _step(self, w: np.ndarray, seen: np.ndarray, rows: np.ndarray | slice, g: np.ndarray) -> None:
+        seen[rows] += g * g
+        w[rows] -= self.rate * g / np.sqrt(seen[rows])
+
+
 class Trainer:
     """Adam over one stream of documents; the state goes on from step to step."""
 
-    def __init__(self, net: Network, rate: float = 0.01):
-        self.net, self.rate, self.steps = net, rate, 0
+    def __init__(self, net: Network, members: Members, rate: float = 0.01):
+        self.net, self.members, self.rate, self.steps = net, members, rate, 0
         self.first, self.second = np.zeros_like(net.w), np.zeros_like(net.w)
         self.h = np.zeros(UNITS, net.w.dtype)
 
-    def learn(self, words: np.ndarray, goals: np.ndarray) -> None:
+    def learn(self, words: np.ndarray, goals: np.ndarray, ids: np.ndarray, after: np.ndarray) -> None:
         # Little text is cut into shorter pieces, so that there are enough steps.
         size = min(STEP, max(10 * WINDOW, len(words) // 64))
         for at in range(0, len(words), size):
-            g, self.h = self.net.gradient(self.h, words[at:at + size], goals[at:at + size])
+            some = slice(at, at + size)
+            g, self.h = self.net.gradient(self.h, words[some], goals[some], self.members, ids[some], after[some])
             self.steps += 1
             self.first += 0.1 * (g - self.first)
             self.second += 0.01 * (g * g - self.second)
@@ -174,12 +257,15 @@ class Trainer:
                 np.sqrt(self.second / (1 - 0.99 ** self.steps)) + 1e-6)
 
 
-def score(net: Network, words: np.ndarray, goals: np.ndarray) -> np.ndarray:
-    """Natural log probability of each goal; the state is carried through all of them."""
+def score(net: Network, members: Members, words: np.ndarray, goals: np.ndarray, ids: np.ndarray,
+          after: np.ndarray) -> np.ndarray:
+    """Natural log probability of each word ``after`` another; the state is carried through all of them.
+    For words outside the vocabulary it is that of their class."""
     h, found = np.zeros(UNITS, net.w.dtype), np.empty(len(words))
     for at in range(0, len(words), STEP):
-        states = net.read(h, words[at:at + STEP])[2]
-        found[at:at + STEP] = net.classes(states)[goals[at:at + STEP], np.arange(len(states))]
+        some = slice(at, at + STEP)
+        states = net.read(h, words[some], members.inputs[ids[some]])[2]
+        found[some] = net.classes(states)[goals[some], np.arange(len(states))] + members.score(states, after[some])
         h = states[-1]
     return found
 
@@ -220,26 +306,37 @@ def _company(docs: DataFrame, known: dict[bytes, int]) -> np.ndarray:
 
 
 def _classes(docs: DataFrame, known: dict[bytes, int]) -> np.ndarray:
-    """The class of each known word, by the words that stand next to it."""
+    """The class of each known word, by the words that stand next to it and by how frequent it is."""
     company = np.sqrt(_company(docs, known))
     seen = company.any(1)
     company /= np.maximum(np.linalg.norm(company, axis=1, keepdims=True), 1e-9)
-    if not seen.any():
-        return np.zeros(len(known), np.int64)
-    centres = cluster(company[seen], CLASSES - 1)
-    # Words that only ever stand next to unknown ones are a class of their own.
-    return np.where(seen, (company @ centres.T).argmax(1), len(centres))
+    if not len(known):
+        return np.zeros(0, np.int64)
+    centres = cluster(company[seen], COMPANIES - 1) if seen.any() else company[:1]
+    # Words that only ever stand next to unknown ones keep a company of their own.
+    kind = np.where(seen, (company @ centres.T).argmax(1), len(centres))
+    # Words are numbered from the most frequent on, and so are those of one company.
+    order = np.argsort(kind, kind="stable")
+    turn = np.empty_like(kind)
+    turn[order] = np.arange(len(kind)) - np.searchsorted(kind[order], kind[order])
+    return np.unique(kind * len(kind) + turn // CLASS_WORDS, return_inverse=True)[1]
+
+
+def _slices(w: np.ndarray, n: int) -> pd.DataFrame:
+    """``w`` times ``n`` in ``SLICES`` rows."""
+    parts = np.array_split(w * np.float32(n), SLICES)
+    return pd.DataFrame({"part": range(SLICES), "w": [p.tobytes() for p in parts], "n": n})
 
 
 def _summed(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row with the sums of all weights ``w`` and counts ``n``, or none."""
-    w, n = 0.0, 0
+    """One row for each ``part`` with the sums of its weights ``w`` and counts ``n``."""
+    w, n = {}, Counter()
     for batch in batches:
-        for part in batch["w"]:
-            w = w + np.frombuffer(part)
-        n += int(batch["n"].sum())
-    if n:
-        yield pd.DataFrame({"w": [w.tobytes()], "n": [n]})
+        for part, some, count in zip(batch["part"], batch["w"], batch["n"]):
+            w[part] = w.get(part, 0.0) + np.frombuffer(some, np.float32).astype(float)
+            n[part] += count
+    for part, total in w.items():
+        yield pd.DataFrame({"part": [part], "w": [total.astype(np.float32).tobytes()], "n": [n[part]]})
 
 
 def score_documents(train_docs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -253,67 +350,72 @@ def score_documents(train_docs: DataFrame, docs: DataFrame) -> DataFrame:
     counts = materialize(count_words(train_docs))
     n_train, n_words = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
     top = counts.orderBy(F.desc("c"), "word").limit(VOCABULARY).collect()
+    group = _classes(train_docs, {bytes(r.word): i for i, r in enumerate(top)})
+    # From here on, words are numbered class by class.
+    order = np.argsort(group, kind="stable")
+    group, top = group[order], [top[i] for i in order]
     known = {bytes(r.word): i for i, r in enumerate(top)}
     c = np.array([r.c for r in top], float)
-    group = _classes(train_docs, known)
     rare = int(group.max(initial=-1)) + 1
-    # A word's share of its class; the words outside the vocabulary, unseen ones too, share the last.
+    first = np.searchsorted(group, np.arange(rare + 1))
+    # The words outside the vocabulary, unseen ones too, share the last class.
     mass = np.bincount(group, c + 0.5, rare + 1) if len(c) else np.zeros(1)
     rare_mass = float(n_train - c.sum() + 0.5 * (n_words - len(c) + 1))
     mass[rare] = rare_mass
-    share = np.log10((c + 0.5) / mass[group]) if len(c) else c
     base_mass = n_train + 0.5 * (n_words + 1)
     base = np.log10((c + 0.5) / base_mass)
-    # Input words: the frequent ones themselves, the others by class.
-    frequent = min(2000, len(known))
-    inputs = np.where(np.arange(len(known)) < frequent, np.arange(len(known)), frequent + group)
-    inputs, goals = np.append(inputs, frequent + rare), np.append(group, rare)
-    start = frequent + rare + 1
+    # What is read is a class, the class of the words outside the vocabulary or the start of a document.
+    start = rare + 1
     shape = (start + 1, rare + 1)
-    weights = Network(*shape, prior=mass / mass.sum()).w
-    shared = spark.sparkContext.broadcast((known, inputs, goals, share, base))
+    goals, inputs = np.append(group, rare), np.concatenate([group, [start, rare]])
+    weights = np.concatenate([Network(*shape, prior=mass / mass.sum()).w, Members.untrained(np.log((c + 0.5) / mass[group]))])
+    own = Network(*shape, prior=mass).w.size
+    shared = spark.sparkContext.broadcast((known, inputs, goals, base))
 
     def indexed(texts: Iterable[str | None]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
         """The words of all texts, one after the other, their numbers (unknown
-        ones: -1), what the network reads before each, and where the texts begin."""
+        ones: -1), the numbers before each (the start: -2), and where the texts begin."""
         words, begin = [], []
         for text in texts:
             begin.append(len(words))
             words += tokens(text)
         ids = np.fromiter(map(shared.value[0].get, words, repeat(-1)), np.int64, len(words))
-        read = np.roll(shared.value[1][ids], 1)
-        read[begin] = start
+        read = np.roll(ids, 1)
+        read[begin] = -2
         return words, ids, read, np.array(begin)
 
     for turn in range(PASSES):
         so_far = spark.sparkContext.broadcast(weights)
 
         def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            trainer, n = Trainer(Network(*shape, w=so_far.value.copy())), 0
+            w, n = so_far.value.copy(), 0
+            _, inputs, goals, _ = shared.value
+            trainer = Trainer(Network(*shape, w=w[:own]), Members(first, w[own:]))
             for batch in batches:
                 for at in range(0, len(batch), 2048):
                     _, ids, read, _ = indexed(batch["text"].iloc[at:at + 2048])
-                    trainer.learn(read, shared.value[2][ids])
+                    trainer.learn(inputs[read], goals[ids], read, ids)
                     n += len(ids)
             if n:
-                yield pd.DataFrame({"w": [(trainer.net.w.astype(float) * n).tobytes()], "n": [n]})
+                yield _slices(w, n)
 
         part = train_docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(PASSES)) == turn).select("text")
-        # Summed in a few tasks first, so that the driver gets a few networks however many tasks learn.
-        sums = part.mapInPandas(learn, "w binary, n long").repartition(16).mapInPandas(_summed, "w binary, n long")
-        for mean in _summed([sums.toPandas()]):
-            weights = (np.frombuffer(mean["w"][0]) / mean["n"][0]).astype(np.float32)
+        kind = "part int, w binary, n long"
+        sums = (part.coalesce(max(1, n_train // TASK_WORDS)).mapInPandas(learn, kind)
+                .repartition(16, "part").mapInPandas(_summed, kind).collect())
+        if sums:
+            weights = np.concatenate([np.frombuffer(r.w, np.float32) / np.float32(r.n) for r in sorted(sums)])
     final = spark.sparkContext.broadcast(weights)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, _, goals, share, base = shared.value
-        net = Network(*shape, w=final.value)
-        share, base = np.append(share, 0.0), np.append(base, 0.0)
+        _, inputs, goals, base = shared.value
+        net, members = Network(*shape, w=final.value[:own]), Members(first, final.value[own:])
+        base = np.append(base, 0.0)
         for batch in batches:
             for at in range(0, len(batch), 2048):
                 some = batch.slice(at, 2048)
                 words, ids, read, begin = indexed(some["text"].to_pylist())
-                found = score(net, read, goals[ids]) / np.log(10) + share[ids]
+                found = score(net, members, inputs[read], goals[ids], read, ids) / np.log(10)
                 other = np.flatnonzero(ids < 0)
                 n_tokens = np.diff(begin, append=len(ids))
                 ends = np.searchsorted(other, [*begin, len(ids)])

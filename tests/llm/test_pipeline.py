@@ -26,6 +26,22 @@ def test_gradient_matches_differences():
         assert abs((loss(net.w + d) - loss(net.w - d)) / 2e-5 - g[i]) < 1e-6
 
 
+def test_context_chooses_between_words_of_one_class():
+    draw = np.random.default_rng(3)
+    first = np.array([0, 1, 4])  # one word, then a class of three
+    members = gated_lm.Members(first, gated_lm.Members.untrained(np.log([1, 1 / 3, 1 / 3, 1 / 3])).astype(float))
+    ids = np.tile([1, 2, 3, 0, -1], 40)
+    states = np.eye(5, gated_lm.UNITS)[np.arange(200) % 5]
+    assert np.allclose(members.score(states, ids), np.tile([*np.log([1 / 3] * 3), 0, 0], 40))
+    for _ in range(400):
+        members.learn_outputs(states, ids)
+    assert members.score(states, ids).min() > np.log(0.9)
+    states, d = draw.normal(0, 0.5, states.shape), np.zeros(states.shape)
+    d[7, 2] = 1e-5
+    slope = (members.score(states - d, ids).sum() - members.score(states + d, ids).sum()) / 2e-5
+    assert abs(members.learn_outputs(states, ids)[7, 2] - slope) < 1e-6
+
+
 def test_state_is_carried_from_window_to_window():
     draw = np.random.default_rng(2)
     for n in (1, 24, 25, 700, 1500):
