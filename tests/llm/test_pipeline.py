@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from strata.llm import gated_lm
@@ -92,3 +93,23 @@ def test_stages_handle_an_empty_table_and_keep_clean_documents(spark, tmp_path):
         assert {r.doc_id for r in docs.collect()} == left
         mixed = corpus_pipeline.mix(spark, docs, str(tmp_path))
         assert corpus_pipeline.encode(spark, mixed, str(tmp_path)).count() == mixed.count()
+
+
+def test_stages_decide_on_rows_where_ids_are_missing_or_repeated(spark, tmp_path, monkeypatch):
+    # Made-up texts; one word stands for all that is rejected.
+    monkeypatch.setattr(corpus_pipeline.toxicity, "fit_toxicity", lambda docs, labels: None)
+    monkeypatch.setattr(corpus_pipeline.toxicity, "score_toxicity", lambda docs, model: docs.select(
+        "doc_id", F.contains("text", F.lit("rejected")).cast("double").alias("score")))
+    spark.createDataFrame([(0, 0)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    long = " ".join(f"word{i}" for i in range(200))
+    rows = [(None, "no id"), (None, "no id either"), (1, "rejected"), (1, "shares the id before it"),
+            (2, "said twice"), (3, "said twice"), (2, "shares an id with a copy"), (4, "a repeated row"),
+            (4, "a repeated row"), (None, "a repeated row"), (5, long), (6, long + " end"), (None, long + " stop"),
+            (6, "shares an id with a near copy")]
+    docs = spark.createDataFrame([(i, t, None, "s", len(t)) for i, t in rows], SCHEMA)
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, str(tmp_path))
+    want = [rows[i] for i in (0, 1, 3, 5, 6, 7, 10, 13)]
+    assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == sorted((i or 0, t) for i, t in want)
+    # One source gives one and a half times its words, so each text comes at least once.
+    assert {(r.doc_id, r.text) for r in corpus_pipeline.mix(spark, docs, str(tmp_path)).collect()} == set(want)
