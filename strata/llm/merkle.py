@@ -1,7 +1,9 @@
 """Document fingerprints: a hash tree over sections, paragraphs and their pieces.
 
 A text is cut after blank lines into sections, after line ends into paragraphs,
-and every paragraph into pieces of at most 64 characters.  A paragraph's digest
+and every paragraph into pieces.  A piece ends where its last bytes are of a chosen
+set, so behind an insertion the same pieces follow as before.  A paragraph begins
+with short pieces, so that short paragraphs have several too.  A paragraph's digest
 covers its text, a section's covers its paragraphs' and the root covers the
 sections'.  Equal roots mean equal texts.  Where roots differ, the branches with
 differing digests hold the edits, and the share of common pieces tells how much
@@ -16,20 +18,32 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PIECE = r"(?s).{1,64}"
+#: How many bytes of a paragraph are cut into short pieces.
+HEAD = 256
+_ENDS = "".join(rf"\x{b:02x}" for b in range(256) if b * 121 % 256 < 91)
+#: Texts of at most so many bytes also have pieces about as long as a word.
+TINY = 64
+TINY_PIECE = rf"(?s).{{1,7}}?(?<=[{_ENDS}])|.{{1,8}}"
+SHORT_PIECE = rf"(?s).{{4,31}}?(?<=[{_ENDS}]{{2}})|.{{1,32}}"
+LONG_PIECE = rf"(?s).{{32,127}}?(?<=[{_ENDS}]{{3}})|.{{1,128}}"
 
 
 def _short(data: Column) -> Column:
     return F.lpad(F.lower(F.hex(F.crc32(data))), 8, "0")
 
 
-def _paragraph(text: Column) -> Column:
-    pieces = F.transform(F.regexp_extract_all(text, F.lit(PIECE), F.lit(0)), _short)
+def _paragraph(text: Column, tiny: Column) -> Column:
+    # One character for each byte, so that all scripts are cut alike.
+    data = F.decode(F.encode(text, "UTF-8"), "ISO-8859-1")
+    pieces = F.transform(F.concat(
+        F.when(tiny, F.regexp_extract_all(data, F.lit(TINY_PIECE), F.lit(0))).otherwise(F.array().cast("array<string>")),
+        F.regexp_extract_all(F.substring(data, 1, HEAD), F.lit(SHORT_PIECE), F.lit(0)),
+        F.regexp_extract_all(F.substring(data, HEAD + 1, 2**31 - 1), F.lit(LONG_PIECE), F.lit(0))), _short)
     return F.struct(F.sha2(text, 256).alias("digest"), F.array_join(pieces, "").alias("pieces"))
 
 
-def _section(text: Column) -> Column:
-    paragraphs = F.transform(F.split(text, r"(?<=\n)"), _paragraph)
+def _section(text: Column, tiny: Column) -> Column:
+    paragraphs = F.transform(F.split(text, r"(?<=\n)"), lambda p: _paragraph(p, tiny))
     return F.transform(F.array(paragraphs), lambda p: F.struct(
         F.sha2(F.array_join(p["digest"], ""), 256).alias("digest"),
         F.array_join(F.transform(p, lambda x: F.concat(
@@ -38,7 +52,9 @@ def _section(text: Column) -> Column:
 
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text column; NULL counts as empty."""
-    sections = F.transform(F.split(F.coalesce(text, F.lit("")), r"(?<=\n\n)"), _section)
+    text = F.coalesce(text, F.lit(""))
+    tiny = F.octet_length(text) <= TINY
+    sections = F.transform(F.split(text, r"(?<=\n\n)"), lambda s: _section(s, tiny))
     # The one-element array names the sections, so that they are worked out once.
     return F.transform(F.array(sections), lambda s: F.concat(
         F.sha2(F.array_join(s["digest"], ""), 256),

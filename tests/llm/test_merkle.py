@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from strata.llm.merkle import edited_paragraphs, fingerprint, likeness
@@ -26,3 +28,17 @@ def test_edits_are_located_and_lower_the_likeness(spark):
     r, other = prints(spark, [(BASE, edited), (BASE, "nothing alike here at all")])
     assert [tuple(e) for e in r.edits] == [(2, 1)] and 0.8 < r.like < 1
     assert other.like == 0.0
+
+
+def test_short_and_shifted_texts_keep_their_likeness(spark):
+    draw = random.Random(5)
+    # Made-up texts of one paragraph.
+    words = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randint(2, 9))) for _ in range(600)]
+    short, other, long = " ".join(words[:20])[:110], " ".join(words[20:40])[:110], " ".join(words)
+    signs = "".join(chr(draw.randint(0x4E00, 0x9FA5)) for _ in range(800))
+    half, first, middle, unspaced, line, grown, apart = prints(spark, [
+        (short, short[:55] + other[:55]), (long, "x" + long), (long, long[:1500] + "x" + long[1500:]),
+        (signs, "x" + signs), (short[:30], short[:15] + other[:15]), (short[:64], "x" + short[:64]), (short, other)])
+    assert 0.2 < half.like < 0.8 and 0.2 < line.like < 0.8 and grown.like > 0.2
+    assert min(first.like, middle.like, unspaced.like) > 0.9
+    assert apart.like == 0.0
