@@ -69,6 +69,8 @@ def _norm(v):
         return ("bool", v)
     if isinstance(v, int):
         return ("int", v)
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     return v
 
 
