@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.schemas import BRONZE
 from strata.sources.feeds import (
-    all_rejects, loaded_rows, parse_lines, read_feed_files, rejected_lines, stats_of,
+    MAX_ERRORS, all_rejects, loaded_rows, parse_lines, read_feed_files, rejected_lines, stats_of,
 )
 from strata.sources.sinks import Warehouse
 from strata.sources.tables import read_raw
 
 
-def land_feeds(lines: DataFrame, warehouse: Warehouse, max_errors: int | None = None) -> DataFrame:
+def land_feeds(lines: DataFrame, warehouse: Warehouse, max_errors: int | None = MAX_ERRORS) -> DataFrame:
     """Writes the six Bronze tables, the rejected lines and a per-file load
     log from feed lines, and returns the load log.
 
@@ -47,7 +47,7 @@ def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_files(spark: SparkSession, paths: str | list[str], root: str | None = None,
-                 max_errors: int | None = None) -> DataFrame:
+                 max_errors: int | None = MAX_ERRORS) -> DataFrame:
     """Lands delivered feed files from storage (a path, glob or list of them);
     each file's name prefix picks its Bronze table.  Returns the load log."""
     return land_feeds(read_feed_files(spark, paths), Warehouse(spark, root), max_errors)

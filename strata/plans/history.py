@@ -148,10 +148,11 @@ def new_sales_lines(arrived_raw: DataFrame, stored_silver: DataFrame) -> DataFra
 
 def append_sales(wh: Warehouse, arrived_raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> None:
     """Appends newly arrived lines to Silver sales and their rows to the fact,
-    keyed by the stored dimensions, without rebuilding either table."""
+    keyed by the stored dimensions, without rebuilding either table.  Both appends
+    count from one commit on, so a run that stops between them is simply repeated."""
     fresh = new_sales_lines(arrived_raw, wh.scan("silver", "crm_sales_details"))
-    fresh = fresh.withColumn("dwh_create_date", timestamp_literal(as_of))
-    staged = materialize(fresh)
-    wh.append_rows(staged, "silver", "crm_sales_details")
-    fact = gold.sales_fact(staged, wh.scan("gold", "dim_customer"), wh.scan("gold", "dim_product"))
-    wh.append_rows(fact, "gold", "fact_sales")
+    staged = materialize(fresh.withColumn("dwh_create_date", timestamp_literal(as_of)))
+    with wh.change() as change:
+        change.append(staged, "silver", "crm_sales_details")
+        change.append(gold.sales_fact(staged, wh.scan("gold", "dim_customer"), wh.scan("gold", "dim_product")),
+                      "gold", "fact_sales")

@@ -81,8 +81,6 @@ def refresh_warehouse(spark: SparkSession, raw: dict[str, DataFrame], wh: Wareho
             if i >= stop_after:
                 raise RunStopped(f"stopped after {stop_after} steps")
             action()
-    for name in GOLD_TABLES:
-        wh.publish_view(wh.scan("gold", name), "gold", name)
     return stored_counts(wh)
 
 
@@ -104,7 +102,7 @@ def build_warehouse(spark: SparkSession, folder: str, root: str | None = None,
     refreshes from the Bronze tables they produce."""
     wh = Warehouse(spark, root)
     if land_bronze:
-        land_feeds(read_raw(spark, folder, "feed_lines"), wh)
+        land_feeds(read_raw(spark, folder, "feed_lines"), wh, max_errors=None)
         raw = {t: wh.scan("bronze", t) for t in raw_tables(spark, folder)}
     else:
         raw = raw_tables(spark, folder)
@@ -141,10 +139,9 @@ class _DyingWarehouse(Warehouse):
     the next one fails, so the job never commits and the table is left as an
     interrupted overwrite leaves it."""
 
-    def full_refresh(self, df: DataFrame, layer: str, table: str) -> None:
+    def write(self, df: DataFrame, layer: str, table: str, *partition_by: str) -> str:
         dies = F.when(F.spark_partition_id() == 1, F.raise_error(F.lit("run stopped")))
-        (df.repartition(2).filter(dies.otherwise(F.lit(True)))
-         .write.parquet(self._new(layer, table)))
+        return super().write(df.repartition(2).filter(dies.otherwise(F.lit(True))), layer, table, *partition_by)
 
 
 def rerun_after_stop(spark: SparkSession, folder: str, root: str | None = None,

@@ -8,18 +8,20 @@ not convert to its column's type, or a string is longer than the Bronze width.
 
 Feeds arrive as rows of ``(file_name, line_no, line)``; ``read_feed_files``
 produces that shape from files on storage.  Parsing is a per-line projection,
-so it runs in parallel over any number and size of deliveries.
+and large files are read in splits, so both run in parallel over any number and size
+of deliveries.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.schemas import BRONZE, BRONZE_WIDTH
+from strata.session import materialize
 
-# File name prefix (before ``_NNN.csv``) -> Bronze table it loads.
+# How a file's name begins -> Bronze table it loads.
 FEED_TABLES: dict[str, str] = {
     "cust_info": "crm_cust_info",
     "prd_info": "crm_prd_info",
@@ -29,34 +31,38 @@ FEED_TABLES: dict[str, str] = {
     "px_cat_g1v2": "erp_px_cat_g1v2",
 }
 
+# Rejected lines that a file may have before it is refused.
+MAX_ERRORS = 10
+
 REJECT_COLUMNS = ["file_name", "line_no", "line", "reason"]
 
 
 def read_feed_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Delivered files as ``(file_name, line_no, line)`` rows.
 
-    Each file is read whole by one task and split into numbered lines, since
-    line numbers (and so the header) are only known per file; deliveries are
-    expected to be split into files of reasonable size.  A trailing carriage
-    return stays on its line, as in stored feed lines.
+    Large files are read in several splits.  A line's number is its place in its
+    split plus the lines of the splits before, which is a table of one row a split.
+    The lines are checkpointed first, so that all steps see the same splits.  A trailing
+    carriage return stays on its line, as in stored feed lines.
     """
-    text = spark.read.text(paths, wholetext=True)
-    parts = F.split(F.col("value"), "\n", -1)
-    lines = text.select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("file_name"),
-        F.size(parts).alias("__n"), F.posexplode(parts).alias("pos", "line"))
-    # A final line end leaves one empty element after it, which is no line.
-    last_empty = (F.col("pos") == F.col("__n") - 1) & (F.col("line") == "")
-    return lines.filter(~last_empty).select(
-        "file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    lines = materialize(spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("_metadata.file_path").alias("path"), name.alias("file_name"),
+        F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("at"),
+        F.col("value").alias("line")))
+    splits = lines.groupBy("path", "start").agg(F.count(F.lit(1)).alias("n"), F.min("at").alias("first"))
+    before = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("path", "start", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("skip"))
+    return lines.join(splits, ["path", "start"]).select(
+        "file_name", (F.col("at") + F.col("skip") + 1).alias("line_no"), "line")
 
 
 def feed_table(file_name: Column) -> Column:
     """Target Bronze table of a delivery file, from how its name begins in any
-    case (``prd_info.csv``, ``PRD_INFO_001.csv``); NULL for an unknown name."""
+    case (``prd_info.csv``, ``PRD_INFO2024.csv``); NULL for an unknown name."""
     out = None
     for prefix, table in FEED_TABLES.items():
-        cond = F.lower(file_name).rlike(f"^{prefix}[_.]")
+        cond = F.lower(file_name).startswith(prefix)
         out = F.when(cond, table) if out is None else out.when(cond, table)
     return out
 
@@ -119,14 +125,14 @@ def typed_rows(parsed: DataFrame, schema: T.StructType) -> DataFrame:
 
 def load_delimited(spark: SparkSession, paths: str | list[str], schema: T.StructType,
                    first_row: int = 2, sep: str = ",", width: int = BRONZE_WIDTH,
-                   max_errors: int | None = None) -> tuple[DataFrame, DataFrame]:
+                   max_errors: int | None = MAX_ERRORS) -> tuple[DataFrame, DataFrame]:
     """Delimited files read under an explicit schema: returns (rows, rejects).
 
     Lines before ``first_row`` are skipped in every file; fields bind by
     position; quotes are ordinary characters and spaces are kept; an empty
     field is NULL.  Rejected lines come back with file, line number, text and
-    reason.  With ``max_errors``, reading the rows fails when a file has more
-    rejected lines than that."""
+    reason.  Reading the rows fails when a file has more rejected lines than
+    ``max_errors``; None accepts any number."""
     lines = read_feed_files(spark, paths)
     text = F.regexp_replace(F.col("line"), r"\r\z", "")
     parsed = (lines.filter(F.col("line_no") >= first_row)
@@ -145,13 +151,13 @@ def load_delimited(spark: SparkSession, paths: str | list[str], schema: T.Struct
     return typed_rows(accepted, schema), rejects
 
 
-def loaded_rows(parsed: DataFrame, table: str) -> DataFrame:
-    """Data lines of ``table`` that load, as typed Bronze rows."""
+def loaded_rows(parsed: DataFrame, table: str, *more: str) -> DataFrame:
+    """Data lines of ``table`` that load, as typed Bronze rows followed by ``more`` columns."""
     schema = BRONZE[table]
     mine = parsed.filter((F.col("table_name") == table) & (F.col("line_no") > 1)
                          & F.col("reason").isNull())
     return mine.select(*[_convert(_field(i), f.dataType).alias(f.name)
-                         for i, f in enumerate(schema.fields)])
+                         for i, f in enumerate(schema.fields)], *more)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:

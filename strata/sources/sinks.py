@@ -1,21 +1,26 @@
-"""Warehouse layers on storage, registered in the session catalog.
-
-Each table of a layer has a folder ``<root>/<layer>/<table>``, in which every
-refresh writes a Parquet folder of its own.  The newest finished one is the table,
-exposed as the external catalog table ``<layer>.<table>``.  So runs at the same
-time do not disturb each other, readers keep the complete old table until the new
-one is finished, and an interrupted run changes nothing.  Earlier folders stay
-until the warehouse's owner removes them.
+"""Warehouse layers on storage, with a catalog view for every table.
+
+A table is a set of Parquet folders below ``<root>/<layer>/<table>``, and the newest commit in
+``<root>/_commits`` says which.  Everything written in one ``change`` counts from its
+commit on: a refresh of one table as well as appends to several.  Until then readers see
+the complete old tables, and a run that stops leaves nothing but folders that no commit names.
+Folders of earlier commits stay until the warehouse's owner removes them.
+
+Each table is published as the persistent view ``<layer>.<table>`` over its folders, so
+every session of the same catalog can read it.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.sources.commits import CommitLog
+
 DEFAULT_SUBFOLDER = "strata"
 
 
@@ -24,6 +29,40 @@ def _default_root(spark: SparkSession) -> str:
     return base.rstrip("/") + "/" + DEFAULT_SUBFOLDER
 
 
+def publish_view(spark: SparkSession, layer: str, name: str, query: str) -> None:
+    """Creates or replaces the persistent view ``<layer>.<name>`` of an SQL query.  Anything else of
+    that name is left alone and reported."""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{layer}`")
+    if spark.catalog.tableExists(f"{layer}.{name}"):
+        kind = spark.catalog.getTable(f"{layer}.{name}").tableType
+        if kind != "VIEW":
+            raise RuntimeError(f"{layer}.{name} exists as a {kind} table; not replacing it")
+    spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{name}` AS {query}")
+
+
+class Change:
+    """What a commit will do: folders written for tables, and notes to be kept."""
+
+    def __init__(self, warehouse: Warehouse):
+        self._warehouse = warehouse
+        self.replaced: dict[str, list[str]] = {}
+        self.appended: dict[str, list[str]] = {}
+        self.notes: dict[str, object] = {}
+
+    def replace(self, df: DataFrame, layer: str, table: str) -> None:
+        self.replaced[f"{layer}.{table}"] = [self._warehouse.write(df, layer, table)]
+        self.appended.pop(f"{layer}.{table}", None)
+
+    def append(self, df: DataFrame, layer: str, table: str) -> None:
+        self.appended.setdefault(f"{layer}.{table}", []).append(self._warehouse.write(df, layer, table))
+
+    def applied(self, content: dict) -> dict:
+        tables = content.get("tables", {}) | self.replaced
+        for name, folders in self.appended.items():
+            tables[name] = tables.get(name, []) + folders
+        return {"tables": tables, "notes": content.get("notes", {}) | self.notes}
+
+
 class Warehouse:
     """Storage and catalog names for the bronze, silver and gold layers."""
 
@@ -31,69 +70,63 @@ class Warehouse:
         self.spark = spark
         self.root = (root or _default_root(spark)).rstrip("/")
         self.register = register
-
-    def path(self, layer: str, table: str) -> str:
-        return f"{self.root}/{layer}/{table}"
+        self.log = CommitLog(spark, f"{self.root}/_commits")
 
     def ensure_layer(self, layer: str) -> None:
         """Creates the layer's namespace in the catalog if missing."""
         if self.register:
             self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{layer}`")
 
-    def _register(self, layer: str, table: str) -> None:
-        """Points the catalog table at the stored folder.  Only an external
-        table is replaced (dropping one removes metadata, never data); a
-        managed table of the same name is left alone and reported."""
+    def write(self, df: DataFrame, layer: str, table: str, *partition_by: str) -> str:
+        """Writes a folder that no commit names yet, and returns its place below the root."""
+        folder = f"{layer}/{table}/{uuid.uuid4().hex}"
+        df.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
+        return folder
+
+    @contextmanager
+    def change(self) -> Iterator[Change]:
+        """Everything written to the yielded change takes effect together, when the block ends well."""
+        change = Change(self)
+        yield change
+        self.log.change(change.applied)
+        self.publish(*change.replaced, *change.appended)
+
+    def notes(self) -> dict:
+        """What changes have noted so far."""
+        return self.log.latest()[1].get("notes", {})
+
+    def tables(self) -> dict[str, list[str]]:
+        """The folders of every table, named ``<layer>.<table>``."""
+        return self.log.latest()[1].get("tables", {})
+
+    def has(self, layer: str, table: str) -> bool:
+        return f"{layer}.{table}" in self.tables()
+
+    def publish(self, *names: str) -> None:
+        """Points the catalog views of the named tables (all by default) at their folders."""
         if not self.register:
             return
-        self.ensure_layer(layer)
-        name = f"`{layer}`.`{table}`"
-        if self.spark.catalog.tableExists(f"{layer}.{table}"):
-            kind = self.spark.catalog.getTable(f"{layer}.{table}").tableType
-            if kind != "EXTERNAL":
-                raise RuntimeError(f"{layer}.{table} exists as a {kind} table; not replacing it")
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{self.current(layer, table)}'")
-            self.spark.catalog.refreshTable(f"{layer}.{table}")
-        else:
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{self.current(layer, table)}'")
-
-    def finished(self, layer: str, table: str) -> list[str]:
-        """The table's finished folders, oldest first."""
-        jvm = self.spark._jvm
-        top = jvm.org.apache.hadoop.fs.Path(self.path(layer, table))
-        fs = top.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
-        done = jvm.org.apache.hadoop.fs.Path(f"{self.path(layer, table)}/*/_SUCCESS")
-        return sorted(str(f.getPath().getParent().toString()) for f in fs.globStatus(done) or [])
-
-    def current(self, layer: str, table: str) -> str:
-        """The folder that holds the table now."""
-        found = self.finished(layer, table)
-        if not found:
-            raise FileNotFoundError(self.path(layer, table))
-        return found[-1]
-
-    def _new(self, layer: str, table: str) -> str:
-        return f"{self.path(layer, table)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        for name in names or self.tables():
+            layer, table = name.split(".")
+            columns = ", ".join(f"`{c}`" for c in self.scan(layer, table).columns)
+            folders = [f"{self.root}/{f}".replace("`", "``") for f in self.tables()[name]]
+            publish_view(self.spark, layer, table, " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{f}`" for f in folders))
 
     def full_refresh(self, df: DataFrame, layer: str, table: str) -> None:
         """Replaces the table's contents with ``df``."""
-        df.write.parquet(self._new(layer, table))
-        self._register(layer, table)
+        with self.change() as change:
+            change.replace(df, layer, table)
 
     def append_rows(self, df: DataFrame, layer: str, table: str) -> None:
         """Adds ``df``'s rows to the table (creating it when missing)."""
-        found = self.finished(layer, table)
-        df.write.mode("append").parquet(found[-1] if found else self._new(layer, table))
-        self._register(layer, table)
+        with self.change() as change:
+            change.append(df, layer, table)
 
     def scan(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.current(layer, table))
-
-    def publish_view(self, df: DataFrame, layer: str, name: str) -> str:
-        """Publishes a lazy result as the temporary view ``<layer>_<name>``."""
-        view = f"{layer}_{name}"
-        df.createOrReplaceTempView(view)
-        return view
+        folders = self.tables().get(f"{layer}.{table}")
+        if not folders:
+            raise FileNotFoundError(f"{self.root}/{layer}/{table}")
+        return self.spark.read.parquet(*[f"{self.root}/{f}" for f in folders])
 
     def row_count(self, layer: str, table: str) -> DataFrame:
         return self.scan(layer, table).agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -101,7 +134,6 @@ class Warehouse:
             F.col("row_count").cast("long"))
 
 
-
 def scan_table(spark: SparkSession, layer: str, name: str) -> DataFrame:
-    """A registered layer table by its qualified name, e.g. ``silver.crm_cust_info``."""
+    """A published table by its qualified name, e.g. ``silver.crm_cust_info``."""
     return spark.table(f"`{layer}`.`{name}`")

@@ -84,7 +84,7 @@ def test_ingest_loads_and_counts(spark, scratch_dir, tables):
     parsed = brute_force(_feed(folder))
     lines = spark.read.parquet(os.path.join(folder, "feed_lines.parquet"))
     wh = Warehouse(spark, scratch_dir, register=False)
-    stats = {r.file_name: r for r in bronze.land_feeds(lines, wh).collect()}
+    stats = {r.file_name: r for r in bronze.land_feeds(lines, wh, max_errors=None).collect()}
     per_file = Counter((p[0], p[3] is None) for p in parsed)
     for name, r in stats.items():
         assert r.rows_loaded == per_file[(name, True)]
@@ -175,3 +175,22 @@ def test_file_names_in_any_case_unknown_files_and_line_ends(spark):
     assert got["prd_info.csv"].table_name == "crm_prd_info"
     assert got["PX_CAT_G1V2.csv"].table_name == "erp_px_cat_g1v2" and got["PX_CAT_G1V2.csv"].line == "A,b,c,Yes\r"
     assert got["other.csv"].reason == "unknown_file"
+
+
+def test_files_of_several_splits_read_like_small_ones(spark, scratch_dir):
+    # A made-up delivery whose lines have very different lengths, some ending in CRLF.
+    lines = ["id,name"] + [f"{i},{'x' * (i * 37 % 300)}" + "\r" * (i % 3 == 0) for i in range(2000)] + ["last"]
+    path = os.path.join(scratch_dir, "cust info+1.csv")
+    with open(path, "w", newline="") as fh:
+        fh.write("\n".join(lines))
+    settings = {"spark.sql.files.maxPartitionBytes": "7000", "spark.sql.files.openCostInBytes": "10"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        assert spark.read.text(path).rdd.getNumPartitions() > 20
+        got = read_feed_files(spark, path).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted((r.file_name, r.line_no, r.line) for r in got) == [("cust info+1.csv", i + 1, t) for i, t in enumerate(lines)]
