@@ -2,7 +2,8 @@
 
     python -m strata --raw /data/raw [--root /warehouse] [--land-feeds] [--as-of 2025-01-01]
 
-Prints the row count of every Silver and Gold output.  The session is taken
+Prints the row count of every Silver and Gold output, and how many rows of the reconciled
+Bronze tables became how many Silver rows.  The session is taken
 from the environment (``spark-submit`` settings) or created locally.
 """
 
@@ -13,7 +14,8 @@ import datetime as dt
 
 from pyspark.sql import SparkSession
 
-from strata.plans.warehouse import build_warehouse
+from strata.plans.warehouse import build_warehouse, load_counts
+from strata.sources.sinks import Warehouse
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -32,6 +34,8 @@ def main(argv: list[str] | None = None) -> None:
                              land_bronze=args.land_feeds)
     for row in counts.orderBy("layer", "table_name").collect():
         print(f"{row.layer}.{row.table_name}\t{row.row_count}")
+    for row in load_counts(Warehouse(spark, args.root)).collect():
+        print(f"{row.layer} rows of {row.table_name}\t{row.row_count}")
 
 
 if __name__ == "__main__":

@@ -50,6 +50,7 @@ NEEDS: dict[str, list[str]] = {
     "product_sales_summary": ["fact_sales"],
     "customer_age_sales": ["star_wide"],
     "product_margins": ["star_wide"],
+    "sales_margin_at_order_date": ["silver_sales", "product_history_scd2"],
     "feed_rejects": ["feed_lines_parsed"],
     "silver_width_check": ["silver_customers", "silver_products", "silver_sales",
                            "silver_locations", "silver_demographics", "silver_categories"],

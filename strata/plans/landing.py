@@ -60,7 +60,7 @@ def land_drop(wh: Warehouse, lines: DataFrame, drop_no: int, max_errors: int | N
             folders.setdefault(r.table_name, []).append(r.folder)
         for table in BRONZE:
             if table in folders:
-                change.replaced[f"bronze.{table}"] = sorted(folders[table])
+                change.put(sorted(folders[table]), BRONZE[table], "bronze", table)
             elif wh.has("bronze", table):
                 change.replace(wh.scan("bronze", table).limit(0), "bronze", table)
         rejected = parsed.filter(F.col("reason").isNotNull()).withColumn("drop_no", F.lit(drop_no))

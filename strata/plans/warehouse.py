@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.quality import row_count, union_all
@@ -31,13 +31,35 @@ class RunStopped(RuntimeError):
     """Raised when a run is told to stop after a number of steps."""
 
 
+def _counted(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """``df`` and the number of its rows, known once it has been written."""
+    seen = Observation()
+    return df.observe(seen, F.count(F.lit(1)).alias("rows")), seen
+
+
+def _refresh_silver(wh: Warehouse, raw: DataFrame, name: str, as_of: dt.datetime) -> None:
+    """Overwrites a Silver table.  For the reconciled ones it notes how many rows were read and written,
+    counted while the table is written."""
+    rows, read = _counted(raw)
+    rows, written = _counted(silver.CLEANSERS[name][1](rows, as_of))
+    with wh.change() as change:
+        change.replace(rows, "silver", name)
+        if name in RECONCILED:
+            change.notes[f"rows of {name}"] = [read.get.get("rows", 0), written.get.get("rows", 0)]
+
+
+def load_counts(wh: Warehouse) -> DataFrame:
+    """Bronze and Silver row counts of the last refresh, as it counted them: ``layer``, ``table_name``, ``row_count``."""
+    notes = wh.notes()
+    rows = [(layer, t, notes[f"rows of {t}"][i]) for i, layer in enumerate(("bronze", "silver")) for t in RECONCILED]
+    return wh.spark.createDataFrame(rows, "layer string, table_name string, row_count long")
+
+
 def _steps(spark: SparkSession, raw: dict[str, DataFrame], wh: Warehouse, as_of: dt.datetime):
     """The run as an ordered list of (layer, table, action) steps."""
     steps = []
-    for name, (source, clean) in silver.CLEANSERS.items():
-        steps.append(("silver", name,
-                      lambda name=name, source=source, clean=clean:
-                      wh.full_refresh(clean(raw[source], as_of), "silver", name)))
+    for name, (source, _) in silver.CLEANSERS.items():
+        steps.append(("silver", name, lambda name=name, source=source: _refresh_silver(wh, raw[source], name, as_of)))
 
     def stored(name: str) -> DataFrame:
         return wh.scan("silver", name)
@@ -66,7 +88,8 @@ def _steps(spark: SparkSession, raw: dict[str, DataFrame], wh: Warehouse, as_of:
 def refresh_warehouse(spark: SparkSession, raw: dict[str, DataFrame], wh: Warehouse,
                       as_of: dt.datetime = DEFAULT_AS_OF, stop_after: int | None = None) -> DataFrame:
     """Runs every step; returns (layer, table_name, row_count) of the ten
-    outputs as stored.  ``stop_after`` ends the run after that many steps."""
+    outputs as stored.  ``load_counts`` then reconciles Bronze and Silver.
+    ``stop_after`` ends the run after that many steps."""
     wh.ensure_layer("silver")
     wh.ensure_layer("gold")
     steps = _steps(spark, raw, wh, as_of)
@@ -178,3 +201,24 @@ def stored_wide(wh: Warehouse) -> DataFrame:
     """The reporting fact of the last completed run, read from storage."""
     return gold.stored_wide_fact(wh.scan("gold", "fact_sales"), wh.scan("gold", "dim_customer"),
                                  wh.scan("gold", "dim_product"))
+
+
+def preview_rows(df: DataFrame, layer: str, table: str, n: int) -> DataFrame:
+    """``n`` rows of a table, whichever come first, with their values as text."""
+    def shown(field) -> Column:
+        kind = field.dataType.typeName()
+        return F.date_format(field.name, "yyyy-MM-dd HH:mm:ss") if kind.startswith("timestamp") else F.col(field.name).cast("string")
+
+    return df.limit(n).select(
+        F.lit(layer).alias("layer"), F.lit(table).alias("table_name"),
+        (F.monotonically_increasing_id() + 1).cast("int").alias("row_no"), F.array(*[shown(f) for f in df.schema]).alias("fields"))
+
+
+def layer_previews(spark: SparkSession, folder: str) -> DataFrame:
+    """Refreshes the warehouse and shows ten rows of each Bronze and Silver table and five of each Gold one."""
+    wh = Warehouse(spark)
+    raw = raw_tables(spark, folder)
+    refresh_warehouse(spark, raw, wh)
+    return union_all([preview_rows(df, "bronze", t, 10) for t, df in raw.items()]
+                     + [preview_rows(wh.scan("silver", t), "silver", t, 10) for t in SILVER_TABLES]
+                     + [preview_rows(wh.scan("gold", t), "gold", t, 5) for t in GOLD_TABLES])

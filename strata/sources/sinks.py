@@ -12,13 +12,16 @@ every session of the same catalog can read it.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from strata.session import run_together
 from strata.sources.commits import CommitLog
 
 DEFAULT_SUBFOLDER = "strata"
@@ -45,22 +48,29 @@ class Change:
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
+        self.schemas: dict[str, str] = {}
         self.replaced: dict[str, list[str]] = {}
         self.appended: dict[str, list[str]] = {}
         self.notes: dict[str, object] = {}
 
     def replace(self, df: DataFrame, layer: str, table: str) -> None:
-        self.replaced[f"{layer}.{table}"] = [self._warehouse.write(df, layer, table)]
+        self.put([self._warehouse.write(df, layer, table)], df.schema, layer, table)
+
+    def put(self, folders: list[str], schema: StructType, layer: str, table: str) -> None:
+        """Makes written folders the table's only ones."""
+        self.replaced[f"{layer}.{table}"], self.schemas[f"{layer}.{table}"] = folders, schema.json()
         self.appended.pop(f"{layer}.{table}", None)
 
     def append(self, df: DataFrame, layer: str, table: str) -> None:
+        self.schemas[f"{layer}.{table}"] = df.schema.json()
         self.appended.setdefault(f"{layer}.{table}", []).append(self._warehouse.write(df, layer, table))
 
     def applied(self, content: dict) -> dict:
         tables = content.get("tables", {}) | self.replaced
         for name, folders in self.appended.items():
             tables[name] = tables.get(name, []) + folders
-        return {"tables": tables, "notes": content.get("notes", {}) | self.notes}
+        return {"tables": tables, "schemas": content.get("schemas", {}) | self.schemas,
+                "notes": content.get("notes", {}) | self.notes}
 
 
 class Warehouse:
@@ -106,12 +116,16 @@ class Warehouse:
         """Points the catalog views of the named tables (all by default) at their folders."""
         if not self.register:
             return
-        for name in names or self.tables():
+        _, content = self.log.latest()
+
+        def point(name: str) -> None:
             layer, table = name.split(".")
-            columns = ", ".join(f"`{c}`" for c in self.scan(layer, table).columns)
-            folders = [f"{self.root}/{f}".replace("`", "``") for f in self.tables()[name]]
+            columns = ", ".join(f"`{f['name']}`" for f in json.loads(content["schemas"][name])["fields"])
+            folders = [f"{self.root}/{f}".replace("`", "``") for f in content["tables"][name]]
             publish_view(self.spark, layer, table, " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{f}`" for f in folders))
 
+        run_together(*[lambda name=name: point(name) for name in names or content.get("tables", {})], workers=8)
+
     def full_refresh(self, df: DataFrame, layer: str, table: str) -> None:
         """Replaces the table's contents with ``df``."""
         with self.change() as change:
@@ -123,10 +137,12 @@ class Warehouse:
             change.append(df, layer, table)
 
     def scan(self, layer: str, table: str) -> DataFrame:
-        folders = self.tables().get(f"{layer}.{table}")
+        _, content = self.log.latest()
+        folders = content.get("tables", {}).get(f"{layer}.{table}")
         if not folders:
             raise FileNotFoundError(f"{self.root}/{layer}/{table}")
-        return self.spark.read.parquet(*[f"{self.root}/{f}" for f in folders])
+        schema = StructType.fromJson(json.loads(content["schemas"][f"{layer}.{table}"]))
+        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{f}" for f in folders])
 
     def row_count(self, layer: str, table: str) -> DataFrame:
         return self.scan(layer, table).agg(F.count(F.lit(1)).alias("row_count")).select(

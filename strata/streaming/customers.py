@@ -1,9 +1,8 @@
 """The newest record per customer number, kept current as records arrive.
 
-Each micro-batch is merged into a ``CustomerStore``: reduced to its newest
-record per customer number and combined with the stored records of the same
-customers, so an older record arriving later never replaces a newer one, and
-only the partitions of arriving customers are rewritten.
+Each micro-batch is merged into a ``CustomerStore``: the records that are newer than
+the stored ones of the same customers are added to its log, so an older record
+arriving later never replaces a newer one, and nothing stored is rewritten.
 """
 
 from __future__ import annotations
@@ -16,14 +15,14 @@ from pyspark.sql.streaming import StreamingQuery
 from strata.plans.history import CustomerStore
 from strata.schemas import BRONZE
 from strata.session import DEFAULT_AS_OF
+from strata.sources.sinks import Warehouse
 
 
 class CustomerStream:
     """Sink of a customer record stream into a customer store."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64,
-                 as_of: dt.datetime = DEFAULT_AS_OF):
-        self.store = CustomerStore(spark, path, buckets, as_of)
+    def __init__(self, spark: SparkSession, path: str, as_of: dt.datetime = DEFAULT_AS_OF):
+        self.store = CustomerStore(Warehouse(spark, path, register=False), as_of)
 
     def apply(self, raw_batch: DataFrame, batch_id: int) -> None:
         """Merges one micro-batch (a ``foreachBatch`` function); replaying a

@@ -10,6 +10,7 @@ import duckdb
 import pytest
 
 from strata.plans import history, silver
+from strata.sources.sinks import Warehouse
 from tests.conftest import assert_same_rows, data_dir, rows_of
 
 CUSTOMER_SCHEMA = ("cst_id bigint, cst_key string, cst_firstname string, cst_lastname string, "
@@ -20,7 +21,7 @@ def _d(s):
     return dt.date.fromisoformat(s) if s else None
 
 
-def test_merge_keeps_newer_record_only(spark, scratch_dir):
+def test_merge_keeps_newer_record_only(spark, scratch_dir, monkeypatch):
     # Made-up customer records: the same customer number in other case and
     # with a trailing space, an older record arriving later, a NULL key.
     first = spark.createDataFrame([
@@ -33,14 +34,23 @@ def test_merge_keeps_newer_record_only(spark, scratch_dir):
         (2, "CU2", "Bo", "Old", "S", "M", _d("2020-01-01")),
         (3, "CU3", "Di", "Fox", None, None, None),
     ], CUSTOMER_SCHEMA)
-    store = history.CustomerStore(spark, os.path.join(scratch_dir, "c"), buckets=4)
+    store = history.CustomerStore(Warehouse(spark, scratch_dir))
     store.merge(first)
+    before = store.wh.tables()["silver.crm_cust_log"]
     store.merge(second)
     store.merge(second)  # a replayed delivery changes nothing
+    assert store.wh.tables()["silver.crm_cust_log"][:1] == before  # nothing stored was rewritten
     got = {r.cst_id: (r.cst_key, r.cst_lastname) for r in store.current().collect()}
     assert got == {1: ("cu1 ", "Lee-Park"), 2: ("CU2", "Kim"), 3: ("CU3", "Fox")}
     both = first.unionByName(second)
     assert_same_rows(rows_of(store.current()), rows_of(silver.clean_customers(both)))
+    store.publish()
+    assert_same_rows(rows_of(spark.newSession().table("silver.crm_cust_info")), rows_of(store.current()))
+    monkeypatch.setattr(history, "COMPACT_AT", 2)
+    want = rows_of(store.current())
+    store.compact()
+    assert len(store.wh.tables()["silver.crm_cust_log"]) == 1
+    assert_same_rows(rows_of(store.current()), want)
 
 
 def _history_brute_force(folder):
@@ -123,7 +133,7 @@ def test_customer_history_ranges(spark, tables):
 
 
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", ["product_history_scd2", "customer_history_scd2"])
+@pytest.mark.parametrize("name", ["product_history_scd2", "customer_history_scd2", "sales_margin_at_order_date"])
 def test_histories_match_sql(spark, tables, name):
     from strata.plans.expected import expected_sql
     from tests.conftest import duck_for, duck_rows

@@ -55,7 +55,7 @@ def test_customer_stream_never_goes_back(spark, scratch_dir):
                                | F.col("cst_create_date").isNull())]
     for i, p in enumerate(newest_first):
         p.write.parquet(os.path.join(landing, f"d{i}"))
-    sink = CustomerStream(spark, os.path.join(scratch_dir, "customers"), buckets=8)
+    sink = CustomerStream(spark, os.path.join(scratch_dir, "customers"))
     sink.start(read_customer_stream(spark, landing + "/*"),
                os.path.join(scratch_dir, "checkpoint")).awaitTermination()
     assert_same_rows(rows_of(sink.current()), rows_of(silver.clean_customers(raw)), "customers")

@@ -86,7 +86,8 @@ def test_command_line_refresh(spark, scratch_dir, capsys):
     from strata.__main__ import main
     main(["--raw", data_dir("sf0.001"), "--root", scratch_dir, "--as-of", "2025-01-01"])
     lines = capsys.readouterr().out.strip().splitlines()
-    assert len(lines) == 10 and lines[0].startswith("gold.dim_customer\t")
+    assert len(lines) == 16 and lines[0].startswith("gold.dim_customer\t")
+    assert lines[10].startswith("bronze rows of crm_cust_info\t")
 
 
 def test_runs_at_once_and_readers_do_not_disturb_each_other(spark, scratch_dir):
@@ -121,3 +122,38 @@ def test_only_a_missing_table_counts_as_empty(spark, scratch_dir):
         f.write("broken on purpose for this test")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         PartitionedTable(spark, scratch_dir, ["id"]).merge(spark.range(3).selectExpr("id", "0 part"), lambda rows: rows)
+
+
+def test_counts_of_the_run_reconcile_and_previews_show_stored_rows(spark):
+    folder = data_dir("odd")
+    shown = warehouse.layer_previews(spark, folder).collect()
+    wh = Warehouse(spark)
+    assert rows_of(warehouse.load_counts(wh)) == rows_of(warehouse.layer_row_counts(spark, folder))
+    tables = {}
+    for r in shown:
+        tables.setdefault((r.layer, r.table_name), []).append(r)
+    assert len(tables) == 16 and {len(rows) for (layer, _), rows in tables.items() if layer == "gold"} == {5}
+    assert all([r.row_no for r in rows] == list(range(1, len(rows) + 1)) for rows in tables.values())
+    dates = {tuple(str(v) for v in r) for r in wh.scan("gold", "dim_date").collect()}
+    assert all(tuple(r.fields) in dates for r in tables["gold", "dim_date"])
+
+
+def test_empty_tables_reconcile(spark, scratch_dir):
+    wh = Warehouse(spark, scratch_dir, register=False)
+    raw = {t: df.limit(0) for t, df in warehouse.raw_tables(spark, data_dir("odd")).items()}
+    warehouse.refresh_warehouse(spark, raw, wh)
+    assert {r.row_count for r in warehouse.load_counts(wh).collect()} == {0}
+
+
+def test_single_tables_are_published_under_their_catalog_names(spark):
+    from strata.plans import publish, silver
+    folder, other = data_dir("sf0.001"), spark.newSession()
+    jobs = {"silver.crm_cust_info": publish.refresh_customers, "silver.crm_prd_info": publish.refresh_products,
+            "silver.crm_sales_details": publish.refresh_sales, "silver.erp_loc_a101": publish.refresh_locations,
+            "silver.erp_cust_az12": publish.refresh_demographics, "silver.erp_px_cat_g1v2": publish.refresh_categories,
+            "gold.dim_customer": publish.publish_customers, "gold.dim_product": publish.publish_products,
+            "gold.dim_date": publish.publish_dates, "gold.fact_sales": publish.publish_sales}
+    for name, job in jobs.items():
+        returned = rows_of(job(spark, folder))
+        assert returned and rows_of(other.table(name)) == returned, name
+    assert rows_of(other.table("silver.crm_sales_details")) == rows_of(silver.silver_sales(spark, folder))
