@@ -10,7 +10,10 @@ concentration of full min-wise hashing at the cost of a single pass.
 Documents that agree in a whole band of bins are compared on their full sets.
 Only connections count, so a band's bucket is not paired up: one member is held
 against those of other components, drops out, and the rest follows in further
-rounds until every bucket lies within one component.
+rounds until every bucket lies within one component.  What is still open after a few
+rounds has much in common without being similar enough.  It is dealt anew by its rarest
+shingles: two sets can only be similar when they share one of those.  There the join
+itself compares sizes and sketches, and only likely pairs leave it.
 """
 
 from __future__ import annotations
@@ -29,11 +32,14 @@ from strata.session import materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BANDS, BAND_BINS = 30, 4
+#: Texts at a similarity of 0.85 share a band with a probability of 0.99999, of 0.8 with 0.999 and of 0.5 with 0.2.
+BANDS, BAND_BINS = 30, 7
 BINS = BANDS * BAND_BINS
 #: Sketches this much below the wanted similarity are six standard deviations off.
-SLACK = 0.22
-PIVOT_ROUNDS = 5
+SLACK = 0.17
+BAND_ROUNDS = 3
+#: Shingles, of eight bytes each, in the sets that are sent to all tasks instead of the pairs to the sets.
+BROADCAST_SHINGLES = 4_000_000
 _UPPER = np.arange(256, dtype=np.uint8)
 _UPPER[65:91] += 32
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
@@ -114,9 +120,8 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: flo
     open_ = materialize(keys.join(shared, "key").select("key", "id", F.col("id").alias("label")))
     sets = materialize(_sets(docs, open_.select(F.col("id").alias("doc_id")).distinct(), words))
     signs = classes.select("id", "n", "bins")
-    labels, rounds = None, 0
-    while True:
-        rounds += 1
+    labels = None
+    for rounds in range(1, BAND_ROUNDS + 1):
         # The pivot comes from the bucket's smallest component: a stray is done with in one round.
         sizes = open_.groupBy("key", "label").agg(F.count(F.lit(1)).alias("c"), F.min("id").alias("pivot"))
         pivots = sizes.groupBy("key").agg(
@@ -126,22 +131,21 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: flo
         if pivots.isEmpty():
             break
         held = open_.join(pivots, "key")
-        if rounds <= PIVOT_ROUNDS:
-            pairs = held.filter("label != pivot_label").select(
-                F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
-        else:
-            # What is left are a few strays, each to be held against the other components of its buckets.
-            other = open_.select("key", F.col("id").alias("b"), F.col("label").alias("other"))
-            pairs = held.join(other, "key").filter("id < b and label != other").select(F.col("id").alias("a"), "b")
+        pairs = held.filter("label != pivot_label").select(
+            F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"))
         links = materialize(_confirmed(pairs.distinct(), signs, sets, share, similarity))
         if not links.isEmpty():
             labels = _merged(labels, links)
-        if rounds > PIVOT_ROUNDS:
-            break
         open_ = held.filter("id != pivot").select("key", "id", "label")
         if labels is not None:
             open_ = open_.drop("label").join(labels.withColumnRenamed("node", "id"), "id", "left").select(
                 "key", "id", F.coalesce("label", "id").alias("label"))
+        if rounds == BAND_ROUNDS:
+            rest = _by_rare_shingles(open_.select("id", "label").distinct(), sets, share)
+            pairs = materialize(_likely(materialize(rest), signs, share, similarity))
+            links = materialize(_similar_sets(pairs, _sets_of(pairs, sets), share))
+            labels = labels if links.isEmpty() else _merged(labels, links)
+            break
         open_ = materialize(open_)
     named = classes.select("n", "all", "id")
     if labels is not None:
@@ -179,6 +183,49 @@ def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     return texts.mapInPandas(read, "id long, items array<long>").dropDuplicates(["id"])
 
 
+def _by_rare_shingles(open_: DataFrame, sets: DataFrame, share: Column) -> DataFrame:
+    """Buckets (``key``, ``id``, ``label``) of the sets that share one of their rarest shingles.  A set looks at as many
+    as it could lack in common with a similar one, and one more."""
+    items = open_.join(sets, "id").select("id", "label", F.size("items").alias("n"), F.explode("items").alias("key"))
+    seen = items.groupBy("key").agg(F.count(F.lit(1)).alias("sets"))
+    ordered = (items.join(seen, "key").groupBy("id", "label", "n")
+               .agg(F.sort_array(F.collect_list(F.struct("sets", "key"))).alias("rarest")))
+    enough = F.col("n") - F.ceil(share * F.col("n") / 100) + 1
+    return (ordered.select("id", "label", F.explode(F.slice("rarest", F.lit(1), enough.cast("int"))).alias("item"))
+            .filter("item.sets > 1").select("item.key", "id", "label"))
+
+
+def _likely(buckets: DataFrame, signs: DataFrame, share: Column, similarity: float) -> DataFrame:
+    """Pairs (``a``, ``b``, with their sizes) of different components within a bucket whose sizes and sketches allow them to be similar.
+    Four bits of each bin are compared, sixteen bins at a time."""
+    words = range(-(-BINS // 16))
+    nibbles = F.hex("bins")  # two digits a bin, of which the second one is kept
+    packed = [F.conv(F.regexp_replace(F.substring(nibbles, 32 * i + 1, 32), ".(.)", "$1"), 16, -10).cast("long") for i in words]
+    known = materialize(signs.join(buckets.select("id").distinct(), "id", "left_semi").select("id", "n", F.array(*packed).alias("bits")))
+    rows = buckets.join(known, "id")
+    a = rows.select("key", F.col("id").alias("a"), F.col("label").alias("la"), F.col("n").alias("na"), F.col("bits").alias("ba"))
+    b = rows.select("key", F.col("id").alias("b"), F.col("label").alias("lb"), F.col("n").alias("nb"), F.col("bits").alias("bb"))
+    ones = F.lit(0x1111111111111111)
+    different = F.lit(0)
+    for i in words:
+        x = F.col("ba")[i].bitwiseXOR(F.col("bb")[i])
+        any_bit = x
+        for step in (1, 2, 3):
+            any_bit = any_bit.bitwiseOR(F.shiftrightunsigned(x, step))
+        different = different + F.bit_count(any_bit.bitwiseAND(ones))
+    sizes = F.least("na", "nb") * 100 >= share * F.greatest("na", "nb")
+    return (a.join(b, (a["key"] == b["key"]) & (F.col("a") < F.col("b")) & (F.col("la") != F.col("lb")) & sizes
+                   & (different <= int(BINS * (1 - similarity + SLACK)))).select("a", "b", "na", "nb").distinct())
+
+
+def _sets_of(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets of all ``pairs``; few small ones are marked for broadcast, since each may be in very many pairs."""
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    wanted = materialize(sets.join(ids, "id", "left_semi"))
+    size = wanted.agg(F.sum(F.size("items"))).first()[0] or 0
+    return F.broadcast(wanted) if size <= BROADCAST_SHINGLES else wanted
+
+
 def _confirmed(pairs: DataFrame, signs: DataFrame, sets: DataFrame, share: Column, similarity: float) -> DataFrame:
     """The pairs whose full sets are similar enough.  Sizes and sketches that rule it out spare the sets the way."""
     alike = F.pandas_udf(_alike, "double")
@@ -187,8 +234,13 @@ def _confirmed(pairs: DataFrame, signs: DataFrame, sets: DataFrame, share: Colum
     likely = (pairs.join(a, "a").join(b, "b")
               .filter(F.least("na", "nb") * 100 >= share * F.greatest("na", "nb"))
               .filter(alike("sa", "sb") >= similarity - SLACK).select("a", "b", "na", "nb"))
+    return _similar_sets(likely, sets, share)
+
+
+def _similar_sets(pairs: DataFrame, sets: DataFrame, share: Column) -> DataFrame:
+    """Those of ``pairs`` whose full sets have ``share`` percent of their union in common."""
     both = F.size(F.array_intersect("xa", "xb")).cast("long")
-    return (likely.join(sets.select(F.col("id").alias("a"), F.col("items").alias("xa")), "a")
+    return (pairs.join(sets.select(F.col("id").alias("a"), F.col("items").alias("xa")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("items").alias("xb")), "b")
             .filter(both * 100 >= share * (F.col("na") + F.col("nb") - both)).select("a", "b"))
 
