@@ -92,20 +92,25 @@ class BytePairCoder:
         return [self.ids[p] for p in part if p is not None]
 
     def piece(self, text: str) -> tuple[int, ...]:
-        found = self.known.get(text)
-        if found is None:
-            letters = text.encode().decode("latin-1").translate(self.to_letters)
-            found = tuple(itertools.chain.from_iterable(map(self.merge, self.fragments(letters))))
-            if len(text) <= 64:
-                if len(self.known) >= CACHED_PIECES:
-                    self.known.clear()
-                self.known[text] = found
+        letters = text.encode().decode("latin-1").translate(self.to_letters)
+        found = tuple(itertools.chain.from_iterable(map(self.merge, self.fragments(letters))))
+        if len(text) <= 64:
+            if len(self.known) >= CACHED_PIECES:
+                self.known.clear()
+            self.known[text] = found
+        return found
+
+    def pieces(self, texts: list[str]) -> list[tuple[int, ...]]:
+        """Looks all pieces up at once and encodes only those that are not known."""
+        found = list(map(self.known.get, texts))
+        if None in found:
+            return [self.known.get(t) or self.piece(t) if f is None else f for t, f in zip(texts, found)]
         return found
 
     def encode(self, text: str) -> np.ndarray:
         parts: list[tuple[int, ...]] = []
         for i, stretch in enumerate(self.at_added.split(text) if self.at_added else [text]):
-            parts.extend([(self.added[stretch],)] if i % 2 else map(self.piece, self.split.findall(stretch)))
+            parts.extend([(self.added[stretch],)] if i % 2 else self.pieces(self.split.findall(stretch)))
         return np.fromiter(itertools.chain.from_iterable(parts), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
