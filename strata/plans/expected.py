@@ -2,7 +2,8 @@
 
 Each ``sql/<name>.sql`` file states one result in plain SQL (DuckDB dialect)
 over the raw tables, which are expected as views under their own names, and
-over the results it builds on.  ``expected_sql`` stacks those results as
+over the results it builds on.  Reports also expect the star schema's ``dim_customer``,
+``dim_product`` and ``fact_sales`` as tables.  ``expected_sql`` stacks those results as
 common table expressions so every statement is self-contained.
 """
 
@@ -15,10 +16,7 @@ SQL_DIR = Path(__file__).with_name("sql")
 # Result -> results its statement reads (besides raw tables).
 NEEDS: dict[str, list[str]] = {
     "silver_sales": ["sales_lines"],
-    "dim_customer": ["silver_customers", "silver_demographics", "silver_locations"],
-    "dim_product": ["silver_products", "silver_categories"],
     "dim_date": ["silver_sales"],
-    "fact_sales": ["silver_sales", "dim_customer", "dim_product", "dim_date"],
     "customer_fanout_audit": ["dim_customer"],
     "orphan_sales_lines": ["silver_sales", "silver_customers", "silver_products"],
     "uncategorized_products": ["silver_products", "silver_categories"],

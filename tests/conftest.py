@@ -47,8 +47,11 @@ def scratch_dir():
     return tempfile.mkdtemp(prefix="strata-run-")
 
 
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
+def duck_for(folder: str, **tables) -> duckdb.DuckDBPyConnection:
+    """The raw tables of ``folder``, and Spark results given by name."""
     con = duckdb.connect()
+    for name, df in tables.items():
+        con.register(name, df.toArrow())
     for t in RAW_TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
@@ -56,6 +59,10 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def gold_tables(star) -> dict:
+    return {"dim_customer": star.dim_customer, "dim_product": star.dim_product, "fact_sales": star.fact_sales}
+
+
 def _norm(v):
     if isinstance(v, decimal.Decimal):
         return ("dec", str(v.quantize(decimal.Decimal("0.01"))) if v == v else "nan")

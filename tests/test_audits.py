@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from strata.plans import audits
+from strata.plans import audits, gold
 from strata.plans.expected import expected_sql
-from tests.conftest import assert_same_rows, data_dir, duck_for, duck_rows, rows_of
+from tests.conftest import assert_same_rows, data_dir, duck_for, duck_rows, gold_tables, rows_of
 
 AUDITS = ["duplicate_customer_ids", "missing_gender_rows", "missing_customer_id_rows",
           "gender_word_search", "padded_first_names", "customer_fanout_audit",
@@ -17,12 +17,16 @@ AUDITS = ["duplicate_customer_ids", "missing_gender_rows", "missing_customer_id_
           "silver_width_check"]
 
 
+OVER_GOLD = ["customer_fanout_audit", "customers_without_sales", "products_without_sales"]
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", AUDITS)
 def test_matches_sql(spark, tables, name):
     folder = data_dir(tables)
     got = rows_of(getattr(audits, name)(spark, folder))
-    want = duck_rows(duck_for(folder), expected_sql(name))
+    star = gold_tables(gold.build_star(spark, folder)) if name in OVER_GOLD else {}
+    want = duck_rows(duck_for(folder, **star), expected_sql(name))
     assert_same_rows(got, want, f"{name} on {tables}")
 
 

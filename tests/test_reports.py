@@ -11,7 +11,7 @@ import pytest
 
 from strata.plans import gold, reports
 from strata.plans.expected import expected_sql
-from tests.conftest import assert_same_rows, data_dir, duck_for, duck_rows, rows_of
+from tests.conftest import assert_same_rows, data_dir, duck_for, duck_rows, gold_tables, rows_of
 
 AS_OF = dt.date(2025, 1, 1)
 
@@ -55,7 +55,7 @@ def _star(spark, tables):
 @pytest.mark.parametrize("name", list(REPORTS))
 def test_matches_sql(spark, tables, name):
     got = rows_of(REPORTS[name](_star(spark, tables)))
-    want = duck_rows(duck_for(data_dir(tables)), expected_sql(name))
+    want = duck_rows(duck_for(data_dir(tables), **gold_tables(_star(spark, tables))), expected_sql(name))
     assert_same_rows(got, want, f"{name} on {tables}")
 
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 
 from strata.plans import gold, silver
 from strata.plans.expected import expected_sql
+from strata.schemas import GOLD, SILVER
 from tests.conftest import assert_same_rows, data_dir, duck_for, duck_rows, rows_of
 
 JOBS = {
@@ -15,10 +19,7 @@ JOBS = {
     "silver_locations": silver.silver_locations,
     "silver_demographics": silver.silver_demographics,
     "silver_categories": silver.silver_categories,
-    "dim_customer": gold.dim_customer,
-    "dim_product": gold.dim_product,
     "dim_date": gold.dim_date,
-    "fact_sales": gold.fact_sales,
 }
 
 
@@ -31,6 +32,32 @@ def test_matches_sql(spark, tables, name):
     assert_same_rows(got, want, f"{name} on {tables}")
 
 
+def test_star_of_a_few_made_up_rows(spark):
+    day = dt.datetime(2024, 1, 5)
+    frame = lambda rows, table: spark.createDataFrame([(*r, day) for r in rows], SILVER[table])
+    customers = frame([(7, "CU7", "Ann", "Lee", "M", "n/a", day.date()), (None, "CU9", "Bo", "Kim", "S", "Male", None),
+                       (3, "cu3 ", "Di", "Fox", "S", "Female", None)], "crm_cust_info")
+    demographics = frame([("CU3", dt.date(1990, 1, 1), "Male"), ("CU7", None, "Female")], "erp_cust_az12")
+    locations = frame([("CU3", "France"), ("CU3", "Germany")], "erp_loc_a101")
+    products = frame([(20, "AA_BB", "P1", "Bike", 3, "Road", day, None), (10, "CC_DD", "p1", "Bike", 4, "Road", day, None),
+                      (30, "XX_YY", "P2", "Hat", 1, "n/a", day, None)], "crm_prd_info")
+    categories = frame([("AA_BB", "Bikes", "Road", "Yes")], "erp_px_cat_g1v2")
+    line = lambda order, product, customer, date: (order, product, customer, date, None, None, Decimal(6), 2, Decimal(3))
+    sales = frame([line("S1", "P1", 7, day.date()), line("S2", "P2 ", 3, None), line("S3", "P2", 5, None), line("S4", "P9", 7, None)],
+                  "crm_sales_details")
+
+    dc = gold.customer_dimension(customers, demographics, locations)
+    assert sorted((r.customer_key, r.customer_number, r.gender, r.birthdate, r.country) for r in dc.collect()) == [
+        (1, "CU9", "Male", None, None), (2, "cu3 ", "Female", dt.date(1990, 1, 1), "France"),
+        (3, "cu3 ", "Female", dt.date(1990, 1, 1), "Germany"), (4, "CU7", "Female", None, None)]
+    dp = gold.product_dimension(products, categories)
+    assert sorted((r.product_key, r.source_product_id, r.cat) for r in dp.collect()) == [(1, 10, None), (2, 20, "Bikes"), (3, 30, None)]
+    fact = gold.sales_fact(sales, dc, dp)
+    assert fact.columns == GOLD["fact_sales"].fieldNames() and sorted(
+        (r.order_number, r.customer_key, r.product_key, r.order_date_key, int(r.sls_sales)) for r in fact.collect()) == [
+        ("S1", 4, 1, 20240105, 6), ("S1", 4, 2, 20240105, 6), ("S2", 2, 3, None, 6), ("S2", 3, 3, None, 6)]
+
+
 def test_salted_fact_equals_plain_fact(spark):
     folder = data_dir("sf0.01")
     raw = gold.read_raw(spark, folder, "crm_sales_details")
