@@ -24,7 +24,6 @@ CENTROIDS = 4
 #: A language's centroids are clustered on about so many of its training texts.
 FIT_ROWS = 1000
 REJECTED_SHARE = 0.01
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def letter_trigrams(text: str) -> np.ndarray:
@@ -100,7 +99,7 @@ def identify_language(docs: DataFrame, model: dict) -> DataFrame:
         for batch in batches:
             pred, score = ["und"] * len(batch), np.zeros(len(batch))
             rejected = np.ones(len(batch), bool)
-            rows = [i for i, t in enumerate(batch["text"]) if t and m["langs"] and LETTER.search(t)]
+            rows = [i for i, t in enumerate(batch["text"]) if t and m["langs"] and any(map(str.isalpha, t))]
             for at in range(0, len(rows), 500):
                 some = rows[at:at + 500]
                 near = tfidf([batch["text"].iat[i] for i in some], m["idf"]) @ m["centres"].T

@@ -21,6 +21,7 @@ MOST_REPEATS = 2.0    # a source gives at most so many times its own words
 WEIGHTS = (3.0, 1.0, 2.0)
 SLOT_WORDS = 4096
 CELLS = 1024          # pieces of the unit line that match points with shares
+ROW = "__row"         # where a caller may have numbered its rows
 GOLDEN = 0.6180339887498949
 
 
@@ -96,7 +97,7 @@ def mix_sources(docs: DataFrame, budget: float = BUDGET, most: float = MOST_REPE
     ``source_size``, ``target`` (words its source is to give), ``taken`` (words
     of the document in the mix, repeats counted) and ``first_slot`` (where it
     first appears, NULL if nowhere).  If ``docs`` number their rows in a column
-    ``row``, it is returned as well.
+    ``ROW``, it is returned as well.
 
     A NULL text has no words; documents without a source form one source, the
     last.  Where a source's schedule ends a few slots short of its target, its
@@ -104,11 +105,12 @@ def mix_sources(docs: DataFrame, budget: float = BUDGET, most: float = MOST_REPE
     """
     spark = docs.sparkSession
     shuffled = F.xxhash64(F.lit("order"), F.col("doc_id"))
-    own = [c for c in docs.columns if c == "row"]
+    own = [c for c in docs.columns if c == ROW]
+    named = [F.col("row").alias(c) for c in own]
     sized = materialize(docs.select(
         "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         shuffled.alias("turn"), F.shiftrightunsigned(shuffled, 48).alias("bucket"),
-        F.col("row") if own else F.monotonically_increasing_id().alias("row")))
+        F.col(ROW).alias("row") if own else F.monotonically_increasing_id().alias("row")))
     targets = materialize(source_targets(
         sized.groupBy("source").agg(F.sum("size").alias("source_size")), budget, most, weights))
     words = targets.agg(F.sum("target")).first()[0] or 0.0
@@ -116,12 +118,12 @@ def mix_sources(docs: DataFrame, budget: float = BUDGET, most: float = MOST_REPE
                         F.col("source").eqNullSafe(F.col("__source"))).drop("__source")
     placed = materialize(running_total(placed, "place", "bucket", ["turn", "doc_id", "size"], "size", "start"))
     if not words:
-        return placed.select(*own, "doc_id", "source", "size", "source_size", "target",
+        return placed.select(*named, "doc_id", "source", "size", "source_size", "target",
                              F.lit(0).cast("long").alias("taken"), F.lit(None).cast("long").alias("first_slot"))
     slots = int(-(-words // slot_words))
     # Each pass over a source lays the document's words on the source's line once more.
     goal = F.floor("target")
-    passes = placed.filter("size > 0").withColumn("from", F.explode(F.transform(
+    passes = placed.filter("size > 0 AND target >= 1").withColumn("from", F.explode(F.transform(
         F.sequence(F.lit(0), F.floor((goal - 1) / F.col("source_size"))),
         lambda p: F.col("start") + p * F.col("source_size"))))
     passes = passes.withColumn("until", F.least(F.col("from") + F.col("size"), goal)).filter("from < until")
@@ -134,7 +136,7 @@ def mix_sources(docs: DataFrame, budget: float = BUDGET, most: float = MOST_REPE
              .groupBy("row").agg(F.sum("words").alias("taken"),
                                  F.min(F.coalesce("slot", F.lit(slots) + F.col("nth"))).alias("first_slot")))
     return placed.join(taken, "row", "left").select(
-        *own, "doc_id", "source", "size", "source_size", "target",
+        *named, "doc_id", "source", "size", "source_size", "target",
         F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), F.col("first_slot").cast("long").alias("first_slot"))
 
 

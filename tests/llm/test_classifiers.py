@@ -29,6 +29,7 @@ def test_languages_are_told_apart(spark):
     assert sum(got[i].lang_pred == langs[i] for i in range(120, 240)) >= 118
     assert [got[i].lang_pred for i in range(240, 244)] == ["und"] * 4 and got[244].lang_pred in SOUNDS
     assert all(0 <= r.score <= 1 for r in got.values())
+    assert language_id.identify_language(documents(spark, ["½ ² 5!"]), model).first().lang_pred == "und"
 
 
 def test_nothing_learned_gives_no_language(spark):

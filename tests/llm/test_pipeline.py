@@ -113,3 +113,12 @@ def test_stages_decide_on_rows_where_ids_are_missing_or_repeated(spark, tmp_path
     assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == sorted((i or 0, t) for i, t in want)
     # One source gives one and a half times its words, so each text comes at least once.
     assert {(r.doc_id, r.text) for r in corpus_pipeline.mix(spark, docs, str(tmp_path)).collect()} == set(want)
+
+
+def test_stages_pass_other_columns_on(spark):
+    docs = documents(spark, ["a b c. " * 9, "a b c. " * 9, "d e f g h i j k. " * 9], ["s", "s", "t"])
+    docs = docs.withColumn("row", F.lit("mine")).withColumn("times", F.lit(7)).withColumn("group", F.lit(8))
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies, corpus_pipeline.mix):
+        docs = stage(spark, docs, "")
+        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars", "row", "times", "group"]
+        assert {(r.row, r.times, r.group) for r in docs.collect()} == {("mine", 7, 8)}

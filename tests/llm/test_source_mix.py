@@ -3,6 +3,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.llm.source_mix import mix_sources
 from tests.llm.rows import SCHEMA, documents
@@ -60,3 +61,11 @@ def test_empty_tables_and_wordless_texts(spark):
     assert mix_sources(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = mix_sources(documents(spark, [None, "", " "])).collect()
     assert [(r.size, r.target, r.taken) for r in rows] == [(0, 0.0, 0)] * 3
+
+
+def test_tiny_targets_and_clashing_columns(spark):
+    texts = ["one two three four five", "a b c d e f g", "h i j k l m n o"]
+    docs = documents(spark, texts, ["big", "small", "small"]).withColumn("row", F.lit(1)).withColumn("place", F.lit("x"))
+    assert {r.taken for r in mix_sources(docs, budget=0.05).collect() if r.target < 1} == {0}
+    got = mix_sources(docs).collect()
+    assert len(got) == 3 and all(0 < r.taken <= 2 * r.size for r in got)
