@@ -14,26 +14,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import bpe, exact_dedup, near_dedup, source_mix, toxicity
+from strata.llm.source_mix import ROW
 from strata.llm.text import read_documents
 from strata.session import checkpoint_dir
 
 
 def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with ``row``, a number of its own for each row, written down so that it stays."""
+    """``docs`` with ``ROW``, a number of its own for each row, written down so that it stays."""
     path = f"{checkpoint_dir(spark)}/rows-{uuid.uuid4()}"
-    docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def _by_row(rows: DataFrame) -> DataFrame:
     """The documents with their rows' numbers for ids, which may be missing or repeated."""
-    return rows.withColumn("doc_id", F.col("row")).drop("row")
+    return rows.withColumn("doc_id", F.col(ROW)).drop(ROW)
 
 
 def _one_of_each(rows: DataFrame, groups: DataFrame, chosen: Column) -> DataFrame:
-    """``rows`` with only the ``chosen`` one of each group; ``groups`` has ``row`` and ``group`` for all."""
-    kept = groups.join(rows.select("row", "doc_id"), "row").groupBy("group").agg(chosen.alias("row"))
-    return rows.join(kept.select("row"), "row", "left_semi").drop("row")
+    """``rows`` with only the ``chosen`` one of each group; ``groups`` has ``ROW`` and ``group`` for all."""
+    kept = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("group").agg(chosen.alias(ROW))
+    return rows.join(kept.select(ROW), ROW, "left_semi").drop(ROW)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,24 +42,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     rows = _numbered(spark, docs)
     scores = toxicity.score_toxicity(_by_row(rows), model)
-    rejected = scores.filter(F.col("score") >= toxicity.TOXIC_FROM).select(F.col("doc_id").alias("row"))
-    return rows.join(rejected, "row", "left_anti").select(*docs.columns)
+    rejected = scores.filter(F.col("score") >= toxicity.TOXIC_FROM).select(F.col("doc_id").alias(ROW))
+    return rows.join(rejected, ROW, "left_anti").select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one row of each text, that with the largest id."""
     rows = _numbered(spark, docs)
     groups = exact_dedup.exact_duplicates(_by_row(rows)).select(
-        F.col("doc_id").alias("row"), F.col("keep_id").alias("group"))
-    return _one_of_each(rows, groups, F.max_by("row", F.struct("doc_id", "row"))).select(*docs.columns)
+        F.col("doc_id").alias(ROW), F.col("keep_id").alias("group"))
+    return _one_of_each(rows, groups, F.max_by(ROW, F.struct("doc_id", ROW))).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one row of each group of linked texts, that with the smallest id."""
     rows = _numbered(spark, docs)
     groups = near_dedup.near_duplicates(_by_row(rows)).select(
-        F.col("doc_id").alias("row"), F.col("component_id").alias("group"))
-    first = F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+        F.col("doc_id").alias(ROW), F.col("component_id").alias("group"))
+    first = F.min_by(ROW, F.struct(F.col("doc_id").isNull(), "doc_id", ROW))
     return _one_of_each(rows, groups, first).select(*docs.columns)
 
 
@@ -66,9 +67,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats every document as often as the mix takes it, to the nearest whole number."""
     rows = _numbered(spark, docs)
     taken = source_mix.mix_sources(rows).select(
-        "row", F.round(F.try_divide("taken", "size")).cast("int").alias("times"))
-    return (rows.join(taken.filter("times > 0"), "row")
-            .withColumn("time", F.explode(F.sequence(F.lit(1), F.col("times")))).select(*docs.columns))
+        ROW, F.round(F.try_divide("taken", "size")).cast("int").alias("__times"))
+    return (rows.join(taken.filter("__times > 0"), ROW)
+            .withColumn("__time", F.explode(F.sequence(F.lit(1), F.col("__times")))).select(*docs.columns))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
