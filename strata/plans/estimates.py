@@ -15,6 +15,7 @@ from strata.functions import fold
 from strata.plans import gold, silver
 from strata.plans.silver import SALES_COLUMNS
 from strata.schemas import MONEY
+from strata.sources.tables import read_raw
 
 # Relative standard error of the distinct-count sketch.
 DISTINCT_RSD = 0.01
@@ -33,7 +34,7 @@ def monthly_distinct_customers(sales: DataFrame, rsd: float = DISTINCT_RSD) -> D
 
 def approx_distinct_customers_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct buying customers per order month."""
-    return monthly_distinct_customers(silver.silver_sales(spark, folder))
+    return monthly_distinct_customers(silver.cleanse_sales_lines(read_raw(spark, folder, "crm_sales_details")))
 
 
 def amount_quantiles(wide: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -46,7 +47,7 @@ def amount_quantiles(wide: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> Data
 
 def approx_sales_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile line amount per category."""
-    return amount_quantiles(gold.build_star(spark, folder).wide)
+    return amount_quantiles(gold.sales_without_keys(spark, folder))
 
 
 def heavy_products(sales: DataFrame, share: float = 0.01, slack: float = 0.25,

@@ -130,18 +130,21 @@ def wide_sales_fact(sales: DataFrame, dim_customer: DataFrame, dim_product: Data
     Joining here once gives the same rows as joining the fact back to its
     dimensions on the surrogate keys (they are unique), without a second pass.
     Lines of hot customers and products are salted so that no single task
-    joins all of them.
+    joins all of them.  Customers and products that were never numbered give
+    the same rows without the two surrogate keys.
     """
     hot = hot or HotKeys.none()
-    dc = dim_customer.select("customer_key", F.col("source_customer_id").alias("__cid"),
+    customer_key = [c for c in dim_customer.columns if c == "customer_key"]
+    product_key = [c for c in dim_product.columns if c == "product_key"]
+    dc = dim_customer.select(*customer_key, F.col("source_customer_id").alias("__cid"),
                              *WIDE_CUSTOMER)
-    dp = dim_product.select("product_key", fold("prd_key").alias("__pk"),
+    dp = dim_product.select(*product_key, fold("prd_key").alias("__pk"),
                             *[F.col(c).alias(f"__p_{c}") for c in WIDE_PRODUCT])
     sd = sales.withColumn("__sk", fold("sls_prd_key"))
     joined = salted_join(sd, dc, "sls_cust_id", "__cid", hot.customers, SALTS)
     joined = salted_join(joined, dp, "__sk", "__pk", hot.products, SALTS)
     return joined.select(
-        F.col("sls_ord_num").alias("order_number"), "customer_key", "product_key",
+        F.col("sls_ord_num").alias("order_number"), *customer_key, *product_key,
         date_key("sls_order_dt").alias("order_date_key"),
         F.col("sls_ship_dt").alias("ship_date"), F.col("sls_due_dt").alias("due_date"),
         "sls_quantity", "sls_price", "sls_sales",
@@ -204,6 +207,17 @@ def build_star(spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS
     return star_from_silver(silver_tables(spark, folder, as_of), raw_sales=raw_sales)
 
 
+def sales_without_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide fact without surrogate keys, for reports that show none: neither
+    dimension is numbered, so nothing is sorted or checkpointed."""
+    s = silver_tables(spark, folder)
+    return wide_sales_fact(
+        s["crm_sales_details"],
+        enrich_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]),
+        enrich_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]),
+        find_hot_keys(read_raw(spark, folder, "crm_sales_details")))
+
+
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Customer dimension with gap-free keys in source-id order."""
     s = silver_tables(spark, folder)
@@ -217,8 +231,8 @@ def dim_product(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    """Date dimension over the observed order dates."""
-    return date_dimension(silver.silver_sales(spark, folder))
+    """Date dimension over the observed order dates (repeated lines add none)."""
+    return date_dimension(silver.cleanse_sales_lines(read_raw(spark, folder, "crm_sales_details")))
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:

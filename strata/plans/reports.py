@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from strata.functions import fold, whole_years_between
 from strata.plans import gold, silver
 from strata.schemas import TOTAL
-from strata.session import DEFAULT_AS_OF
+from strata.session import DEFAULT_AS_OF, materialize
 
 
 def _wide(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +47,7 @@ def monthly_totals(wide: DataFrame) -> DataFrame:
 
 def monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, units, orders and lines per month of order date."""
-    return monthly_totals(_wide(spark, folder))
+    return monthly_totals(gold.sales_without_keys(spark, folder))
 
 
 def country_category_totals(wide: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def country_category_totals(wide: DataFrame) -> DataFrame:
 
 def sales_by_country_category(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, units and buyers per customer country and product category."""
-    return country_category_totals(_wide(spark, folder))
+    return country_category_totals(gold.sales_without_keys(spark, folder))
 
 
 def top_products(wide: DataFrame, k: int = 10) -> DataFrame:
@@ -150,12 +150,10 @@ def revenue_running_total(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def growth(months: DataFrame) -> DataFrame:
-    """Each month against the calendar month before it (a join on the month
-    index, so a missing month gives NULL rather than an older month)."""
-    idx = (F.col("year") * 12 + F.col("month") - 1)
-    cur = months.select("year", "month", "revenue", idx.alias("__i"))
-    prev = months.select((idx + 1).alias("__i"), F.col("revenue").alias("prev_revenue"))
-    joined = cur.join(prev, "__i", "left")
+    """Each month against the calendar month before it; after a missing month
+    there is none.  The window holds one row per month, never sales lines."""
+    before = Window.orderBy(F.col("year") * 12 + F.col("month")).rangeBetween(-1, -1)
+    joined = months.withColumn("prev_revenue", F.first("revenue").over(before))
     g = F.when(F.col("prev_revenue").isNull() | (F.col("prev_revenue") == 0), F.lit(None)) \
         .otherwise((F.col("revenue") - F.col("prev_revenue")).cast("double")
                    / F.col("prev_revenue").cast("double"))
@@ -171,8 +169,8 @@ def customer_months(wide: DataFrame) -> DataFrame:
     """Distinct (customer, order month) pairs with each customer's first month."""
     cm = (wide.filter(F.col("order_date").isNotNull())
           .select("customer_key", F.trunc("order_date", "month").alias("month_start")).distinct())
-    first = cm.groupBy("customer_key").agg(F.min("month_start").alias("cohort_month"))
-    return cm.join(first, "customer_key")
+    # A window per customer holds no more rows than there are months.
+    return cm.withColumn("cohort_month", F.min("month_start").over(Window.partitionBy("customer_key")))
 
 
 def new_and_returning(wide: DataFrame) -> DataFrame:
@@ -193,10 +191,10 @@ def cohorts(wide: DataFrame) -> DataFrame:
     since = F.months_between("month_start", "cohort_month").cast("int")
     active = cm.groupBy("cohort_month", since.alias("months_since")).agg(
         F.count(F.lit(1)).alias("active_customers"))
-    sizes = cm.filter(F.col("month_start") == F.col("cohort_month")).groupBy("cohort_month").agg(
-        F.count(F.lit(1)).alias("cohort_size"))
-    return active.join(sizes, "cohort_month").select(
-        "cohort_month", "months_since", "cohort_size", "active_customers")
+    # Everyone in a cohort buys in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("cohort_month"))
+    return active.select("cohort_month", "months_since", size.alias("cohort_size"), "active_customers")
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
@@ -273,7 +271,7 @@ def rollup_year_country_category(wide: DataFrame) -> DataFrame:
 
 def sales_rollup_year_country_category(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue by year, country and category with subtotals and a grand total."""
-    return rollup_year_country_category(_wide(spark, folder))
+    return rollup_year_country_category(gold.sales_without_keys(spark, folder))
 
 
 def category_years(wide: DataFrame, years=range(2020, 2025)) -> DataFrame:
@@ -287,7 +285,7 @@ def category_years(wide: DataFrame, years=range(2020, 2025)) -> DataFrame:
 
 def yearly_category_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per category in a column per order year."""
-    return category_years(_wide(spark, folder))
+    return category_years(gold.sales_without_keys(spark, folder))
 
 
 def product_line_years(wide: DataFrame) -> DataFrame:
@@ -311,7 +309,7 @@ def weekday_pattern(wide: DataFrame) -> DataFrame:
 
 def weekday_sales_pattern(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and lines by weekday of order date."""
-    return weekday_pattern(_wide(spark, folder))
+    return weekday_pattern(gold.sales_without_keys(spark, folder))
 
 
 def product_summary(wide: DataFrame) -> DataFrame:
@@ -379,6 +377,7 @@ def rfm_segments(wide: DataFrame, as_of: dt.date, accuracy: int = 10_000) -> Dat
         F.datediff(F.lit(as_of.isoformat()).cast("date"), F.max("order_date")).alias("recency_days"),
         F.count_distinct("order_number").alias("orders"),
         F.coalesce(F.sum("sls_sales"), F.lit(0)).cast(TOTAL).alias("revenue"))
+    per = materialize(per)  # read for the cut points and again for the scores
     cuts = per.agg(*[F.percentile_approx(c, RFM_CUTS, accuracy).alias(c)
                      for c in ("recency_days", "orders", "revenue")]).first()
     if cuts is None or cuts["orders"] is None:
