@@ -91,26 +91,16 @@ def schedule(spark: SparkSession, targets: DataFrame, slots: int) -> DataFrame:
     return running_total(filled, "place", "run", ["slot"], "one", "nth").select("place", "nth", "slot")
 
 
-def mix_sources(docs: DataFrame, budget: float = BUDGET, most: float = MOST_REPEATS,
-                weights: tuple[float, ...] = WEIGHTS, slot_words: int = SLOT_WORDS) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``source``, ``size`` (words),
-    ``source_size``, ``target`` (words its source is to give), ``taken`` (words
-    of the document in the mix, repeats counted) and ``first_slot`` (where it
-    first appears, NULL if nowhere).  If ``docs`` number their rows in a column
-    ``ROW``, it is returned as well.
-
-    A NULL text has no words; documents without a source form one source, the
-    last.  Where a source's schedule ends a few slots short of its target, its
-    last blocks follow after the schedule.
-    """
+def _dealt(docs: DataFrame, budget: float, most: float, weights: tuple[float, ...],
+           slot_words: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ``docs`` with sizes and targets, and what the mix takes of them (None if
+    nothing): one row per ``row``, ``pass`` over its source and ``slot``, with ``words``."""
     spark = docs.sparkSession
     shuffled = F.xxhash64(F.lit("order"), F.col("doc_id"))
-    own = [c for c in docs.columns if c == ROW]
-    named = [F.col("row").alias(c) for c in own]
     sized = materialize(docs.select(
         "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         shuffled.alias("turn"), F.shiftrightunsigned(shuffled, 48).alias("bucket"),
-        F.col(ROW).alias("row") if own else F.monotonically_increasing_id().alias("row")))
+        F.col(ROW).alias("row") if ROW in docs.columns else F.monotonically_increasing_id().alias("row")))
     targets = materialize(source_targets(
         sized.groupBy("source").agg(F.sum("size").alias("source_size")), budget, most, weights))
     words = targets.agg(F.sum("target")).first()[0] or 0.0
@@ -118,27 +108,58 @@ def mix_sources(docs: DataFrame, budget: float = BUDGET, most: float = MOST_REPE
                         F.col("source").eqNullSafe(F.col("__source"))).drop("__source")
     placed = materialize(running_total(placed, "place", "bucket", ["turn", "doc_id", "size"], "size", "start"))
     if not words:
-        return placed.select(*named, "doc_id", "source", "size", "source_size", "target",
-                             F.lit(0).cast("long").alias("taken"), F.lit(None).cast("long").alias("first_slot"))
+        return placed, None
     slots = int(-(-words // slot_words))
     # Each pass over a source lays the document's words on the source's line once more.
     goal = F.floor("target")
-    passes = placed.filter("size > 0 AND target >= 1").withColumn("from", F.explode(F.transform(
-        F.sequence(F.lit(0), F.floor((goal - 1) / F.col("source_size"))),
-        lambda p: F.col("start") + p * F.col("source_size"))))
+    passes = placed.filter("size > 0 AND target >= 1").withColumn("pass", F.explode(
+        F.sequence(F.lit(0), F.floor((goal - 1) / F.col("source_size")))))
+    passes = passes.withColumn("from", F.col("start") + F.col("pass") * F.col("source_size"))
     passes = passes.withColumn("until", F.least(F.col("from") + F.col("size"), goal)).filter("from < until")
     pieces = passes.withColumn("nth", F.explode(F.sequence(
         F.floor(F.col("from") / slot_words), F.floor((F.col("until") - 1) / slot_words))))
     inside = (F.least(F.col("until"), (F.col("nth") + 1) * slot_words)
               - F.greatest(F.col("from"), F.col("nth") * slot_words))
-    taken = (pieces.select("row", "place", "nth", inside.alias("words"))
-             .join(schedule(spark, targets, slots), ["place", "nth"], "left")
-             .groupBy("row").agg(F.sum("words").alias("taken"),
-                                 F.min(F.coalesce("slot", F.lit(slots) + F.col("nth"))).alias("first_slot")))
+    return placed, (pieces.select("row", "size", "pass", "from", "place", "nth", inside.alias("words"))
+                    .join(schedule(spark, targets, slots), ["place", "nth"], "left")
+                    .withColumn("slot", F.coalesce("slot", F.lit(slots) + F.col("nth"))))
+
+
+def mix_sources(docs: DataFrame, budget: float = BUDGET, most: float = MOST_REPEATS,
+                weights: tuple[float, ...] = WEIGHTS, slot_words: int = SLOT_WORDS) -> DataFrame:
+    """One row per row of ``docs``: ``doc_id``, ``source``, ``size`` (words),
+    ``source_size``, ``target`` (words its source is to give), ``taken`` (words
+    of the document in the mix, repeats counted) and ``first_slot`` (where it
+    first appears, NULL if nowhere).  If ``docs`` number their rows in a column
+    ``ROW``, it is returned as well.
+
+    A NULL text has no words; documents without a source form one source, the
+    last.  Where a source's schedule ends a few slots short of its target, its
+    last blocks follow after the schedule.
+    """
+    named = [F.col("row").alias(c) for c in docs.columns if c == ROW]
+    placed, pieces = _dealt(docs, budget, most, weights, slot_words)
+    if pieces is None:
+        return placed.select(*named, "doc_id", "source", "size", "source_size", "target",
+                             F.lit(0).cast("long").alias("taken"), F.lit(None).cast("long").alias("first_slot"))
+    taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
     return placed.join(taken, "row", "left").select(
         *named, "doc_id", "source", "size", "source_size", "target",
         F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), F.col("first_slot").cast("long").alias("first_slot"))
 
 
+def scheduled_copies(docs: DataFrame, budget: float = BUDGET, most: float = MOST_REPEATS,
+                     weights: tuple[float, ...] = WEIGHTS, slot_words: int = SLOT_WORDS) -> DataFrame:
+    """The mix in whole documents: ``ROW`` of ``docs``, once for every copy that the mix takes
+    at least half of, with the ``slot`` where the copy begins and its ``start`` among the words
+    of its source.  Sorted by both, sources alternate as the schedule says."""
+    placed, pieces = _dealt(docs, budget, most, weights, slot_words)
+    if pieces is None:
+        return placed.limit(0).select(F.col("row").alias(ROW), F.lit(0).cast("long").alias("slot"), "start")
+    return (pieces.groupBy("row", "size", "pass", F.col("from").alias("start"))
+            .agg(F.sum("words").alias("words"), F.min_by("slot", "nth").cast("long").alias("slot"))
+            .filter("words * 2 >= size").select(F.col("row").alias(ROW), "slot", "start"))
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return mix_sources(read_documents(spark, folder))

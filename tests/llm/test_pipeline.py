@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from strata.llm import gated_lm
+from strata.llm.source_mix import scheduled_copies
 from tests.llm.rows import SCHEMA, documents
 
 
@@ -122,3 +123,21 @@ def test_stages_pass_other_columns_on(spark):
         docs = stage(spark, docs, "")
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars", "row", "times", "group"]
         assert {(r.row, r.times, r.group) for r in docs.collect()} == {("mine", 7, 8)}
+
+
+def test_rows_get_numbers_of_their_own_and_mixes_alternate_by_slot(spark, tmp_path):
+    texts = [" ".join(["w"] * 40)] * 400
+    documents(spark, texts, ["a", "b"] * 200).repartition(3).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    repeated = docs.withColumn("text", F.explode(F.array("text", F.lit("another"))))
+    for given, rows in ((docs, 400), (repeated, 800)):
+        numbered = corpus_pipeline._numbered(spark, given)
+        numbers = [r[0] for r in numbered.select(corpus_pipeline.ROW).collect()]
+        assert len(set(numbers)) == len(numbers) == rows
+        assert {tuple(r) for r in numbered.collect()} == {tuple(r) for r in numbered.collect()}
+    copies = scheduled_copies(corpus_pipeline._numbered(spark, docs), slot_words=40)
+    rows = copies.join(corpus_pipeline._numbered(spark, docs), corpus_pipeline.ROW).orderBy("slot", "start").collect()
+    # Weights 3 and 1: of 24,000 words source a gives its limit of 16,000.
+    assert len(rows) == 600
+    for at in range(0, 500, 50):
+        assert abs(sum(r.source == "a" for r in rows[at:at + 60]) - 40) <= 4
