@@ -10,20 +10,40 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm import bpe, exact_dedup, near_dedup, source_mix, toxicity
 from strata.llm.source_mix import ROW
 from strata.llm.text import read_documents
-from strata.session import checkpoint_dir
+from strata.operators.joins import bounded_broadcast
+from strata.session import checkpoint_dir, materialize
+
+FILE, SLOT, START = "__file", "__slot", "__start"
+
+
+def _by_place(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``ROW`` from each row's place: its file's among all files and its own in the file."""
+    at = docs.select("*", F.col("_metadata.file_path").alias(FILE), F.col("_metadata.row_index").alias(ROW))
+    # One short row per file, as the session's own list of files has.
+    files = at.select(FILE).distinct().withColumn("__file_no", F.row_number().over(Window.orderBy(FILE)).cast("long"))
+    return (at.join(F.broadcast(materialize(files)), FILE)
+            .withColumn(ROW, F.shiftleft("__file_no", 40) + F.col(ROW)).drop(FILE, "__file_no"))
 
 
 def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with ``ROW``, a number of its own for each row, written down so that it stays."""
+    """``docs`` with ``ROW``, a number of its own for each row that stays the same whenever it is
+    read.  Documents that are not simply the rows of Parquet files are written down first."""
+    try:
+        rows = _by_place(docs)
+        if rows.groupBy(ROW).count().filter("count > 1").isEmpty():
+            return rows
+    except AnalysisException:  # no files behind the documents
+        pass
     path = f"{checkpoint_dir(spark)}/rows-{uuid.uuid4()}"
-    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
-    return spark.read.parquet(path)
+    docs.write.parquet(path)
+    return _by_place(spark.read.schema(docs.schema).parquet(path))
 
 
 def _by_row(rows: DataFrame) -> DataFrame:
@@ -31,10 +51,18 @@ def _by_row(rows: DataFrame) -> DataFrame:
     return rows.withColumn("doc_id", F.col(ROW)).drop(ROW)
 
 
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``rows`` but those whose ``ROW`` is in ``dropped``.  Texts stay where they are if few go."""
+    return rows.join(bounded_broadcast(materialize(dropped.select(ROW))), ROW, "left_anti").drop(ROW)
+
+
 def _one_of_each(rows: DataFrame, groups: DataFrame, chosen: Column) -> DataFrame:
     """``rows`` with only the ``chosen`` one of each group; ``groups`` has ``ROW`` and ``group`` for all."""
-    kept = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("group").agg(chosen.alias(ROW))
-    return rows.join(kept.select(ROW), ROW, "left_semi").drop(ROW)
+    groups = materialize(groups)
+    members = groups.join(groups.groupBy("group").count().filter("count > 1").select("group"), "group")
+    members = materialize(members.join(rows.select(ROW, "doc_id"), ROW))
+    kept = members.groupBy("group").agg(chosen.alias(ROW)).select(ROW)
+    return _without(rows, members.join(kept, ROW, "left_anti"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +71,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     rows = _numbered(spark, docs)
     scores = toxicity.score_toxicity(_by_row(rows), model)
     rejected = scores.filter(F.col("score") >= toxicity.TOXIC_FROM).select(F.col("doc_id").alias(ROW))
-    return rows.join(rejected, ROW, "left_anti").select(*docs.columns)
+    return _without(rows, rejected).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,12 +92,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeats every document as often as the mix takes it, to the nearest whole number."""
+    """Every document as often as the mix takes it, to the nearest whole number, in the order of
+    the schedule: any stretch of the result holds the sources close to their weights."""
     rows = _numbered(spark, docs)
-    taken = source_mix.mix_sources(rows).select(
-        ROW, F.round(F.try_divide("taken", "size")).cast("int").alias("__times"))
-    return (rows.join(taken.filter("__times > 0"), ROW)
-            .withColumn("__time", F.explode(F.sequence(F.lit(1), F.col("__times")))).select(*docs.columns))
+    copies = materialize(source_mix.scheduled_copies(rows).select(
+        ROW, F.col("slot").alias(SLOT), F.col("start").alias(START)))
+    return (rows.join(copies, ROW).repartitionByRange(SLOT, START).sortWithinPartitions(SLOT, START, ROW)
+            .select(*docs.columns))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
