@@ -18,7 +18,7 @@ from strata.operators.quality import (
 )
 from strata.operators.ranking import number_rows
 from strata.plans import gold, silver
-from strata.plans.silver import SALES_COLUMNS, SALES_STRINGS
+from strata.plans.silver import ORDER_COLUMNS, SALES_COLUMNS, SALES_STRINGS
 from strata.functions.dates import parse_int_date
 from strata.schemas import BRONZE, WIDTHS
 from strata.sources.tables import read_raw
@@ -132,7 +132,7 @@ def product_dates_inverted(spark: SparkSession, folder: str) -> DataFrame:
 
 def collapsed_lines(raw_sales: DataFrame) -> DataFrame:
     """Cleansed sales lines that several raw lines collapsed into."""
-    groups = count_folded_groups(silver.cleanse_sales_lines(raw_sales), SALES_STRINGS, "raw_lines")
+    groups = count_folded_groups(silver.cleanse_sales_lines(raw_sales), SALES_STRINGS, "raw_lines", ORDER_COLUMNS)
     return groups.filter(F.col("raw_lines") > 1)
 
 

@@ -21,7 +21,7 @@ from strata.operators.dedup import distinct_rows
 from strata.operators.ranking import number_rows
 from strata.plans import gold, silver
 from strata.plans.history import COMPACT_AT, CUSTOMER_LOG, CustomerStore
-from strata.plans.silver import SALES_COLUMNS, SALES_STRINGS, cleanse_sales_lines
+from strata.plans.silver import ORDER_COLUMNS, SALES_COLUMNS, SALES_STRINGS, cleanse_sales_lines
 from strata.session import DEFAULT_AS_OF, materialize, run_together
 from strata.sources.sinks import Warehouse, publish_view
 
@@ -78,7 +78,7 @@ class DeliveredWarehouse:
     def _fresh_lines(self, raw: DataFrame) -> DataFrame:
         """Delivered lines that are new, or spelled smaller than the stored ones.  Only stored lines
         of the same span of order dates are read, since equal lines have equal dates."""
-        lines = materialize(distinct_rows(cleanse_sales_lines(raw), folded=SALES_STRINGS))
+        lines = materialize(distinct_rows(cleanse_sales_lines(raw), folded=SALES_STRINGS, together=ORDER_COLUMNS))
         stored = self._log(SALES_LOG, lines)
         span = lines.agg(F.min("sls_order_dt"), F.max("sls_order_dt")).first()
         stored = stored.filter(F.col("sls_order_dt").isNull() | F.col("sls_order_dt").between(*span))

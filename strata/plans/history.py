@@ -22,7 +22,7 @@ from strata.operators.ranking import number_rows
 from strata.operators.versions import join_valid, validity_ranges
 from strata.plans import gold
 from strata.plans.silver import (
-    SALES_COLUMNS, SALES_STRINGS, clean_sales, cleanse_sales_lines, customer_columns,
+    ORDER_COLUMNS, SALES_COLUMNS, SALES_STRINGS, clean_sales, cleanse_sales_lines, customer_columns,
     customer_key_filter,
 )
 from strata.schemas import BRONZE, TOTAL
@@ -181,7 +181,7 @@ def assign_stable_keys(members: DataFrame, natural: list[str], key: str,
 
 def new_sales_lines(arrived_raw: DataFrame, stored_silver: DataFrame) -> DataFrame:
     """Cleansed, collapsed arriving lines that equal no stored Silver line."""
-    lines = distinct_rows(cleanse_sales_lines(arrived_raw), folded=SALES_STRINGS)
+    lines = distinct_rows(cleanse_sales_lines(arrived_raw), folded=SALES_STRINGS, together=ORDER_COLUMNS)
     keys = [fold(c) if c in SALES_STRINGS else F.col(c) for c in SALES_COLUMNS]
     old = stored_silver.select(*[k.alias(f"__o{i}") for i, k in enumerate(keys)])
     new = lines.select("*", *[k.alias(f"__n{i}") for i, k in enumerate(keys)])

@@ -61,3 +61,10 @@ def test_merges_read_only_touched_partitions(spark, scratch_dir):
     import re
     pruned = re.search(r"PartitionFilters: \[([^\]]*)\]", plan)
     assert pruned and "part#" in pruned.group(1) and "4" in pruned.group(1)
+
+
+@pytest.mark.parametrize("job", [silver.silver_sales, silver.silver_locations, audits.collapsed_sales_lines])
+def test_equal_lines_meet_before_they_are_combined(spark, job):
+    """Combining in the input tasks would sort whole input splits."""
+    plan = plan_of(job(spark, data_dir("sf0.001")))
+    assert "Aggregate" in plan.split("Exchange")[0] and "Aggregate" not in plan.split("Exchange")[-1]
