@@ -7,3 +7,6 @@ function of the stored rows and the batch, so a batch replayed after a failure
 leaves the table as it was, and a restarted query neither loses nor repeats
 lines.
 """
+
+# Size of the files that one micro-batch takes, unless a single file is larger.
+BATCH_BYTES = 1 << 30

@@ -17,10 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions import timestamp_literal
 from strata.operators.dedup import distinct_rows
-from strata.plans.silver import SALES_COLUMNS, SALES_STRINGS, cleanse_sales_lines
+from strata.plans.silver import ORDER_COLUMNS, SALES_COLUMNS, SALES_STRINGS, cleanse_sales_lines
 from strata.schemas import TOTAL
 from strata.session import DEFAULT_AS_OF
 from strata.sources.partitioned import PART, PartitionedTable
+from strata.streaming import BATCH_BYTES
 
 SILVER_COLUMNS = SALES_COLUMNS + ["dwh_create_date"]
 DAILY_COLUMNS = ["order_date", "lines", "units", "revenue"]
@@ -50,7 +51,7 @@ class SalesStream:
         self.as_of = as_of
 
     def _collapse(self, rows: DataFrame) -> DataFrame:
-        return distinct_rows(rows.drop("dwh_create_date"), folded=SALES_STRINGS) \
+        return distinct_rows(rows.drop("dwh_create_date"), folded=SALES_STRINGS, together=ORDER_COLUMNS) \
             .withColumn("dwh_create_date", timestamp_literal(self.as_of))
 
     def apply(self, raw_batch: DataFrame, batch_id: int) -> None:
@@ -71,8 +72,9 @@ class SalesStream:
                 .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def read_sales_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw sales lines arriving as Parquet files in ``landing``."""
+def read_sales_stream(spark: SparkSession, landing: str, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
+    """Raw sales lines arriving as Parquet files in ``landing``.  A micro-batch takes all waiting
+    files up to a size: a merge costs the same for one small file as for many."""
     from strata.schemas import BRONZE
     return (spark.readStream.schema(BRONZE["crm_sales_details"])
-            .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
+            .option("maxBytesPerTrigger", bytes_per_batch).parquet(landing))

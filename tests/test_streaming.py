@@ -59,3 +59,14 @@ def test_customer_stream_never_goes_back(spark, scratch_dir):
     sink.start(read_customer_stream(spark, landing + "/*"),
                os.path.join(scratch_dir, "checkpoint")).awaitTermination()
     assert_same_rows(rows_of(sink.current()), rows_of(silver.clean_customers(raw)), "customers")
+
+
+def test_waiting_files_make_one_batch(spark, scratch_dir):
+    raw = spark.read.parquet(os.path.join(data_dir("sf0.001"), "crm_sales_details.parquet"))
+    landing = os.path.join(scratch_dir, "landing")
+    raw.repartition(6).write.parquet(os.path.join(landing, "d0"))
+    sink = SalesStream(spark, os.path.join(scratch_dir, "silver"))
+    query = sink.start(read_sales_stream(spark, landing + "/*"), os.path.join(scratch_dir, "checkpoint"))
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [raw.count()]
+    assert_same_rows(rows_of(sink.silver.read()), rows_of(silver.clean_sales(raw)), "one batch")
