@@ -16,6 +16,7 @@ from strata.plans.history import CustomerStore
 from strata.schemas import BRONZE
 from strata.session import DEFAULT_AS_OF
 from strata.sources.sinks import Warehouse
+from strata.streaming import BATCH_BYTES
 
 
 class CustomerStream:
@@ -38,7 +39,7 @@ class CustomerStream:
         return self.store.current()
 
 
-def read_customer_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw customer records arriving as Parquet files in ``landing``."""
+def read_customer_stream(spark: SparkSession, landing: str, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
+    """Raw customer records arriving as Parquet files in ``landing``, all waiting files up to a size at once."""
     return (spark.readStream.schema(BRONZE["crm_cust_info"])
-            .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
+            .option("maxBytesPerTrigger", bytes_per_batch).parquet(landing))
