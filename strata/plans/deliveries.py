@@ -13,11 +13,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import date_key, fold, timestamp_literal
-from strata.operators.dedup import distinct_rows
+from strata.operators.dedup import distinct_rows, folded_groups
 from strata.operators.ranking import number_rows
 from strata.plans import gold, silver
 from strata.plans.history import COMPACT_AT, CUSTOMER_LOG, CustomerStore
@@ -39,18 +39,14 @@ CURRENT_SALES = f"SELECT {_SMALLEST}, min(dwh_create_date) AS dwh_create_date FR
 HELD_LINES = f"SELECT {_SMALLEST}, min(arrived) AS arrived, min(released) AS released FROM {{log}} GROUP BY {_SAME_LINE}"
 
 
-def _line_keys(prefix: str) -> list[Column]:
-    """What makes two lines equal: all columns, strings ignoring case and trailing spaces."""
-    return [(fold(c) if c in SALES_STRINGS else F.col(c)).alias(f"{prefix}{i}") for i, c in enumerate(SALES_COLUMNS)]
-
-
 def _stored_spelling(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """``lines`` with ``found``: the spelling of the equal line in ``stored``, or NULL."""
-    old = stored.select(*_line_keys("o"), F.struct(*SALES_STRINGS).alias("spelling"))
-    old = old.groupBy(*[f"o{i}" for i in range(len(SALES_COLUMNS))]).agg(F.min("spelling").alias("found"))
-    new = lines.select("*", *_line_keys("n"))
-    same = [new[f"n{i}"].eqNullSafe(old[f"o{i}"]) for i in range(len(SALES_COLUMNS))]
-    return new.join(old, same, "left").select(*lines.columns, "found")
+    """``lines``, which are all different, with ``found``: the spelling of the equal line in ``stored``, or NULL.
+    Both are grouped together, so stored lines are shuffled once and as they are."""
+    delivered = lines.select(*SALES_COLUMNS, F.struct(*lines.columns).alias("line"))
+    rows = delivered.unionByName(stored.select(*SALES_COLUMNS, F.lit(None).cast(delivered.schema["line"].dataType).alias("line")))
+    spelling = F.when(F.isnull("line"), F.struct(*SALES_STRINGS))
+    groups = folded_groups(rows, SALES_STRINGS, ORDER_COLUMNS, SALES_COLUMNS).agg(F.max("line").alias("line"), F.min(spelling).alias("found"))
+    return groups.filter("line IS NOT NULL").select("line.*", "found")
 
 
 class DeliveredWarehouse:
@@ -78,8 +74,11 @@ class DeliveredWarehouse:
     def _fresh_lines(self, raw: DataFrame) -> DataFrame:
         """Delivered lines that are new, or spelled smaller than the stored ones.  Only stored lines
         of the same span of order dates are read, since equal lines have equal dates."""
-        lines = materialize(distinct_rows(cleanse_sales_lines(raw), folded=SALES_STRINGS, together=ORDER_COLUMNS))
-        stored = self._log(SALES_LOG, lines)
+        lines = distinct_rows(cleanse_sales_lines(raw), folded=SALES_STRINGS, together=ORDER_COLUMNS)
+        if not self.wh.has(*SALES_LOG):
+            return materialize(lines.withColumn("is_new", F.lit(True)))
+        lines = materialize(lines)
+        stored = self.wh.scan(*SALES_LOG)
         span = lines.agg(F.min("sls_order_dt"), F.max("sls_order_dt")).first()
         stored = stored.filter(F.col("sls_order_dt").isNull() | F.col("sls_order_dt").between(*span))
         spelled = _stored_spelling(lines, stored)

@@ -83,3 +83,16 @@ def test_both_appends_count_or_none(spark, scratch_dir, monkeypatch):
     append_sales(wh, late)
     assert_same_rows(rows_of(wh.scan("gold", "fact_sales")), rows_of(gold.fact_sales(spark, folder)))
     assert wh.scan("silver", "crm_sales_details").count() == silver.clean_sales(raw["crm_sales_details"]).count()
+
+
+def test_stored_lines_are_shuffled_once(spark):
+    """A delivery compares itself with all stored lines, so they are moved once and found in any spelling."""
+    from strata.plans.deliveries import _stored_spelling
+
+    columns = ("'{0}' || id AS sls_ord_num", "'P' AS sls_prd_key", "id AS sls_cust_id", "CAST(NULL AS date) AS sls_order_dt",
+               "DATE'2024-01-02' AS sls_ship_dt", "DATE'2024-01-03' AS sls_due_dt", "CAST(5 AS decimal(18,2)) AS sls_sales",
+               "1 AS sls_quantity", "CAST(5 AS decimal(18,2)) AS sls_price")
+    lines, stored = (spark.range(n).selectExpr(*[c.format(order) for c in columns]) for n, order in ((3, "so"), (2, "SO")))
+    found = _stored_spelling(lines, stored)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted((r.sls_ord_num, r.found and r.found.sls_ord_num) for r in found.collect()) == [("so0", "SO0"), ("so1", "SO1"), ("so2", None)]
