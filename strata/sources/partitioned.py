@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.session import materialize
-
 PART = "part"
 
 
@@ -41,25 +40,26 @@ class PartitionedTable:
             raise FileNotFoundError(self.path)
         return stored.select(*self.columns)
 
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list:
         """Replaces every partition the batch touches with ``combine`` applied to
-        its stored rows plus the batch rows; other partitions are not read.
+        its stored rows plus the batch rows; other partitions are not read.  Returns the touched ones.
 
         ``batch`` must carry the ``part`` column; ``combine`` must keep it and
         must give the same result when applied again to its own output plus the
         same batch (so replays are harmless)."""
-        batch = materialize(batch)
-        touched = self.touched(batch)
-        stored = self._stored()
+        rows = batch.select(*self.columns, PART).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return self._merge(rows, combine)
+        finally:
+            rows.unpersist()
+
+    def _merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list:
+        touched, stored = self.touched(rows), self._stored()
         if stored is not None:
-            old = stored.filter(F.col(PART).isin(touched))
-            rows = old.select(*self.columns, PART).unionByName(batch.select(*self.columns, PART))
-        else:
-            rows = batch.select(*self.columns, PART)
-        # Materialized first: the write below replaces files the merge reads.
-        merged = materialize(combine(rows))
-        (merged.select(*self.columns, PART).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(self.path))
+            rows = stored.filter(F.col(PART).isin(touched)).select(*self.columns, PART).unionByName(rows)
+        # Partitions are replaced when all their new files are written, so the merge may read the old ones until then.
+        self.replace_partitions(combine(rows))
+        return touched
 
     @staticmethod
     def touched(rows: DataFrame) -> list:

@@ -15,21 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.functions import timestamp_literal
+from strata.functions import fold, timestamp_literal
 from strata.operators.dedup import distinct_rows
-from strata.plans.silver import ORDER_COLUMNS, SALES_COLUMNS, SALES_STRINGS, cleanse_sales_lines
+from strata.plans.silver import SALES_COLUMNS, SALES_STRINGS, cleanse_sales_lines
 from strata.schemas import TOTAL
 from strata.session import DEFAULT_AS_OF
-from strata.sources.partitioned import PART, PartitionedTable
+from strata.sources.partitioned import PART, PartitionedTable, bucket_of
 from strata.streaming import BATCH_BYTES
 
 SILVER_COLUMNS = SALES_COLUMNS + ["dwh_create_date"]
 DAILY_COLUMNS = ["order_date", "lines", "units", "revenue"]
+# Files, at most, that a merge writes for one order month.
+MONTH_FILES = 8
 
 
 def _month_part(c: str) -> F.Column:
     """Partition number of an order month (yyyyMM), 0 for undated lines."""
-    return F.coalesce(F.date_format(c, "yyyyMM").cast("int"), F.lit(0))
+    return F.coalesce(F.year(c) * 100 + F.month(c), F.lit(0))
 
 
 def daily_totals(lines: DataFrame) -> DataFrame:
@@ -51,16 +53,17 @@ class SalesStream:
         self.as_of = as_of
 
     def _collapse(self, rows: DataFrame) -> DataFrame:
-        return distinct_rows(rows.drop("dwh_create_date"), folded=SALES_STRINGS, together=ORDER_COLUMNS) \
+        """One line of all equal ones.  A month's lines meet in few tasks, since every task writes a file for each of its months."""
+        lines = rows.drop("dwh_create_date").withColumn("slice", bucket_of(F.struct(fold("sls_ord_num"), "sls_cust_id"), MONTH_FILES))
+        return distinct_rows(lines, folded=SALES_STRINGS, together=[PART, "slice"]).drop("slice") \
             .withColumn("dwh_create_date", timestamp_literal(self.as_of))
 
     def apply(self, raw_batch: DataFrame, batch_id: int) -> None:
         """Merges one micro-batch of raw lines (a ``foreachBatch`` function)."""
         lines = cleanse_sales_lines(raw_batch).withColumn(PART, _month_part("sls_order_dt"))
         lines = lines.withColumn("dwh_create_date", timestamp_literal(self.as_of))
-        self.silver.merge(lines, self._collapse)
+        months = self.silver.merge(lines, self._collapse)
         if self.daily is not None:
-            months = PartitionedTable.touched(lines)
             stored = self.silver.spark.read.parquet(self.silver.path)
             fresh = daily_totals(stored.filter(F.col(PART).isin(months)))
             # Whole months recomputed from Silver simply replace the stored ones.

@@ -70,3 +70,14 @@ def test_waiting_files_make_one_batch(spark, scratch_dir):
     query.awaitTermination()
     assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [raw.count()]
     assert_same_rows(rows_of(sink.silver.read()), rows_of(silver.clean_sales(raw)), "one batch")
+
+
+def test_a_merge_writes_its_lines_once(spark, scratch_dir):
+    raw = spark.read.parquet(os.path.join(data_dir("sf0.001"), "crm_sales_details.parquet"))
+    sink = SalesStream(spark, os.path.join(scratch_dir, "silver"), os.path.join(scratch_dir, "daily"))
+    staged = spark._jsc.sc().getCheckpointDir().get().removeprefix("file:")
+    before = os.listdir(staged)
+    for i, part in enumerate(_slices(raw, 2)):
+        sink.apply(part, i)
+    assert os.listdir(staged) == before
+    assert_same_rows(rows_of(sink.silver.read()), rows_of(silver.clean_sales(raw)), "merged")
