@@ -68,3 +68,14 @@ def test_equal_lines_meet_before_they_are_combined(spark, job):
     """Combining in the input tasks would sort whole input splits."""
     plan = plan_of(job(spark, data_dir("sf0.001")))
     assert "Aggregate" in plan.split("Exchange")[0] and "Aggregate" not in plan.split("Exchange")[-1]
+
+
+def test_hot_keys_do_not_widen_what_is_shuffled(spark):
+    folder = data_dir("sf0.001")
+    sales = silver.cleanse_sales_lines(read_raw(spark, folder, "crm_sales_details"))
+    s = gold.silver_tables(spark, folder)
+    wide = gold.wide_sales_fact(
+        sales, gold.enrich_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]),
+        gold.enrich_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]), gold.HotKeys([1], ["HX-HOT0001"]))
+    plan = plan_of(reports.rollup_year_country_category(wide))
+    assert "sls_order_dt" in plan and "sls_ship_dt" not in plan and "sls_due_dt" not in plan
