@@ -13,7 +13,9 @@ against those of other components, drops out, and the rest follows in further
 rounds until every bucket lies within one component.  What is still open after a few
 rounds has much in common without being similar enough.  It is dealt anew by its rarest
 shingles: two sets can only be similar when they share one of those.  There the join
-itself compares sizes and sketches, and only likely pairs leave it.
+itself compares sizes, sketches and parity maps.  The maps count, from below, the
+shingles that only one of two sets has, so that texts just short of being similar
+do not leave the join as pairs.
 """
 
 from __future__ import annotations
@@ -38,6 +40,8 @@ BINS = BANDS * BAND_BINS
 #: Sketches this much below the wanted similarity are six standard deviations off.
 SLACK = 0.17
 BAND_ROUNDS = 3
+#: Bits of a set's parity map.  It tells sets of up to about 3,000 shingles with three quarters in common from similar ones.
+PARITY_BITS = 2048
 #: Shingles, of eight bytes each, in the sets that are sent to all tasks instead of the pairs to the sets.
 BROADCAST_SHINGLES = 4_000_000
 _UPPER = np.arange(256, dtype=np.uint8)
@@ -79,6 +83,13 @@ def sketch(items: np.ndarray, bins: int = BINS) -> np.ndarray:
     return found
 
 
+def parity(items: np.ndarray, bits: int = PARITY_BITS) -> np.ndarray:
+    """A map with a bit set wherever an odd number of ``items`` falls, in words of 64 bits.
+    Two maps never differ in more bits than their sets do in items."""
+    odd = np.bincount((items % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _sketches(docs: DataFrame, words: int) -> DataFrame:
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         weights = np.random.default_rng(3).integers(1, 1 << 63, BAND_BINS, np.uint64) | np.uint64(1)
@@ -142,7 +153,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: flo
                 "key", "id", F.coalesce("label", "id").alias("label"))
         if rounds == BAND_ROUNDS:
             rest = _by_rare_shingles(open_.select("id", "label").distinct(), sets, share)
-            pairs = materialize(_likely(materialize(rest), signs, share, similarity))
+            pairs = materialize(_likely(materialize(rest), signs.join(sets.select("id", "odd"), "id"), share, similarity))
             links = materialize(_similar_sets(pairs, _sets_of(pairs, sets), share))
             labels = labels if links.isEmpty() else _merged(labels, links)
             break
@@ -171,16 +182,17 @@ def _merged(labels: DataFrame | None, links: DataFrame) -> DataFrame:
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """(``id``, ``items``): the full sets of the documents that share a band with another."""
+    """(``id``, ``items``, ``odd``): the full sets, and their parity maps, of the documents that share a band with another."""
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 some = batch.iloc[at:at + 500]
-                yield pd.DataFrame({"id": some["doc_id"].array,
-                                    "items": [shingles(t, words).view(np.int64) for t in some["text"]]})
+                items = [shingles(t, words) for t in some["text"]]
+                yield pd.DataFrame({"id": some["doc_id"].array, "items": [x.view(np.int64) for x in items],
+                                    "odd": [parity(x) for x in items]})
 
     texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-    return texts.mapInPandas(read, "id long, items array<long>").dropDuplicates(["id"])
+    return texts.mapInPandas(read, "id long, items array<long>, odd array<long>").dropDuplicates(["id"])
 
 
 def _by_rare_shingles(open_: DataFrame, sets: DataFrame, share: Column) -> DataFrame:
@@ -196,15 +208,15 @@ def _by_rare_shingles(open_: DataFrame, sets: DataFrame, share: Column) -> DataF
 
 
 def _likely(buckets: DataFrame, signs: DataFrame, share: Column, similarity: float) -> DataFrame:
-    """Pairs (``a``, ``b``, with their sizes) of different components within a bucket whose sizes and sketches allow them to be similar.
-    Four bits of each bin are compared, sixteen bins at a time."""
+    """Pairs (``a``, ``b``, with their sizes) of different components within a bucket whose sizes, parity maps and sketches
+    allow them to be similar.  Of the sketches four bits of each bin are compared, sixteen bins at a time."""
     words = range(-(-BINS // 16))
     nibbles = F.hex("bins")  # two digits a bin, of which the second one is kept
     packed = [F.conv(F.regexp_replace(F.substring(nibbles, 32 * i + 1, 32), ".(.)", "$1"), 16, -10).cast("long") for i in words]
-    known = materialize(signs.join(buckets.select("id").distinct(), "id", "left_semi").select("id", "n", F.array(*packed).alias("bits")))
+    known = materialize(signs.join(buckets.select("id").distinct(), "id", "left_semi").select("id", "n", "odd", F.array(*packed).alias("bits")))
     rows = buckets.join(known, "id")
-    a = rows.select("key", F.col("id").alias("a"), F.col("label").alias("la"), F.col("n").alias("na"), F.col("bits").alias("ba"))
-    b = rows.select("key", F.col("id").alias("b"), F.col("label").alias("lb"), F.col("n").alias("nb"), F.col("bits").alias("bb"))
+    a = rows.select("key", F.col("id").alias("a"), F.col("label").alias("la"), F.col("n").alias("na"), F.col("odd").alias("oa"), F.col("bits").alias("ba"))
+    b = rows.select("key", F.col("id").alias("b"), F.col("label").alias("lb"), F.col("n").alias("nb"), F.col("odd").alias("ob"), F.col("bits").alias("bb"))
     ones = F.lit(0x1111111111111111)
     different = F.lit(0)
     for i in words:
@@ -214,14 +226,17 @@ def _likely(buckets: DataFrame, signs: DataFrame, share: Column, similarity: flo
             any_bit = any_bit.bitwiseOR(F.shiftrightunsigned(x, step))
         different = different + F.bit_count(any_bit.bitwiseAND(ones))
     sizes = F.least("na", "nb") * 100 >= share * F.greatest("na", "nb")
-    return (a.join(b, (a["key"] == b["key"]) & (F.col("a") < F.col("b")) & (F.col("la") != F.col("lb")) & sizes
+    apart = sum((F.bit_count(F.col("oa")[i].bitwiseXOR(F.col("ob")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
+    # Sets that differ in d items have (na + nb - d) / 2 in common, and a union of (na + nb + d) / 2.
+    close = apart * (100 + share) <= (100 - share) * (F.col("na") + F.col("nb"))
+    return (a.join(b, (a["key"] == b["key"]) & (F.col("a") < F.col("b")) & (F.col("la") != F.col("lb")) & sizes & close
                    & (different <= int(BINS * (1 - similarity + SLACK)))).select("a", "b", "na", "nb").distinct())
 
 
 def _sets_of(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The sets of all ``pairs``; few small ones are marked for broadcast, since each may be in very many pairs."""
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    wanted = materialize(sets.join(ids, "id", "left_semi"))
+    wanted = materialize(sets.select("id", "items").join(ids, "id", "left_semi"))
     size = wanted.agg(F.sum(F.size("items"))).first()[0] or 0
     return F.broadcast(wanted) if size <= BROADCAST_SHINGLES else wanted
 

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+from strata.llm import near_dedup
 from strata.llm.near_dedup import near_duplicates
 from strata.llm.repeats import remove_repeats
 from strata.operators.graph import components
@@ -43,6 +44,20 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_texts_just_short_of_similar_are_not_paired(spark, monkeypatch):
+    base = [f"word{i}" for i in range(300)]
+    texts = []
+    for n in range(60):
+        own = {at: f"own{n}" for at in random.Random(n).sample(range(300), 15)}
+        texts.append(" ".join(own.get(at, word) for at, word in enumerate(base)))
+    paired = []
+    sets_of = near_dedup._sets_of
+    monkeypatch.setattr(near_dedup, "_sets_of", lambda pairs, sets: paired.append(pairs.count()) or sets_of(pairs, sets))
+    rows = near_duplicates(documents(spark, texts), words=3, similarity=0.85).collect()
+    assert {tuple(r) for r in rows} == plain_components(texts, 3, 85)
+    assert paired == [0]
+
+
 def test_long_unlucky_chain_is_one_component(spark):
     chain = [*range(1, 1001), 0]
     rows = components(spark.createDataFrame(list(zip(chain, chain[1:])), "a long, b long")).collect()
