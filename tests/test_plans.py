@@ -6,6 +6,7 @@ import pytest
 
 from strata.plans import audits, gold, reports, silver
 from strata.plans.gold import find_hot_keys
+from strata.schemas import BRONZE
 from strata.sources.tables import read_raw
 from tests.conftest import data_dir
 
@@ -79,3 +80,29 @@ def test_hot_keys_do_not_widen_what_is_shuffled(spark):
         gold.enrich_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]), gold.HotKeys([1], ["HX-HOT0001"]))
     plan = plan_of(reports.rollup_year_country_category(wide))
     assert "sls_order_dt" in plan and "sls_ship_dt" not in plan and "sls_due_dt" not in plan
+
+
+@pytest.mark.parametrize("hot", [[], [7]])
+def test_one_shuffle_serves_repeats_and_customers(spark, hot):
+    line = lambda order, product, customer: (order, product, customer, 20240105, 20240106, 20240107, 6, 2, 3)
+    raw = spark.createDataFrame([line("S1", "P1", 7), line("s1 ", "p1", 7), line("S2", "P1", 7), line("S3", "P2", 8),
+                                 line("S3", "P2", 8), line("S4", "P1", 9)], BRONZE["crm_sales_details"])
+    customers = spark.createDataFrame([(7, "CU7", "France", None), (8, "CU8", None, None)],
+                                      "source_customer_id long, customer_number string, country string, birthdate date")
+    products = spark.createDataFrame([("P1", "Bikes", "Bike", "Road", 3), ("P2", None, "Hat", "n/a", 1)],
+                                     "prd_key string, cat string, product_name string, prd_line string, prd_cost int")
+    keys = gold.HotKeys(hot, [])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        wide = gold.wide_sales_fact(gold.sales_by_customer(raw, keys), customers, products, keys)
+        assert plan_of(wide).count("hashpartitioning(sls_cust_id") == 1
+        assert sorted((r.order_number, r.customer_number, r.prd_key) for r in wide.collect()) == [
+            ("S1", "CU7", "P1"), ("S2", "CU7", "P1"), ("S3", "CU8", "P2")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_reports_deal_their_lines_by_customer(spark):
+    for job in (gold.fact_sales, reports.product_sales_summary):
+        assert "hashpartitioning(sls_cust_id" in plan_of(job(spark, data_dir("sf0.001")))
