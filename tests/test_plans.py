@@ -104,5 +104,5 @@ def test_one_shuffle_serves_repeats_and_customers(spark, hot):
 
 
 def test_reports_deal_their_lines_by_customer(spark):
-    for job in (gold.fact_sales, reports.product_sales_summary):
+    for job in (gold.fact_sales, reports.product_sales_summary, reports.monthly_sales, reports.yearly_category_pivot):
         assert "hashpartitioning(sls_cust_id" in plan_of(job(spark, data_dir("sf0.001")))
