@@ -91,5 +91,6 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     s, hot = gold.silver_tables(spark, folder), gold.find_hot_keys(raw)
     customers = gold.enrich_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
     products = gold.enrich_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
-    fact = gold.wide_sales_fact(s["crm_sales_details"], customers, products, hot)
-    return revenue_steps(raw, s["crm_sales_details"], customers, products, fact, hot)
+    sales = gold.sales_by_customer(raw, hot)
+    fact = gold.wide_sales_fact(sales, customers, products, hot)
+    return revenue_steps(raw, sales, customers, products, fact, hot)
