@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import fold
 from strata.plans import silver
+from strata.session import materialize
 
 ORIGIN = dt.date(2024, 10, 1)
 HORIZON = 3
@@ -53,7 +54,8 @@ def forecast_units(sales: DataFrame, origin: dt.date = ORIGIN, horizon: int = HO
     """``product``, ``month`` and ``forecast_units`` for every product sold before ``origin`` and each of the
     ``horizon`` months from then on.  Later lines are never read."""
     units = monthly_units(sales.filter(F.col("sls_order_dt") < F.lit(origin)))
-    units = units.withColumn("age", F.months_between(F.lit(origin), "month").cast("int") - 1)
+    # Read several times below: the sales lines are cleansed and added up once.
+    units = materialize(units.withColumn("age", F.months_between(F.lit(origin), "month").cast("int") - 1))
     months = (units.agg(F.max("age")).first()[0] or 0) + 1
     seasons = {False: [1.0] * 12, True: _seasons(units, origin)}
     season = lambda seasonal, month: F.array(*map(F.lit, seasons[seasonal]))[month - 1]
@@ -64,7 +66,7 @@ def forecast_units(sales: DataFrame, origin: dt.date = ORIGIN, horizon: int = HO
         F.col("units") / season(seasonal, F.month("month")) * _weight(F.col("age") - back, memory)) / _total(memory, max(months - back, 1))
     levels = [level(*c, back).alias(f"c{i}_{back}") for i, c in enumerate(candidates) for back in (0, *TRIALS)]
     actual = [F.sum(F.when(F.col("age") == age, F.col("units")).otherwise(0.0)).alias(f"a{age}") for age in range(max(TRIALS))]
-    fitted = units.groupBy("product").agg(*levels, *actual)
+    fitted = materialize(units.groupBy("product").agg(*levels, *actual))
 
     def error(i: int, seasonal: bool) -> Column:
         misses = [F.pow(F.greatest(F.col(f"c{i}_{back}"), F.lit(0.0)) * season(seasonal, after(back, step)) - F.col(f"a{back - 1 - step}"), F.lit(2))

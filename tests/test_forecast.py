@@ -40,6 +40,20 @@ def test_forecast_reads_nothing_later(sales):
     assert forecast_units(sales.limit(0)).count() == 0
 
 
+def test_forecast_reads_the_sales_lines_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def seen(product):
+        read.add(1)
+        return product is not None
+
+    lines = [("P1", dt.date(2024, month, 1), month) for month in range(1, 9)]
+    sales = spark.createDataFrame(lines, "sls_prd_key string, sls_order_dt date, sls_quantity int")
+    assert forecast_units(sales.filter(seen("sls_prd_key"))).count() == 3
+    assert read.value == len(lines)
+
+
 def test_recommendations_are_new_and_hit_as_often_as_popular_ones(sales):
     lines = sales.filter("sls_order_dt IS NOT NULL").select("sls_cust_id", F.upper(F.rtrim("sls_prd_key")), "sls_order_dt").collect()
     before, after = defaultdict(set), defaultdict(set)
