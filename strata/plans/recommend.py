@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from strata.functions import fold
 from strata.operators.joins import bounded_broadcast
 from strata.operators.ranking import number_rows
-from strata.plans import silver
+from strata.plans import gold
 from strata.session import materialize
+from strata.sources.tables import read_raw
 
 CUTOFF = dt.date(2024, 7, 1)
 TOP = 10
@@ -62,4 +63,5 @@ def recommend(sales: DataFrame, cutoff: dt.date = CUTOFF, k: int = TOP) -> DataF
 
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Ten products for each customer who bought before July 2024."""
-    return recommend(silver.silver_sales(spark, folder))
+    raw_sales = read_raw(spark, folder, "crm_sales_details")
+    return recommend(gold.sales_by_customer(raw_sales, gold.find_hot_keys(raw_sales)))

@@ -106,3 +106,9 @@ def test_one_shuffle_serves_repeats_and_customers(spark, hot):
 def test_reports_deal_their_lines_by_customer(spark):
     for job in (gold.fact_sales, reports.product_sales_summary, reports.monthly_sales, reports.yearly_category_pivot):
         assert "hashpartitioning(sls_cust_id" in plan_of(job(spark, data_dir("sf0.001")))
+
+
+def test_what_customers_bought_needs_no_further_shuffle(spark):
+    raw = read_raw(spark, data_dir("sf0.001"), "crm_sales_details")
+    bought = gold.sales_by_customer(raw, gold.HotKeys.none()).groupBy("sls_cust_id", "sls_prd_key").count()
+    assert plan_of(bought).count("Exchange") == 1
