@@ -108,6 +108,26 @@ def test_reports_deal_their_lines_by_customer(spark):
         assert "hashpartitioning(sls_cust_id" in plan_of(job(spark, data_dir("sf0.001")))
 
 
+@pytest.mark.parametrize("most, shuffles", [(2, 0), (1, 1)])
+def test_sales_lines_are_not_shuffled_to_meet_few_products(spark, monkeypatch, most, shuffles):
+    monkeypatch.setattr(gold, "PRODUCT_ROWS", most)
+    sales = spark.createDataFrame([("S1", "P1", 7), ("S2", "p2 ", 7), ("S3", "P3", 7)], "sls_ord_num string, sls_prd_key string, sls_cust_id long")
+    sales = sales.selectExpr("*", *[f"date'2024-01-05' AS sls_{c}_dt" for c in ("order", "ship", "due")],
+                             *[f"1 AS sls_{c}" for c in ("quantity", "price", "sales")])
+    customers = spark.createDataFrame([(1, 7)], "customer_key long, source_customer_id long").selectExpr(
+        "*", *[f"NULL AS {c}" for c in gold.WIDE_CUSTOMER])
+    products = spark.createDataFrame([(1, "P1"), (2, "P2")], "product_key long, prd_key string").selectExpr(
+        "*", *[f"NULL AS {c}" for c in gold.WIDE_PRODUCT if c != "prd_key"])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = gold.sales_fact(sales, customers, products)
+        assert plan_of(fact).count("hashpartitioning(__sk") == shuffles
+        assert sorted((r.order_number, r.product_key) for r in fact.collect()) == [("S1", 1), ("S2", 2)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_what_customers_bought_needs_no_further_shuffle(spark):
     raw = read_raw(spark, data_dir("sf0.001"), "crm_sales_details")
     bought = gold.sales_by_customer(raw, gold.HotKeys.none()).groupBy("sls_cust_id", "sls_prd_key").count()
