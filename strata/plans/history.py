@@ -17,7 +17,7 @@ from strata.functions import (
     PRODUCT_LINE, decode_codes, fold, key_fold, split_category, split_product_key,
     timestamp_literal,
 )
-from strata.operators.dedup import distinct_rows, keep_latest
+from strata.operators.dedup import folded_groups, keep_latest
 from strata.operators.ranking import number_rows
 from strata.operators.versions import join_valid, validity_ranges
 from strata.plans import gold
@@ -180,13 +180,13 @@ def assign_stable_keys(members: DataFrame, natural: list[str], key: str,
 
 
 def new_sales_lines(arrived_raw: DataFrame, stored_silver: DataFrame) -> DataFrame:
-    """Cleansed, collapsed arriving lines that equal no stored Silver line."""
-    lines = distinct_rows(cleanse_sales_lines(arrived_raw), folded=SALES_STRINGS, together=ORDER_COLUMNS)
-    keys = [fold(c) if c in SALES_STRINGS else F.col(c) for c in SALES_COLUMNS]
-    old = stored_silver.select(*[k.alias(f"__o{i}") for i, k in enumerate(keys)])
-    new = lines.select("*", *[k.alias(f"__n{i}") for i, k in enumerate(keys)])
-    cond = [new[f"__n{i}"].eqNullSafe(old[f"__o{i}"]) for i in range(len(keys))]
-    return new.join(old, cond, "left_anti").select(*SALES_COLUMNS)
+    """Cleansed, collapsed arriving lines that equal no stored Silver line.
+
+    Stored and arriving lines meet in one shuffle, which also brings repeated arrivals together."""
+    lines = (cleanse_sales_lines(arrived_raw).withColumn("arrived", F.lit(True))
+             .unionByName(stored_silver.select(*SALES_COLUMNS, F.lit(False).alias("arrived"))))
+    groups = folded_groups(lines, SALES_STRINGS, ORDER_COLUMNS, SALES_COLUMNS)
+    return groups.agg(*[F.min(c).alias(c) for c in SALES_STRINGS], F.every("arrived").alias("new")).filter("new").select(*SALES_COLUMNS)
 
 
 def append_sales(wh: Warehouse, arrived_raw: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> None:

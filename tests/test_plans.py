@@ -6,6 +6,7 @@ import pytest
 
 from strata.plans import audits, gold, reports, silver
 from strata.plans.gold import find_hot_keys
+from strata.plans.history import new_sales_lines
 from strata.schemas import BRONZE
 from strata.sources.tables import read_raw
 from tests.conftest import data_dir
@@ -132,3 +133,13 @@ def test_what_customers_bought_needs_no_further_shuffle(spark):
     raw = read_raw(spark, data_dir("sf0.001"), "crm_sales_details")
     bought = gold.sales_by_customer(raw, gold.HotKeys.none()).groupBy("sls_cust_id", "sls_prd_key").count()
     assert plan_of(bought).count("Exchange") == 1
+
+
+def test_new_lines_meet_stored_ones_in_one_shuffle(spark):
+    line = lambda order, product, date=20240105: (order, product, 7, date, None, None, 6, 2, 3)
+    lines = lambda *rows: spark.createDataFrame(list(rows), BRONZE["crm_sales_details"])
+    stored = silver.clean_sales(lines(line("S1", "P1"), line("S2", "P1", None)))
+    stored = spark.createDataFrame(stored.collect(), stored.schema)
+    new = new_sales_lines(lines(line("s1", "p1 "), line("S2", "p1", None), line("S2", "P1"), line("s3", "P1"), line("S3", "p1")), stored)
+    assert plan_of(new).count("Exchange") == 1
+    assert sorted((r.sls_ord_num, r.sls_prd_key, r.sls_order_dt is None) for r in new.collect()) == [("S2", "P1", False), ("S3", "P1", False)]
