@@ -91,17 +91,17 @@ def over_width(df: DataFrame, table: str, widths: Mapping[str, int]) -> DataFram
 def link_check(child: DataFrame, child_key: Column | str, parent: DataFrame,
                parent_key: Column | str, link: str) -> DataFrame:
     """Rows of a child table, those with a NULL key, and those whose key
-    matches no parent row.  Parent keys are deduplicated before the join, so
-    the child side is never multiplied."""
-    ck = col_of(child_key)
+    matches no parent row.  Child rows are counted by key and parent keys
+    deduplicated before the join, so it takes one row per key however many rows have it."""
     parents = (parent.select(col_of(parent_key).alias("__pk")).filter(F.col("__pk").isNotNull())
                .distinct().withColumn("__hit", F.lit(True)))
-    c = child.select(ck.alias("__ck"))
+    c = child.groupBy(col_of(child_key).alias("__ck")).agg(F.count(F.lit(1)).alias("__n"))
     joined = c.join(parents, c["__ck"] == parents["__pk"], "left")
+    key, n = F.col("__ck"), F.col("__n")
+    total = lambda rows, name: F.coalesce(F.sum(rows), F.lit(0).cast("long")).alias(name)
     return joined.agg(
-        F.count(F.lit(1)).alias("child_rows"),
-        F.count(F.when(F.col("__ck").isNull(), 1)).alias("null_keys"),
-        F.count(F.when(F.col("__ck").isNotNull() & F.col("__hit").isNull(), 1)).alias("orphan_rows"),
+        total(n, "child_rows"), total(F.when(key.isNull(), n), "null_keys"),
+        total(F.when(key.isNotNull() & F.col("__hit").isNull(), n), "orphan_rows"),
     ).select(F.lit(link).alias("link"), "child_rows", "null_keys", "orphan_rows")
 
 

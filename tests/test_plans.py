@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from strata.operators.quality import link_check
 from strata.plans import audits, gold, reports, silver
 from strata.plans.gold import find_hot_keys
 from strata.plans.history import new_sales_lines
@@ -143,3 +144,11 @@ def test_new_lines_meet_stored_ones_in_one_shuffle(spark):
     new = new_sales_lines(lines(line("s1", "p1 "), line("S2", "p1", None), line("S2", "P1"), line("s3", "P1"), line("S3", "p1")), stored)
     assert plan_of(new).count("Exchange") == 1
     assert sorted((r.sls_ord_num, r.sls_prd_key, r.sls_order_dt is None) for r in new.collect()) == [("S2", "P1", False), ("S3", "P1", False)]
+
+
+def test_links_are_checked_once_per_key(spark):
+    child = spark.createDataFrame([(1,), (1,), (2,), (None,), (3,), (3,)], "k long")
+    parent = spark.createDataFrame([(1,), (1,), (2,), (None,)], "id long")
+    report = link_check(child, "k", parent, "id", "a")
+    assert "keys=[k#" in plan_of(report)
+    assert report.collect() == [("a", 6, 1, 2)] and link_check(child.limit(0), "k", parent, "id", "a").collect() == [("a", 0, 0, 0)]
