@@ -152,3 +152,15 @@ def test_links_are_checked_once_per_key(spark):
     report = link_check(child, "k", parent, "id", "a")
     assert "keys=[k#" in plan_of(report)
     assert report.collect() == [("a", 6, 1, 2)] and link_check(child.limit(0), "k", parent, "id", "a").collect() == [("a", 0, 0, 0)]
+
+
+def test_items_are_not_sorted_to_find_frequent_products(spark):
+    sales = spark.createDataFrame([("S1", "P1"), ("S1", "p2 "), ("S2", "P1"), ("S2", "P2"), ("S2", "P3")], "sls_ord_num string, sls_prd_key string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = reports.pair_counts(sales, min_orders=2)
+        assert "ShuffledHashJoin [product" in plan_of(pairs) and "SortMergeJoin [product" not in plan_of(pairs)
+        assert pairs.collect() == [("P1", "P2", 2)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
