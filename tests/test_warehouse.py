@@ -157,3 +157,11 @@ def test_single_tables_are_published_under_their_catalog_names(spark):
         returned = rows_of(job(spark, folder))
         assert returned and rows_of(other.table(name)) == returned, name
     assert rows_of(other.table("silver.crm_sales_details")) == rows_of(silver.silver_sales(spark, folder))
+
+
+def test_stored_tables_are_packed_tightly(spark, scratch_dir):
+    wh = Warehouse(spark, scratch_dir + "/wh", register=False)
+    wh.full_refresh(spark.range(5), "silver", "t")
+    files = wh.scan("silver", "t").inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
+    assert wh.scan("silver", "t").count() == 5
