@@ -164,3 +164,13 @@ def test_items_are_not_sorted_to_find_frequent_products(spark):
         assert pairs.collect() == [("P1", "P2", 2)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+@pytest.mark.parametrize("job", [reports.product_sales_summary])
+def test_reports_shuffle_no_lines_to_products(spark, job):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "hashpartitioning(__sk" not in plan_of(job(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
