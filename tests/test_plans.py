@@ -166,7 +166,7 @@ def test_items_are_not_sorted_to_find_frequent_products(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
-@pytest.mark.parametrize("job", [reports.product_sales_summary, reports.sales_by_product_line])
+@pytest.mark.parametrize("job", [reports.product_sales_summary, reports.sales_by_product_line, reports.monthly_sales])
 def test_reports_shuffle_no_lines_to_products(spark, job):
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
