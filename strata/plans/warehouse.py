@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,15 +38,25 @@ def _counted(df: DataFrame) -> tuple[DataFrame, Observation]:
     return df.observe(seen, F.count(F.lit(1)).alias("rows")), seen
 
 
+def _rows_seen(seen: Observation, df: DataFrame) -> int:
+    """The number of rows that were observed.  Spark drops the observation from a plan that turns out
+    to return nothing; then ``df`` is counted."""
+    try:
+        return seen.get["rows"]
+    except (Py4JJavaError, KeyError):
+        return df.count()
+
+
 def _refresh_silver(wh: Warehouse, raw: DataFrame, name: str, as_of: dt.datetime) -> None:
     """Overwrites a Silver table.  For the reconciled ones it notes how many rows were read and written,
     counted while the table is written."""
     rows, read = _counted(raw)
-    rows, written = _counted(silver.CLEANSERS[name][1](rows, as_of))
+    cleansed = silver.CLEANSERS[name][1](rows, as_of)
+    rows, written = _counted(cleansed)
     with wh.change() as change:
         change.replace(rows, "silver", name)
         if name in RECONCILED:
-            change.notes[f"rows of {name}"] = [read.get.get("rows", 0), written.get.get("rows", 0)]
+            change.notes[f"rows of {name}"] = [_rows_seen(read, raw), _rows_seen(written, cleansed)]
 
 
 def load_counts(wh: Warehouse) -> DataFrame:

@@ -145,6 +145,16 @@ def test_empty_tables_reconcile(spark, scratch_dir):
     assert {r.row_count for r in warehouse.load_counts(wh).collect()} == {0}
 
 
+def test_rows_without_a_key_are_counted_as_read(spark, scratch_dir):
+    wh = Warehouse(spark, scratch_dir, register=False)
+    raw = {t: df.limit(0) for t, df in warehouse.raw_tables(spark, data_dir("sf0.001")).items()}
+    raw["crm_cust_info"] = spark.createDataFrame([(1, None), (2, None)], "cst_id long, cst_key string").selectExpr(
+        "*", *[f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in raw["crm_cust_info"].schema.fields[2:]])
+    warehouse.refresh_warehouse(spark, raw, wh)
+    counts = {(r.layer, r.table_name): r.row_count for r in warehouse.load_counts(wh).collect()}
+    assert counts.pop(("bronze", "crm_cust_info")) == 2 and set(counts.values()) == {0}
+
+
 def test_single_tables_are_published_under_their_catalog_names(spark):
     from strata.plans import publish, silver
     folder, other = data_dir("sf0.001"), spark.newSession()
